@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from salesframe.sources.schemas import raw_schema
 
@@ -53,5 +54,36 @@ def read_raw_tables(spark: SparkSession, base_dir: str, tables) -> dict[str, Dat
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a small static CSV lookup (with a header row) under a declared schema."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read a small static CSV lookup (with a header row) under a declared schema.
+
+    A plain local path (such as a file shipped inside this package) exists on
+    the driver only, so it is read there and handed to Spark as a small local
+    relation; a URI (``scheme://...``) is read by Spark itself. A row that does
+    not fit the schema fails the read.
+    """
+    if "://" in path or path.startswith("file:"):
+        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    struct = schema if isinstance(schema, StructType) else _ddl_struct(schema)
+    with open(path, newline="", encoding="utf-8") as fh:
+        rows = list(csv.reader(fh))
+    header, body = rows[0], rows[1:]
+    if header != struct.fieldNames():
+        raise ValueError(f"{path}: header {header} does not match schema {struct.fieldNames()}")
+    converted = [tuple(_convert(v, f.dataType) for v, f in zip(r, struct.fields, strict=True)) for r in body if r]
+    return spark.createDataFrame(converted, struct)
+
+
+def _ddl_struct(ddl: str) -> StructType:
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, {"string": StringType(), "double": DoubleType()}[type_name], True))
+    return StructType(fields)
+
+
+def _convert(value: str, data_type):
+    if value == "":
+        return None
+    if isinstance(data_type, DoubleType):
+        return float(value)
+    return value
