@@ -166,3 +166,99 @@ def role_won_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("n_won").cast("bigint").alias("n_won"),
         F.col("won").cast(MONEY_SUM).alias("won_amount"),
     )
+
+
+def _walk_sql(nodes: str, parent_col: str) -> str:
+    """Reference SQL pieces: ``e`` (id, parent known or NULL) and ``walk`` (id, cur, depth),
+    every ancestor reached from each id, cut off after as many steps as there are nodes."""
+    return f"""
+e AS (SELECT n.id, p.id AS parent FROM {nodes} n LEFT JOIN {nodes} p ON p.id = n.{parent_col}),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM e
+  UNION ALL
+  SELECT w.id, e.parent, w.depth + 1 FROM walk w JOIN e ON e.id = w.cur
+  WHERE e.parent IS NOT NULL AND w.depth < (SELECT COUNT(*) FROM e)),
+ends AS (
+  SELECT w.id, w.cur, w.depth, e.parent IS NULL AS at_top FROM walk w JOIN e ON e.id = w.cur
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY w.id ORDER BY w.depth DESC) = 1),
+chains AS (SELECT id, CASE WHEN at_top THEN cur END AS top, CASE WHEN at_top THEN depth END AS depth FROM ends),
+pairs AS (SELECT DISTINCT id, cur AS anc FROM walk WHERE depth > 0)"""
+
+
+_CURRENT_ACCOUNTS = (
+    "ca AS (SELECT * FROM accounts QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)"
+)
+_CURRENT_OPPS = (
+    "co AS (SELECT * FROM opportunities QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)"
+)
+
+ACCOUNT_ULTIMATE_PARENT_SQL = f"""
+WITH RECURSIVE {_CURRENT_ACCOUNTS}, {_walk_sql("ca", "parentid")}
+SELECT id, top AS ultimate_parent_id, CAST(depth AS INTEGER) AS depth FROM chains
+"""
+
+CONTACT_REPORTING_DEPTH_SQL = f"""
+WITH RECURSIVE cc AS (SELECT * FROM contacts QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1),
+{_walk_sql("cc", "reportstoid")}
+SELECT chains.id, cc.accountid, top AS top_contact_id, CAST(depth AS INTEGER) AS depth
+FROM chains JOIN cc ON cc.id = chains.id
+"""
+
+USER_MANAGEMENT_CHAIN_SQL = f"""
+WITH RECURSIVE {_walk_sql("users", "managerid")}
+SELECT c.id, c.top AS top_manager_id, CAST(c.depth AS INTEGER) AS depth,
+       (SELECT COUNT(*) FROM pairs p WHERE p.anc = c.id AND p.id <> c.id) AS n_reports
+FROM chains c
+"""
+
+ACCOUNT_MERGE_SURVIVORS_SQL = f"""
+WITH RECURSIVE {_CURRENT_ACCOUNTS},
+nodes AS (
+  SELECT id, masterrecordid FROM ca
+  UNION ALL
+  SELECT DISTINCT masterrecordid, NULL FROM ca
+  WHERE masterrecordid IS NOT NULL AND masterrecordid NOT IN (SELECT id FROM ca)),
+{_walk_sql("nodes", "masterrecordid")}
+SELECT c.id, c.top AS survivor_id, CAST(c.depth AS INTEGER) AS hops
+FROM chains c JOIN ca ON ca.id = c.id WHERE ca.masterrecordid IS NOT NULL
+"""
+
+CAMPAIGN_HIERARCHY_TOTALS_SQL = f"""
+WITH RECURSIVE {_CURRENT_OPPS}, {_walk_sql("campaigns", "parentid")},
+d AS (SELECT campaignid, COUNT(*) AS deals, SUM(amount) FILTER (WHERE stagename = 'Closed Won') AS won
+      FROM co WHERE campaignid IS NOT NULL GROUP BY campaignid),
+v AS (SELECT c.id, COALESCE(c.actualcost, 0) AS ac, COALESCE(c.budgetedcost, 0) AS bc,
+             COALESCE(d.deals, 0) AS deals, COALESCE(d.won, 0) AS won
+      FROM campaigns c LEFT JOIN d ON d.campaignid = c.id),
+members AS (SELECT id AS root, id AS member FROM v UNION SELECT anc, id FROM pairs)
+SELECT m.root AS id, CAST(ch.depth AS INTEGER) AS depth, COUNT(*) AS subtree_size,
+       CAST(SUM(v.ac) AS DECIMAL(28,2)) AS hierarchy_actualcost, CAST(SUM(v.bc) AS DECIMAL(28,2)) AS hierarchy_budgetedcost,
+       SUM(v.deals) AS hierarchy_deals, CAST(SUM(v.won) AS DECIMAL(28,2)) AS hierarchy_won_amount
+FROM members m JOIN v ON v.id = m.member JOIN chains ch ON ch.id = m.root
+GROUP BY m.root, ch.depth
+"""
+
+ACCOUNT_FAMILY_WON_ROLLUP_SQL = f"""
+WITH RECURSIVE {_CURRENT_ACCOUNTS}, {_CURRENT_OPPS}, {_walk_sql("ca", "parentid")},
+cyc AS (SELECT id FROM pairs WHERE id = anc),
+w AS (SELECT accountid, SUM(amount) AS won FROM co WHERE stagename = 'Closed Won' AND accountid IS NOT NULL
+      GROUP BY accountid),
+v AS (SELECT ca.id, COALESCE(w.won, 0) AS won FROM ca LEFT JOIN w ON w.accountid = ca.id),
+members AS (SELECT id AS root, id AS member FROM v
+            UNION SELECT anc, id FROM pairs WHERE anc NOT IN (SELECT id FROM cyc))
+SELECT m.root AS id, COUNT(*) AS family_size, CAST(MAX(CASE WHEN m.member = m.root THEN v.won END) AS DECIMAL(28,2)) AS own_won,
+       CAST(SUM(v.won) AS DECIMAL(28,2)) AS family_won
+FROM members m JOIN v ON v.id = m.member GROUP BY m.root
+"""
+
+ROLE_WON_ROLLUP_SQL = f"""
+WITH RECURSIVE {_CURRENT_OPPS}, {_walk_sql("user_roles", "parentroleid")},
+w AS (SELECT ownerid, COUNT(*) AS n_won, SUM(amount) AS won FROM co WHERE stagename = 'Closed Won' GROUP BY ownerid),
+pr AS (SELECT u.userroleid AS id, COUNT(*) AS n_users, COALESCE(SUM(w.n_won), 0) AS n_won, COALESCE(SUM(w.won), 0) AS won
+       FROM users u LEFT JOIN w ON w.ownerid = u.id GROUP BY u.userroleid),
+members AS (SELECT id AS root, id AS member FROM user_roles UNION SELECT anc, id FROM pairs)
+SELECT r.id, r.name, COALESCE(SUM(pr.n_users), 0) AS n_users, COALESCE(SUM(pr.n_won), 0) AS n_won,
+       CAST(COALESCE(SUM(pr.won), 0) AS DECIMAL(28,2)) AS won_amount
+FROM user_roles r JOIN members m ON m.root = r.id LEFT JOIN pr ON pr.id = m.member
+GROUP BY r.id, r.name
+"""

@@ -197,3 +197,78 @@ def approx_frequent_change_authors(spark: SparkSession, base_dir: str, share: fl
         F.count(F.lit(1)).alias("est_count")
     )
     return per_author.where(F.col("est_count") >= F.lit(share * n))
+
+
+# Reference SQL. ``h`` is the deduplicated history with an opportunity.
+_H = "h AS (SELECT DISTINCT * FROM opportunity_history WHERE opportunityid IS NOT NULL)"
+_W = "OVER (PARTITION BY opportunityid ORDER BY createddate, id)"
+
+STAGE_TRANSITIONS_SQL = f"""
+WITH {_H}
+SELECT id, opportunityid, createddate, stagename,
+       ROW_NUMBER() {_W} AS seq,
+       LAG(stagename) {_W} AS prev_stagename,
+       LEAD(stagename) {_W} AS next_stagename
+FROM h
+"""
+
+STAGE_TRANSITION_MATRIX_SQL = f"""
+WITH {_H}, s AS (
+  SELECT stagename AS from_stage, LEAD(stagename) {_W} AS to_stage,
+         LEAD(id) {_W} AS next_id FROM h)
+SELECT from_stage, to_stage, COUNT(*) AS n_moves FROM s WHERE next_id IS NOT NULL GROUP BY from_stage, to_stage
+"""
+
+STAGE_DURATIONS_SQL = f"""
+WITH {_H}, s AS (
+  SELECT stagename, epoch_us(LEAD(createddate) {_W}) - epoch_us(createddate) AS us FROM h)
+SELECT stagename, COUNT(us) AS n_intervals, AVG(us / 86400e6) AS avg_days, MAX(us / 86400e6) AS max_days
+FROM s GROUP BY stagename
+"""
+
+LATEST_CHANGE_PER_OPPORTUNITY_SQL = f"""
+WITH {_H}
+SELECT opportunityid, id, createddate, stagename, amount, closedate,
+       COUNT(*) OVER (PARTITION BY opportunityid) AS n_changes
+FROM h QUALIFY ROW_NUMBER() OVER (PARTITION BY opportunityid ORDER BY createddate DESC, id DESC) = 1
+"""
+
+SLIPPED_CLOSE_DATES_SQL = f"""
+WITH {_H}
+SELECT opportunityid, COUNT(*) AS n_slips, SUM(closedate - prevclosedate) AS days_slipped,
+       MAX(createddate) AS last_slip_at
+FROM h WHERE closedate IS NOT NULL AND prevclosedate IS NOT NULL AND closedate > prevclosedate
+GROUP BY opportunityid
+"""
+
+AMOUNT_CHANGE_AUDIT_SQL = """
+WITH h AS (SELECT DISTINCT * FROM opportunity_history)
+SELECT CAST(date_trunc('month', createddate) AS DATE) AS month_start,
+       COUNT(*) FILTER (WHERE amount > prevamount) AS n_raised,
+       COUNT(*) FILTER (WHERE amount < prevamount) AS n_cut,
+       CAST(SUM(amount - prevamount) AS DECIMAL(28,2)) AS net_change
+FROM h WHERE amount IS NOT NULL AND prevamount IS NOT NULL AND amount <> prevamount
+GROUP BY 1
+"""
+
+STAGE_MIX_AS_OF_MONTH_END_SQL = f"""
+WITH {_H},
+months AS (
+  SELECT CAST(m AS DATE) + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND AS month_end_ts
+  FROM (SELECT unnest(generate_series(date_trunc('month', MIN(createddate)), date_trunc('month', MAX(createddate)),
+                                      INTERVAL 1 MONTH)) AS m FROM h)),
+state AS (
+  SELECT m.month_end_ts, h.opportunityid, h.stagename, h.amount
+  FROM months m JOIN h ON h.createddate <= m.month_end_ts
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month_end_ts, h.opportunityid ORDER BY h.createddate DESC, h.id DESC) = 1)
+SELECT CAST(month_end_ts AS DATE) AS month_end, stagename, COUNT(*) AS n_opportunities,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+FROM state GROUP BY 1, 2
+"""
+
+HISTORY_IN_PROJECT_TIME_SQL = """
+SELECT id, opportunityid, createddate,
+       CAST(timezone('Europe/Berlin', timezone('UTC', createddate)) AS TIMESTAMP) AS createddate_local,
+       CAST(timezone('Europe/Berlin', timezone('UTC', systemmodstamp)) AS TIMESTAMP) AS systemmodstamp_local
+FROM opportunity_history
+"""

@@ -187,3 +187,42 @@ def build_and_test_marts(spark: SparkSession, base_dir: str, loaded_at=None) ->
     dim = models.dim_users(spark, base_dir, loaded_at)
     fct = models.fct_opportunities(spark, base_dir, loaded_at)
     return run_mart_tests(dim, fct, raw(spark, base_dir, "accounts"))
+
+
+_ACCEPTED_SQL_LIST = ", ".join(f"'{s}'" for s in ACCEPTED_STAGES)
+
+# Reference SQL of the data tests.
+CHECK_UNIQUE_ACCOUNT_IDS_SQL = "SELECT id, COUNT(*) AS n_rows FROM accounts WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1"
+CHECK_NOT_NULL_OPPORTUNITY_ACCOUNT_SQL = "SELECT id, name, stagename, systemmodstamp FROM opportunities WHERE accountid IS NULL"
+CHECK_RELATIONSHIPS_OPPORTUNITY_OWNER_SQL = (
+    "SELECT id, ownerid FROM opportunities o WHERE ownerid IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = o.ownerid)"
+)
+CHECK_ACCEPTED_STAGE_VALUES_SQL = (
+    f"SELECT stagename, COUNT(*) AS n_rows FROM opportunities WHERE stagename IS NOT NULL "
+    f"AND stagename NOT IN ({_ACCEPTED_SQL_LIST}) GROUP BY stagename"
+)
+CHECK_UNIQUE_CHANGE_COMBINATION_SQL = (
+    "SELECT opportunityid, createddate, COUNT(*) AS n_rows FROM opportunity_history "
+    "GROUP BY opportunityid, createddate HAVING COUNT(*) > 1"
+)
+CHECK_ALL_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, "
+    f"COUNT(*) AS n_checked, "
+    f"COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} p WHERE p.id = c.{col})) AS n_orphans "
+    f"FROM {c} c WHERE c.{col} IS NOT NULL"
+    for c, col, p in REFERENCES
+)
+QUARANTINE_INVALID_OPPORTUNITIES_SQL = f"""
+SELECT id, systemmodstamp, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT o.id, o.systemmodstamp,
+         list_sort(list_filter([
+           CASE WHEN o.accountid IS NULL THEN 'account_null' END,
+           CASE WHEN o.accountid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.id = o.accountid)
+                THEN 'account_unknown' END,
+           CASE WHEN o.ownerid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = o.ownerid)
+                THEN 'owner_unknown' END,
+           CASE WHEN o.stagename IS NULL OR o.stagename NOT IN ({_ACCEPTED_SQL_LIST}) THEN 'stage_not_accepted' END
+         ], x -> x IS NOT NULL)) AS reasons
+  FROM opportunities o)
+"""

@@ -274,3 +274,135 @@ def accounts_without_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts = current(spark, base_dir, "accounts", ["name"]).select("id", "name")
     refs = raw(spark, base_dir, "contacts").select(F.col("accountid").alias("id")).where(F.col("id").isNotNull()).distinct()
     return accounts.join(refs, "id", "left_anti")
+
+
+# Reference SQL. ``o`` is the current version of each opportunity.
+_O = "o AS (SELECT * FROM opportunities QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)"
+_A = "a AS (SELECT * FROM accounts QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)"
+
+OPEN_DEALS_BY_STAGE_MONTH_SQL = f"""
+WITH {_O}
+SELECT stagename, CAST(date_trunc('month', closedate) AS DATE) AS close_month, COUNT(*) AS n_deals,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+FROM o WHERE isclosed = false GROUP BY 1, 2
+"""
+
+WIN_RATE_BY_OWNER_SQL = f"""
+WITH {_O}, g AS (
+  SELECT ownerid, COUNT(*) AS n_closed, COUNT(*) FILTER (WHERE iswon) AS n_won,
+         CAST(COALESCE(SUM(amount) FILTER (WHERE iswon), 0) AS DECIMAL(28,2)) AS won_amount
+  FROM o WHERE isclosed AND ownerid IS NOT NULL GROUP BY ownerid)
+SELECT g.ownerid, u.username, n_closed, n_won, n_won / n_closed AS win_rate, won_amount
+FROM g LEFT JOIN users u ON u.id = g.ownerid
+"""
+
+TOP_ACCOUNTS_BY_WON_VALUE_SQL = f"""
+WITH {_O}, {_A}, g AS (
+  SELECT accountid, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS won_value, COUNT(*) AS n_won
+  FROM o WHERE stagename = 'Closed Won' AND accountid IS NOT NULL GROUP BY accountid)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY won_value DESC, g.accountid) AS INTEGER) AS rank,
+       g.accountid, a.name AS account_name, won_value, n_won
+FROM g LEFT JOIN a ON a.id = g.accountid
+QUALIFY rank <= 100
+"""
+
+OWNER_QUARTER_LEADERBOARD_SQL = f"""
+WITH {_O}, g AS (
+  SELECT fiscalyear, fiscalquarter, ownerid, CAST(SUM(amount) AS DECIMAL(28,2)) AS won_amount, COUNT(*) AS n_won
+  FROM o WHERE stagename = 'Closed Won' AND ownerid IS NOT NULL AND fiscalyear IS NOT NULL
+    AND fiscalquarter IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT fiscalyear, fiscalquarter,
+       CAST(ROW_NUMBER() OVER (PARTITION BY fiscalyear, fiscalquarter ORDER BY won_amount DESC NULLS LAST, ownerid)
+            AS INTEGER) AS rank,
+       ownerid, won_amount, n_won
+FROM g QUALIFY rank <= 3
+"""
+
+FORECAST_BY_CATEGORY_QUARTER_SQL = f"""
+WITH {_O}
+SELECT fiscalyear, fiscalquarter, forecastcategory, COUNT(*) AS n_deals,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount, CAST(SUM(expectedrevenue) AS DECIMAL(28,2)) AS total_expected
+FROM o GROUP BY 1, 2, 3
+"""
+
+WON_AMOUNT_CUBE_SQL = f"""
+WITH {_O}, {_A}
+SELECT a.industry, a.type, GROUPING(a.industry) = 1 AS industry_rolled_up, GROUPING(a.type) = 1 AS type_rolled_up,
+       COUNT(*) AS n_won, CAST(SUM(o.amount) AS DECIMAL(28,2)) AS won_amount
+FROM o JOIN a ON a.id = o.accountid WHERE o.stagename = 'Closed Won'
+GROUP BY CUBE (a.industry, a.type)
+"""
+
+INACTIVE_OWNERS_WITH_OPEN_DEALS_SQL = f"""
+WITH {_O}, g AS (
+  SELECT ownerid, COUNT(*) AS n_open, CAST(SUM(amount) AS DECIMAL(28,2)) AS open_amount
+  FROM o WHERE isclosed = false AND ownerid IS NOT NULL GROUP BY ownerid)
+SELECT g.ownerid, CASE WHEN u.id IS NULL THEN 'missing' ELSE 'inactive' END AS owner_state, n_open, open_amount
+FROM g LEFT JOIN users u ON u.id = g.ownerid WHERE u.id IS NULL OR u.isactive = false
+"""
+
+WEIGHTED_DEAL_AMOUNTS_SQL = """
+WITH w(forecastcategory, weight) AS (VALUES ('Pipeline', 0.25), ('BestCase', 0.5), ('Commit', 0.9))
+SELECT o.id, o.forecastcategory, o.amount, CAST(w.weight AS DOUBLE) AS weight,
+       CAST(o.amount AS DOUBLE) * CAST(w.weight AS DOUBLE) AS weighted_amount
+FROM opportunities o LEFT JOIN w ON w.forecastcategory = o.forecastcategory
+"""
+
+RUNNING_WON_TOTAL_PER_ACCOUNT_SQL = f"""
+WITH {_O}
+SELECT id, accountid, closedate, amount,
+       CAST(SUM(amount) OVER (PARTITION BY accountid ORDER BY closedate, id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running_won_amount
+FROM o WHERE stagename = 'Closed Won' AND accountid IS NOT NULL
+"""
+
+LEAD_FUNNEL_BY_SOURCE_SQL = f"""
+WITH {_O}, l AS (SELECT * FROM leads QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)
+SELECT l.leadsource, COUNT(*) AS n_leads, COUNT(*) FILTER (WHERE l.isconverted) AS n_converted,
+       COUNT(*) FILTER (WHERE l.isconverted) / COUNT(*) AS conversion_rate,
+       COUNT(*) FILTER (WHERE l.isconverted AND l.convertedopportunityid IS NOT NULL) AS n_with_deal,
+       COUNT(*) FILTER (WHERE l.isconverted AND l.convertedopportunityid IS NOT NULL
+                        AND o.stagename = 'Closed Won') AS n_won_deals
+FROM l LEFT JOIN o ON o.id = l.convertedopportunityid
+GROUP BY l.leadsource
+"""
+
+LEAD_TIME_TO_CONVERT_SQL = """
+WITH l AS (SELECT * FROM leads QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)
+SELECT leadsource, COUNT(*) AS n_converted,
+       AVG(converteddate - CAST(createddate AS DATE)) AS avg_days,
+       CAST(MEDIAN(converteddate - CAST(createddate AS DATE)) AS DOUBLE) AS median_days
+FROM l WHERE isconverted AND converteddate IS NOT NULL GROUP BY leadsource
+"""
+
+CAMPAIGN_RETURN_SQL = f"""
+WITH {_O}, g AS (
+  SELECT campaignid, COUNT(*) AS n_deals, SUM(amount) FILTER (WHERE stagename = 'Closed Won') AS won
+  FROM o WHERE campaignid IS NOT NULL GROUP BY campaignid)
+SELECT c.id, c.name, c.actualcost, COALESCE(g.n_deals, 0) AS n_deals,
+       CAST(COALESCE(g.won, 0) AS DECIMAL(28,2)) AS won_amount,
+       CASE WHEN c.actualcost IS NULL OR c.actualcost = 0 THEN NULL
+            ELSE CAST(COALESCE(g.won, 0) - c.actualcost AS DOUBLE) / CAST(c.actualcost AS DOUBLE) END AS return_ratio
+FROM campaigns c LEFT JOIN g ON g.campaignid = c.id
+"""
+
+ACCOUNT_OVERVIEW_SQL = f"""
+WITH {_O}, {_A},
+c AS (SELECT * FROM contacts QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1),
+s AS (SELECT * FROM support_cases QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1),
+gc AS (SELECT accountid, COUNT(*) AS n, MAX(createddate) AS last FROM c GROUP BY accountid),
+gs AS (SELECT accountid, COUNT(*) FILTER (WHERE isclosed = false) AS n, MAX(createddate) AS last FROM s GROUP BY accountid),
+go AS (SELECT accountid, COUNT(*) FILTER (WHERE isclosed = false) AS n,
+              SUM(amount) FILTER (WHERE stagename = 'Closed Won') AS won, MAX(createddate) AS last
+       FROM o GROUP BY accountid)
+SELECT a.id, a.name, COALESCE(gc.n, 0) AS n_contacts, COALESCE(gs.n, 0) AS n_open_cases,
+       COALESCE(go.n, 0) AS n_open_deals, CAST(COALESCE(go.won, 0) AS DECIMAL(28,2)) AS won_value,
+       GREATEST(gc.last, gs.last, go.last) AS last_activity
+FROM a LEFT JOIN gc ON gc.accountid = a.id LEFT JOIN gs ON gs.accountid = a.id LEFT JOIN go ON go.accountid = a.id
+"""
+
+ACCOUNTS_WITHOUT_CONTACTS_SQL = f"""
+WITH {_A}
+SELECT id, name FROM a WHERE NOT EXISTS (SELECT 1 FROM contacts c WHERE c.accountid = a.id)
+"""

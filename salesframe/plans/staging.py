@@ -89,3 +89,30 @@ def build_staging_views(spark: SparkSession, base_dir: str, schema: str | None =
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def _stage_sql(table: str) -> str:
+    """Reference SQL of a staging relation over the raw table of the same name."""
+    cols = raw_columns(table)
+    return f"SELECT id AS {ID_COLUMNS[table]}, {', '.join(cols[1:])} FROM {table}"
+
+
+STAGE_CAMPAIGNS_SQL = _stage_sql("campaigns")
+STAGE_CASES_SQL = _stage_sql("support_cases")
+STAGE_CASE_HISTORY_SQL = _stage_sql("case_history")
+STAGE_CONTACTS_SQL = _stage_sql("contacts")
+STAGE_LEADS_SQL = _stage_sql("leads")
+STAGE_OPPORTUNITIES_SQL = _stage_sql("opportunities")
+STAGE_OPPORTUNITY_HISTORY_SQL = _stage_sql("opportunity_history")
+STAGE_PRICEBOOK_ENTRIES_SQL = _stage_sql("pricebook_entries")
+STAGE_PRODUCTS_SQL = _stage_sql("products")
+STAGE_USER_ROLES_SQL = _stage_sql("user_roles")
+STAGE_ACCOUNTS_SQL = _stage_sql("accounts")
+STAGE_USERS_SQL = _stage_sql("users")
+
+# Staging report: one row per raw table with its view name, id column, width and rows.
+BUILD_STAGING_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT 'stg_crm__{t}' AS relation_name, '{ID_COLUMNS[t]}' AS id_column, "
+    f"CAST({len(raw_columns(t))} AS BIGINT) AS n_columns, COUNT(*) AS n_rows FROM {t}"
+    for t in RAW_TABLES
+)

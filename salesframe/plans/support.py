@@ -157,3 +157,66 @@ def price_spread_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
         "max_price",
         (F.col("max_price") - F.col("min_price")).cast("decimal(18,2)").alias("spread"),
     )
+
+
+# Reference SQL. ``s`` is the current version of each case.
+_S = "s AS (SELECT * FROM support_cases QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY systemmodstamp DESC) = 1)"
+_CH = "h AS (SELECT DISTINCT id, caseid, trim(status, ' \t\n\r') AS status, lastmodifieddate FROM case_history WHERE caseid IS NOT NULL)"
+_CW = "OVER (PARTITION BY caseid ORDER BY lastmodifieddate, id)"
+
+CURRENT_SUPPORT_CASES_SQL = f"WITH {_S} SELECT * FROM s"
+
+CASE_RESOLUTION_BY_PRIORITY_SQL = f"""
+WITH {_S}, r AS (SELECT priority, (epoch_us(closeddate) - epoch_us(createddate)) / 3600e6 AS h
+                 FROM s WHERE isclosed AND closeddate IS NOT NULL)
+SELECT priority, COUNT(*) AS n_cases, AVG(h) AS avg_hours, quantile_cont(h, 0.5) AS median_hours,
+       quantile_cont(h, 0.9) AS p90_hours
+FROM r GROUP BY priority
+"""
+
+OPEN_CASE_BACKLOG_DAILY_SQL = f"""
+WITH {_S},
+days AS (SELECT CAST(unnest(generate_series(
+           (SELECT MIN(CAST(createddate AS DATE)) FROM s),
+           (SELECT GREATEST(MAX(CAST(createddate AS DATE)), MAX(CAST(closeddate AS DATE))) FROM s),
+           INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day,
+       (SELECT COUNT(*) FROM s WHERE s.createddate < d.day + INTERVAL 1 DAY
+          AND (s.closeddate IS NULL OR s.closeddate >= d.day + INTERVAL 1 DAY)) AS open_cases,
+       (SELECT COUNT(*) FROM s WHERE CAST(s.createddate AS DATE) = d.day) AS opened,
+       (SELECT COUNT(*) FROM s WHERE CAST(s.closeddate AS DATE) = d.day) AS closed
+FROM days d
+"""
+
+CASE_STATUS_DURATIONS_SQL = f"""
+WITH {_CH}, x AS (SELECT status, (epoch_us(LEAD(lastmodifieddate) {_CW}) - epoch_us(lastmodifieddate)) / 3600e6 AS hrs FROM h)
+SELECT status, COUNT(hrs) AS n_intervals, SUM(hrs) AS total_hours, AVG(hrs) AS avg_hours FROM x GROUP BY status
+"""
+
+REOPENED_CASES_SQL = f"""
+WITH {_CH}, x AS (SELECT caseid, lastmodifieddate, COALESCE(lower(status) = 'closed', false) AS is_closed,
+                         LAG(COALESCE(lower(status) = 'closed', false)) {_CW} AS prev_closed FROM h)
+SELECT caseid, COUNT(*) AS n_reopens, MIN(lastmodifieddate) AS first_reopen_at
+FROM x WHERE prev_closed AND NOT is_closed GROUP BY caseid
+"""
+
+ESCALATION_RATE_BY_PRODUCT_FAMILY_SQL = f"""
+WITH {_S}
+SELECT p.family, COUNT(*) AS n_cases, COUNT(*) FILTER (WHERE s.isescalated) AS n_escalated,
+       COUNT(*) FILTER (WHERE s.isescalated) / COUNT(*) AS escalation_rate
+FROM s LEFT JOIN products p ON p.id = s.productid GROUP BY p.family
+"""
+
+PRODUCTS_WITHOUT_ACTIVE_PRICE_SQL = """
+SELECT id, name, isactive FROM products p WHERE NOT EXISTS (
+  SELECT 1 FROM pricebook_entries e WHERE e.product2id = p.id AND e.isactive
+    AND e.isdeleted IS NOT TRUE AND e.isarchived IS NOT TRUE)
+"""
+
+PRICE_SPREAD_PER_PRODUCT_SQL = """
+SELECT e.product2id, p.name, COUNT(*) AS n_prices, COUNT(DISTINCT e.pricebook2id) AS n_books,
+       MIN(e.unitprice) AS min_price, MAX(e.unitprice) AS max_price, MAX(e.unitprice) - MIN(e.unitprice) AS spread
+FROM pricebook_entries e LEFT JOIN products p ON p.id = e.product2id
+WHERE e.isactive AND e.isdeleted IS NOT TRUE AND e.product2id IS NOT NULL
+GROUP BY e.product2id, p.name
+"""

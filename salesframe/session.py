@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs checkpoint there and stateful jobs keep their tables there.
-    It must be set on the session; a machine-local default would break on a
-    cluster, so there is none.
+    On a cluster it must be set: a machine-local folder is not visible to the
+    executors. Only a local-mode session, whose executors share the driver's
+    file system, gets a fresh temporary folder when the setting is absent.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="salesframe-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
