@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.operators import conform, marts, metrics
 from salesframe.operators.staging import stage
-from salesframe.session import shared_dir
+from salesframe.session import warehouse_root
 from salesframe.sources.catalog import ensure_schema, publish_table
 from salesframe.sources.raw import read_raw
 
@@ -52,7 +52,7 @@ def build_fct_opportunities(spark: SparkSession, base_dir: str, loaded_at=None)
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, schema: str, location_root: str | None) -> DataFrame:
-    ensure_schema(spark, schema, location_root or f"{shared_dir(spark)}/warehouse")
+    ensure_schema(spark, schema, location_root or warehouse_root(spark))
     return spark.table(publish_table(df, name, schema))
 
 

@@ -140,7 +140,8 @@ def quarantine_opportunities(
     checked = validate_opportunities(opps, raw(spark, base_dir, "accounts"), raw(spark, base_dir, "users"))
     checked.write.mode("overwrite").partitionBy("is_valid").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
-    return stored.select("id", "systemmodstamp", "is_valid", "reasons")
+    # Partition values are discovered from folder names as text.
+    return stored.select("id", "systemmodstamp", F.col("is_valid").cast("boolean").alias("is_valid"), "reasons")
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -223,6 +224,6 @@ SELECT id, systemmodstamp, len(reasons) = 0 AS is_valid, reasons FROM (
            CASE WHEN o.ownerid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = o.ownerid)
                 THEN 'owner_unknown' END,
            CASE WHEN o.stagename IS NULL OR o.stagename NOT IN ({_ACCEPTED_SQL_LIST}) THEN 'stage_not_accepted' END
-         ], x -> x IS NOT NULL)) AS reasons
+         ], lambda x: x IS NOT NULL)) AS reasons
   FROM opportunities o)
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.operators.staging import staging_view_name
-from salesframe.session import shared_dir
+from salesframe.session import warehouse_root
 from salesframe.sources.catalog import ensure_schema, publish_view, quote, register_raw_table
 from salesframe.sources.schemas import ID_COLUMNS, RAW_TABLES, raw_columns
 
@@ -34,7 +34,7 @@ def publish_staging_view(
     location_root: str | None = None,
 ) -> str:
     """Register ``table`` as a raw catalog table and publish its staging view."""
-    root = location_root or f"{shared_dir(spark)}/warehouse"
+    root = location_root or warehouse_root(spark)
     ensure_schema(spark, raw_schema_name, root)
     if schema is not None:
         ensure_schema(spark, schema.strip(), root)

@@ -35,6 +35,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """Folder below which this application creates the schemas it publishes to.
+
+    One folder per application: a schema that already exists in the catalog
+    keeps its own location, and a schema created now never lands on files
+    that an earlier application left behind.
+    """
+    return f"{shared_dir(spark)}/warehouse/{spark.sparkContext.applicationId}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/runs/{job}/{uuid.uuid4().hex}"
