@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Unicode white space (Java regex with UNICODE_CHARACTER_CLASS), including
 # no-break and ideographic spaces.
@@ -54,7 +55,7 @@ def website_domain(c: str | Column) -> Column:
     return null_if_empty(s)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
 
