@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesframe.loads.store import CommittedFolder
+from salesframe.loads.store import SEQ, CommittedFolder
 from salesframe.operators.versions import latest_version
 
 
@@ -30,7 +30,8 @@ class AppendTarget:
     def apply(self, batch: DataFrame) -> int:
         """Add the batch rows loaded after the target's highest load instant; returns rows added.
 
-        An empty target takes every batch row.
+        An empty target takes every batch row. The rows to add are counted
+        first; a batch that adds nothing (such as a replay) writes nothing.
         """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
@@ -38,16 +39,16 @@ class AppendTarget:
         rows = batch.select(*self.schema.fieldNames())
         if cursor is not None:
             rows = rows.where(F.col(self.loaded_col) > F.lit(cursor))
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(self.loaded_col).alias("hw")).first()
+        if stats["n"] == 0:
+            return 0
         self.folder.write_part(rows, "data", seq)
-        added = self.folder.read_parts("data", self.schema, seq, only=seq)
-        stats = added.agg(F.count(F.lit(1)).alias("n"), F.max(self.loaded_col).alias("hw")).first()
-        high_water = stats["hw"] if stats["hw"] is not None else cursor
-        if cursor is not None and high_water is not None and high_water < cursor:
-            high_water = cursor
+        high_water = stats["hw"] if cursor is None or (stats["hw"] is not None and stats["hw"] > cursor) else cursor
         self.folder.commit(seq, stats["n"], high_water)
         return stats["n"]
 
     def read(self) -> DataFrame:
+        self.folder.refresh()
         last = self.folder.last_commit()
         return self.folder.read_parts("data", self.schema, None if last is None else last.seq)
 
@@ -56,42 +57,74 @@ class UpsertTarget:
     """Current-state target: one row per key, the row with the greatest version column.
 
     A batch's latest row per key replaces the target row of that key when it
-    is not older, and is added when the key is new; keys absent from the batch
-    keep their row. Each step writes the new state as a new part, because a
-    table cannot be overwritten by a query that reads it.
+    is newer, and is added when the key is new; keys absent from the batch
+    keep their row, and a row equal in key and version to the stored one is
+    the same record, so a replayed batch changes nothing.
+
+    The state is a base part plus delta parts. A batch reads only the key and
+    version columns of the state to find its changed rows and writes just
+    those as a delta; reading resolves the newest row per key across the base
+    and its deltas. Every ``compact_every`` deltas the resolved state is
+    written as a new base, so reads stay bounded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "id", version: str = "systemmodstamp"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str = "id",
+        version: str = "systemmodstamp",
+        compact_every: int = 16,
+    ):
         self.folder = CommittedFolder(spark, root)
         self.schema = schema
         self.key = key
         self.version = version
+        self.compact_every = compact_every
 
-    def apply(self, batch: DataFrame) -> None:
+    def _parts(self, last) -> DataFrame:
+        return self.folder.read_parts("state", self.schema, last.seq, since=last.base_seq, keep_seq=True)
+
+    def apply(self, batch: DataFrame) -> int:
+        """Merge one batch; returns the number of keys added or replaced."""
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
-        current = self.folder.read_parts("state", self.schema, None if last is None else last.seq, only=None if last is None else last.seq)
         incoming = latest_version(batch.select(*self.schema.fieldNames()), self.key, self.version)
-        merged = merge_latest(current, incoming, self.key, self.version)
-        self.folder.write_part(merged, "state", seq)
-        self.folder.commit(seq)
+        if last is not None:
+            stored = (
+                self._parts(last)
+                .groupBy(self.key)
+                .agg(F.max_by(F.col(self.version), F.struct(F.col(self.version).isNotNull(), F.col(self.version))).alias("_stored"))
+            )
+            newer = F.col("_stored").isNull() | (F.col(self.version) > F.col("_stored"))
+            incoming = incoming.join(stored, self.key, "left").where(newer).drop("_stored")
+        n = incoming.count()
+        if n == 0:
+            return 0
+        if last is None:
+            self.folder.write_part(incoming, "state", seq)
+            self.folder.commit(seq, n, base_seq=seq)
+        elif seq - last.base_seq >= self.compact_every:
+            merged = latest_with_seq(self._parts(last).unionByName(incoming.withColumn(SEQ, F.lit(seq))), self.key, self.version)
+            self.folder.write_part(merged, "state", seq)
+            self.folder.commit(seq, n, base_seq=seq)
+        else:
+            self.folder.write_part(incoming, "state", seq)
+            self.folder.commit(seq, n, base_seq=last.base_seq)
+        return n
 
     def read(self) -> DataFrame:
+        self.folder.refresh()
         last = self.folder.last_commit()
         if last is None:
             return self.folder.read_parts("state", self.schema, None)
-        return self.folder.read_parts("state", self.schema, last.seq, only=last.seq)
+        return latest_with_seq(self._parts(last), self.key, self.version)
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
-    """Per key, the incoming row unless the current row is strictly newer.
-
-    Both sides hold one row per key. A grouped ``max_by`` over the union picks
-    the winner; on equal versions the incoming row wins. Partial aggregation
-    keeps this one shuffle on the key.
-    """
-    cols = current.columns
-    tagged = current.withColumn("_incoming", F.lit(0)).unionByName(incoming.select(*cols).withColumn("_incoming", F.lit(1)))
-    order = F.struct(F.col(version).isNotNull(), F.col(version), F.col("_incoming"))
+def latest_with_seq(parts: DataFrame, key: str, version: str) -> DataFrame:
+    """Per key, the row with the greatest version, later parts winning ties; drops the part number."""
+    cols = [c for c in parts.columns if c != SEQ]
+    order = F.struct(F.col(version).isNotNull(), F.col(version), F.col(SEQ))
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")
-    return tagged.groupBy(key).agg(picked).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return parts.groupBy(key).agg(picked).select(*[F.col(f"_row.{c}").alias(c) for c in cols])

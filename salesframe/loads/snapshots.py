@@ -123,6 +123,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """Every version: closed ones of all committed runs and the current open ones."""
+        self.folder.refresh()
         last = self.folder.last_commit()
         if last is None:
             return self.folder.read_parts("open", self.schema, None)

@@ -24,6 +24,7 @@ COMMIT_SCHEMA = StructType(
         StructField(SEQ, LongType(), False),
         StructField("n_rows", LongType(), True),
         StructField("high_water", TimestampNTZType(), True),
+        StructField("base_seq", LongType(), True),
     ]
 )
 
@@ -33,20 +34,37 @@ class Commit:
     seq: int
     n_rows: int | None
     high_water: object
+    base_seq: int | None = None
 
 
 class CommittedFolder:
-    """A load target: data parts by sequence number plus a commit log."""
+    """A load target: data parts by sequence number plus a commit log.
+
+    One writer per folder: the newest commit is read from the log once and
+    then tracked as this object commits; readers refresh it first.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: Commit | None = None
+        self._loaded = False
 
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
     def last_commit(self) -> Commit | None:
         """The newest commit, or None before the first one."""
+        if not self._loaded:
+            self._last = self._read_last_commit()
+            self._loaded = True
+        return self._last
+
+    def refresh(self) -> None:
+        """Forget the tracked commit, so the next look reads the log again."""
+        self._loaded = False
+
+    def _read_last_commit(self) -> Commit | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
         except AnalysisException:
@@ -54,29 +72,44 @@ class CommittedFolder:
         row: Row | None = log.orderBy(F.col(SEQ).desc()).limit(1).first()
         if row is None:
             return None
-        return Commit(row[SEQ], row["n_rows"], row["high_water"])
+        return Commit(row[SEQ], row["n_rows"], row["high_water"], row["base_seq"])
 
     def next_seq(self) -> int:
         last = self.last_commit()
         return 1 if last is None else last.seq + 1
 
-    def commit(self, seq: int, n_rows: int | None = None, high_water=None) -> None:
+    def commit(self, seq: int, n_rows: int | None = None, high_water=None, base_seq: int | None = None) -> None:
         """Record ``seq`` as complete; done last, after its data is written."""
-        row = self.spark.createDataFrame([(seq, n_rows, high_water)], COMMIT_SCHEMA).drop(SEQ)
+        row = self.spark.createDataFrame([(seq, n_rows, high_water, base_seq)], COMMIT_SCHEMA).drop(SEQ)
         row.coalesce(1).write.mode("overwrite").parquet(self.path(f"_commits/{SEQ}={seq}"))
+        self._last, self._loaded = Commit(seq, n_rows, high_water, base_seq), True
 
     def write_part(self, df: DataFrame, part: str, seq: int) -> None:
         """Write ``df`` as the data of sequence number ``seq`` in ``part``, replacing a stopped attempt."""
         df.write.mode("overwrite").parquet(self.path(f"{part}/{SEQ}={seq}"))
 
-    def read_parts(self, part: str, schema: StructType, upto: int | None, only: int | None = None) -> DataFrame:
-        """Committed data of ``part``: every sequence number up to ``upto``, or just ``only``."""
+    def read_parts(
+        self, part: str, schema: StructType, upto: int | None, only: int | None = None, since: int | None = None,
+        keep_seq: bool = False,
+    ) -> DataFrame:
+        """Committed data of ``part``: sequence numbers ``since``..``upto`` (or just ``only``).
+
+        The bounds are partition filters, so other parts are never listed for reading.
+        """
         full = StructType([*schema.fields, StructField(SEQ, LongType())])
         if upto is None:
-            return self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], full)
+            return empty if keep_seq else empty.drop(SEQ)
         try:
             df = self.spark.read.schema(full).parquet(self.path(part))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        cond = F.col(SEQ) == only if only is not None else F.col(SEQ) <= upto
-        return df.where(cond).drop(SEQ)
+            empty = self.spark.createDataFrame([], full)
+            return empty if keep_seq else empty.drop(SEQ)
+        if only is not None:
+            cond = F.col(SEQ) == only
+        else:
+            cond = F.col(SEQ) <= upto
+            if since is not None:
+                cond = cond & (F.col(SEQ) >= since)
+        df = df.where(cond)
+        return df if keep_seq else df.drop(SEQ)

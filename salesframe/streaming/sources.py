@@ -27,8 +27,11 @@ def stream_table(spark: SparkSession, base_dir: str, table: str, max_files_per_t
 
 
 def stream_folder(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder into which extract files of raw ``table`` land, as a stream."""
-    reader = spark.readStream.schema(raw_schema(table))
+    """Read a folder into which extract files of raw ``table`` land, as a stream.
+
+    Files may land directly in the folder or in subfolders, one per drop.
+    """
+    reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
