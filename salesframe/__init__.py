@@ -12,6 +12,7 @@ Subpackages:
 * ``functions`` - column expressions (keys, text normalisation, time zones)
 * ``operators`` - reusable DataFrame -> DataFrame building blocks
 * ``plans``     - the named jobs, each ``(spark, base_dir) -> DataFrame``
+* ``loads``     - committed load targets: incremental append, upsert, snapshots
 * ``streaming`` - Structured Streaming jobs with idempotent sinks
 """
 

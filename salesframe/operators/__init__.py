@@ -1,2 +1,2 @@
 """Reusable DataFrame building blocks: staging, versions, checks, metrics, marts,
-ordered change sequences, hierarchies, graph components, snapshots and loads."""
+ordered change sequences, hierarchies, graph components and model scoring."""

@@ -72,37 +72,73 @@ def count_orphans(child: DataFrame, col: str, parent: DataFrame, field: str = "i
     )
 
 
+def table_cells(df: DataFrame, table_name: str) -> DataFrame:
+    """Unpivot a table to one row per cell: (table_name, pos, column_name, value as text).
+
+    Values keep their own type's text form, so strings are compared exactly.
+    """
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for i, c in enumerate(df.columns)
+        ]
+    )
+    return df.select(F.explode(cells).alias("cell")).select(F.lit(table_name).alias("table_name"), "cell.*")
+
+
+def profile_cells(cells: DataFrame) -> DataFrame:
+    """Row count, NULL count, distinct non-NULL count and NULL share per (table, column).
+
+    Two plain aggregations instead of a distinct aggregate: first per
+    (column, value), which partial aggregation shrinks map-side however often
+    a value repeats, then per column. Every row yields one cell per column, so
+    a column's cell count is its table's row count.
+    """
+    per_value = cells.groupBy("table_name", "pos", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_value.groupBy("table_name", "pos", "column_name")
+        .agg(
+            F.sum("_n").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+        )
+        .select(
+            "table_name",
+            "column_name",
+            "n_rows",
+            "n_nulls",
+            "n_distinct",
+            (F.col("n_nulls") / F.col("n_rows")).cast("double").alias("null_share"),
+            "pos",
+        )
+    )
+
+
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Row count, NULL count, distinct non-NULL count and NULL share of every column.
+    """Row count, NULL count, distinct non-NULL count and NULL share of every column of one table."""
+    return profile_cells(table_cells(df, table_name))
 
-    All columns are profiled in one pass: the table is unpivoted to
-    (column, value-as-text) pairs tagged with their type, so that one grouped
-    aggregation computes every distinct count. Values keep their own type's
-    text form, and strings are compared exactly.
+
+def count_orphans_by_link(refs: DataFrame, keys: DataFrame, links: DataFrame) -> DataFrame:
+    """Checked and orphaned references per link, for many links in one plan.
+
+    ``refs`` holds (child_table, child_column, parent_table, ref), ``keys``
+    (parent_table, key) and ``links`` one row per (child_table, child_column,
+    parent_table) to report. References are first counted per distinct value,
+    so a value that a third of the rows carry reaches the join as one row;
+    parent keys are deduplicated, so no reference is counted twice.
     """
-    cols = df.columns
-    per_column = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("cell")
-    ).select("cell.*")
-    # Every row yields exactly one cell per column, so the cell count of a
-    # column is the table's row count.
-    return per_column.groupBy("pos", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_nulls"),
-        F.count_distinct("value").alias("n_distinct"),
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "n_rows",
-        "n_nulls",
-        "n_distinct",
-        (F.col("n_nulls") / F.col("n_rows")).cast("double").alias("null_share"),
-        "pos",
+    link = ["child_table", "child_column", "parent_table"]
+    per_value = refs.where(F.col("ref").isNotNull()).groupBy(*link, "ref").agg(F.count(F.lit(1)).alias("_n"))
+    found = keys.where(F.col("key").isNotNull()).select("parent_table", "key").distinct().withColumn("_found", F.lit(True))
+    joined = per_value.join(
+        found, (per_value["parent_table"] == found["parent_table"]) & (F.col("ref") == F.col("key")), "left"
+    ).select(*[per_value[c] for c in link], "_n", "_found")
+    counts = joined.groupBy(*link).agg(
+        F.sum("_n").alias("n_checked"), F.sum(F.when(F.col("_found").isNull(), F.col("_n"))).alias("n_orphans")
+    )
+    return links.join(counts, link, "left").select(
+        *link,
+        F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
+        F.coalesce("n_orphans", F.lit(0)).cast("bigint").alias("n_orphans"),
     )

@@ -8,7 +8,7 @@ they happened, not by file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.time import seconds_between, utc_to_local
@@ -106,7 +106,10 @@ def stage_mix_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     seq = sequence_neighbors(h, "opportunityid", ORDER, ["createddate"])
     # The last month is one scalar, read with a one-column aggregate.
     last_month = h.agg(F.trunc(F.to_date(F.max("createddate")), "month")).first()[0]
-    month = lambda c: F.trunc(F.to_date(c), "month")
+
+    def month(c: str) -> Column:
+        return F.trunc(F.to_date(c), "month")
+
     if last_month is None:
         return spark.createDataFrame([], "month_end date, stagename string, n_opportunities bigint, total_amount decimal(28,2)")
     spans = (

@@ -13,7 +13,7 @@ from salesframe.operators import checks
 from salesframe.plans import models
 from salesframe.plans.common import raw
 from salesframe.session import new_run_dir
-from salesframe.sources.schemas import RAW_TABLES
+from salesframe.sources.schemas import RAW_TABLES, raw_columns
 
 # Links between raw tables as (child table, child column, parent table); the
 # parent column is always the parent's id.
@@ -77,24 +77,34 @@ def check_unique_change_combination(spark: SparkSession, base_dir: str) -> DataF
 
 
 def profile_column_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row, NULL and distinct counts and NULL share of every column of every raw table."""
-    frames = [checks.profile_columns(raw(spark, base_dir, t), t) for t in RAW_TABLES]
-    return _union(frames).drop("pos")
+    """Row, NULL and distinct counts and NULL share of every column of every raw table.
+
+    The cells of all tables are profiled together in one plan.
+    """
+    cells = _union([checks.table_cells(raw(spark, base_dir, t), t) for t in RAW_TABLES])
+    return checks.profile_cells(cells).drop("pos")
 
 
 def check_all_references(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each link between raw tables: non-NULL references and those that point to no record."""
-    frames = [
-        checks.count_orphans(raw(spark, base_dir, child), col, raw(spark, base_dir, parent), "id").select(
-            F.lit(child).alias("child_table"),
-            F.lit(col).alias("child_column"),
-            F.lit(parent).alias("parent_table"),
-            "n_checked",
-            "n_orphans",
-        )
-        for child, col, parent in REFERENCES
-    ]
-    return _union(frames)
+    """For each link between raw tables: non-NULL references and those that point to no record.
+
+    All links are checked in one join of every reference against every parent key.
+    """
+    refs = _union(
+        [
+            raw(spark, base_dir, child).select(
+                F.lit(child).alias("child_table"),
+                F.lit(col).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+                F.col(col).alias("ref"),
+            )
+            for child, col, parent in REFERENCES
+        ]
+    )
+    parents = sorted({parent for _, _, parent in REFERENCES})
+    keys = _union([raw(spark, base_dir, p).select(F.lit(p).alias("parent_table"), F.col("id").alias("key")) for p in parents])
+    links = spark.createDataFrame(list(REFERENCES), "child_table string, child_column string, parent_table string")
+    return checks.count_orphans_by_link(refs, keys, links)
 
 
 def validate_opportunities(opps: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -190,6 +200,15 @@ def build_and_test_marts(spark: SparkSession, base_dir: str, loaded_at=None) ->
     return run_mart_tests(dim, fct, raw(spark, base_dir, "accounts"))
 
 
+# Reference SQL of the column profile: one SELECT per column of every raw table.
+PROFILE_COLUMN_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS n_rows, "
+    f"COUNT(*) - COUNT({c}) AS n_nulls, COUNT(DISTINCT {c}) AS n_distinct, "
+    f"CAST((COUNT(*) - COUNT({c})) AS DOUBLE) / COUNT(*) AS null_share FROM {t}"
+    for t in RAW_TABLES
+    for c in raw_columns(t)
+)
+
 _ACCEPTED_SQL_LIST = ", ".join(f"'{s}'" for s in ACCEPTED_STAGES)
 
 # Reference SQL of the data tests.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.text import strip_space
@@ -97,7 +97,10 @@ def case_status_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 def reopened_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases whose history shows a non-closed status right after a closed one."""
     seq = sequence_neighbors(_case_changes(spark, base_dir), "caseid", CASE_ORDER, ["status"])
-    closed = lambda c: F.coalesce(F.lower(F.col(c)) == F.lit("closed"), F.lit(False))
+
+    def closed(c: str) -> Column:
+        return F.coalesce(F.lower(F.col(c)) == F.lit("closed"), F.lit(False))
+
     reopens = seq.where(closed("prev_status") & ~closed("status"))
     return reopens.groupBy("caseid").agg(
         F.count(F.lit(1)).alias("n_reopens"), F.min("lastmodifieddate").alias("first_reopen_at")

@@ -27,7 +27,7 @@ from salesframe.functions.text import strip_space
 from salesframe.functions.time import seconds_between
 from salesframe.session import new_run_dir
 from salesframe.sources.schemas import raw_schema
-from salesframe.streaming.sinks import DAY, BatchParts, DailyResult, SeenOnceLog, run_to_end
+from salesframe.streaming.sinks import PERIOD, BatchParts, PeriodResult, SeenOnceLog, month_of, run_to_end
 from salesframe.streaming.sources import stream_table
 
 HISTORY_COLUMNS = ["id", "opportunityid", "createddate", "stagename", "amount", "systemmodstamp"]
@@ -55,17 +55,20 @@ def stage_changes_per_day_job(stream: DataFrame, folder: str) -> DataFrame:
     spark = stream.sparkSession
     log = SeenOnceLog(
         spark, f"{folder}/changes", _subset("opportunity_history", ["id", "opportunityid", "createddate", "stagename"]),
-        "id", F.to_date("createddate"),
+        "id", month_of("createddate"),
     )
-    result = DailyResult(spark, f"{folder}/result", STAGE_CHANGES_SCHEMA)
+    result = PeriodResult(spark, f"{folder}/result", STAGE_CHANGES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = log.add(batch, batch_id)
-        if days:
-            counts = log.read(days).groupBy(DAY, "stagename").agg(
-                F.count(F.lit(1)).alias("n_changes"), F.count_distinct("opportunityid").alias("n_opportunities")
+        periods = log.add(batch, batch_id)
+        if periods:
+            counts = (
+                log.read(periods)
+                .withColumn("day", F.to_date("createddate"))
+                .groupBy(PERIOD, "day", "stagename")
+                .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("opportunityid").alias("n_opportunities"))
             )
-            result.update(counts.withColumn("day", F.col(DAY)))
+            result.update(counts)
 
     run_to_end(stream, handle, f"{folder}/checkpoint")
     return result.read()
@@ -94,18 +97,18 @@ def case_status_hourly_job(stream: DataFrame, folder: str) -> DataFrame:
     spark = stream.sparkSession
     log = SeenOnceLog(
         spark, f"{folder}/changes", _subset("case_history", ["id", "caseid", "status", "lastmodifieddate"]),
-        "id", F.to_date("lastmodifieddate"),
+        "id", month_of("lastmodifieddate"),
     )
-    result = DailyResult(spark, f"{folder}/result", CASE_STATUS_SCHEMA)
+    result = PeriodResult(spark, f"{folder}/result", CASE_STATUS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = log.add(batch, batch_id)
-        if days:
+        periods = log.add(batch, batch_id)
+        if periods:
             counts = (
-                log.read(days)
+                log.read(periods)
                 .withColumn("hour_start", F.date_trunc("hour", F.col("lastmodifieddate")).cast("timestamp_ntz"))
                 .withColumn("status", strip_space("status"))
-                .groupBy(DAY, "hour_start", "status")
+                .groupBy(PERIOD, "hour_start", "status")
                 .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("caseid").alias("n_cases"))
             )
             result.update(counts)
@@ -139,24 +142,24 @@ def late_change_report_job(stream: DataFrame, folder: str) -> DataFrame:
     spark = stream.sparkSession
     log = SeenOnceLog(
         spark, f"{folder}/changes", _subset("opportunity_history", ["id", "createddate", "systemmodstamp"]),
-        "id", F.to_date("systemmodstamp"),
+        "id", month_of("systemmodstamp"),
     )
-    result = DailyResult(spark, f"{folder}/result", LATE_CHANGES_SCHEMA)
+    result = PeriodResult(spark, f"{folder}/result", LATE_CHANGES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = log.add(batch, batch_id)
-        if days:
+        periods = log.add(batch, batch_id)
+        if periods:
             lag = seconds_between("createddate", "systemmodstamp")
             counts = (
-                log.read(days)
+                log.read(periods)
                 .withColumn("_lag", lag)
-                .groupBy(DAY)
+                .withColumn("load_day", F.to_date("systemmodstamp"))
+                .groupBy(PERIOD, "load_day")
                 .agg(
                     F.count(F.lit(1)).alias("n_loaded"),
                     F.count(F.when(F.col("_lag") > LATE_AFTER_SECONDS, True)).alias("n_late"),
                     (F.max("_lag") / 3600.0).alias("max_lag_hours"),
                 )
-                .withColumn("load_day", F.col(DAY))
             )
             result.update(counts)
 
@@ -181,7 +184,7 @@ def history_ingest_job(stream: DataFrame, folder: str) -> tuple[DataFrame, DataF
     Returns (good rows, quarantined rows).
     """
     spark = stream.sparkSession
-    good = SeenOnceLog(spark, f"{folder}/good", raw_schema("opportunity_history"), "id", F.to_date("createddate"))
+    good = SeenOnceLog(spark, f"{folder}/good", raw_schema("opportunity_history"), "id", month_of("createddate"))
     bad = BatchParts(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
     reason = F.concat_ws(
         ",",
@@ -196,7 +199,7 @@ def history_ingest_job(stream: DataFrame, folder: str) -> tuple[DataFrame, DataF
         bad.write(checked.where(F.col("reason") != ""), batch_id)
 
     run_to_end(stream, handle, f"{folder}/checkpoint")
-    return good.read().drop(DAY), bad.read()
+    return good.read().drop(PERIOD), bad.read()
 
 
 def stream_history_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

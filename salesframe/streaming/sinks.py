@@ -7,10 +7,12 @@ same id and the same rows, so the replay rewrites the same partition and
 nothing is applied twice.
 
 ``SeenOnceLog`` keeps each key once: a batch's rows are compared with the
-keys of earlier batches on (day, key), where the day is fixed per key, so
-only the log partitions of the days a batch touches are read.
-``DailyResult`` recomputes an aggregate for the days a batch touched and
-overwrites just those day partitions of the result table.
+keys of earlier batches on (period, key), where the period (a month start)
+is fixed per key, so only the log partitions of the periods a batch touches
+are read. ``PeriodResult`` recomputes an aggregate for the periods a batch
+touched and overwrites just those partitions of the result table. Months keep
+the partition count small (one per month, not per day) while late rows still
+touch only the few months they belong to.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 BATCH = "batch_id"
-DAY = "_day"
+PERIOD = "_period"
 
 
 def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
@@ -34,60 +36,65 @@ def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFra
         return None
 
 
+def month_of(c: str) -> Column:
+    """The partition period of a timestamp or date column: the first day of its month."""
+    return F.trunc(F.to_date(F.col(c)), "month")
+
+
 class SeenOnceLog:
-    """Append-only table that holds each key once, partitioned by micro-batch and day."""
+    """Append-only table that holds each key once, partitioned by micro-batch and period."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, day: Column):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, period: Column):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
-        # A key whose day is unknown is filed under the first calendar day.
-        self.day = F.coalesce(day, F.lit("0001-01-01").cast("date"))
-        self.stored = StructType([*schema.fields, StructField(BATCH, LongType()), StructField(DAY, DateType())])
+        # A key whose period is unknown is filed under the first calendar day.
+        self.period = F.coalesce(period, F.lit("0001-01-01").cast("date"))
+        self.stored = StructType([*schema.fields, StructField(BATCH, LongType()), StructField(PERIOD, DateType())])
 
     def _log(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.stored, self.root)
 
     def add(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
-        """Store the rows of keys not stored by an earlier batch; returns the days touched.
+        """Store the rows of keys not stored by an earlier batch; returns the periods touched.
 
-        The list of days is bounded by the calendar, not by the data volume.
+        The list of periods is bounded by the calendar, not by the data volume.
         """
-        fresh = rows.select(*self.schema.fieldNames()).withColumn(DAY, self.day).dropDuplicates([self.key])
+        fresh = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self.period).dropDuplicates([self.key])
         log = self._log()
-        days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
-        if log is not None and days:
-            earlier = log.where((F.col(BATCH) < batch_id) & F.col(DAY).isin(days)).select(DAY, self.key)
-            fresh = fresh.join(earlier, [DAY, self.key], "left_anti")
-        fresh.write.mode("overwrite").partitionBy(DAY).parquet(f"{self.root}/{BATCH}={batch_id}")
-        return days
-
-    def read(self, days: list[dt.date] | None = None) -> DataFrame:
-        """Stored rows (with the day column), optionally only of ``days``."""
+        periods = [r[PERIOD] for r in fresh.select(PERIOD).distinct().collect()]
+        if log is not None and periods:
+            earlier = log.where((F.col(BATCH) < batch_id) & F.col(PERIOD).isin(periods)).select(PERIOD, self.key)
+            fresh = fresh.join(earlier, [PERIOD, self.key], "left_anti")
+        fresh.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{self.root}/{BATCH}={batch_id}")
+        return periods
+
+    def read(self, periods: list[dt.date] | None = None) -> DataFrame:
+        """Stored rows (with the period column), optionally only of ``periods``."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.stored).drop(BATCH)
-        if days is not None:
-            log = log.where(F.col(DAY).isin(days))
+        if periods is not None:
+            log = log.where(F.col(PERIOD).isin(periods))
         return log.drop(BATCH)
 
 
-class DailyResult:
-    """Result table partitioned by day; a batch overwrites only the days it touched."""
+class PeriodResult:
+    """Result table partitioned by period; a batch overwrites only the periods it touched."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stored = StructType([*schema.fields, StructField(DAY, DateType())])
+        self.stored = StructType([*schema.fields, StructField(PERIOD, DateType())])
 
     def update(self, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` (which carries the day column)."""
+        """Replace the period partitions present in ``rows`` (which carries the period column)."""
         (
             rows.select(*self.stored.fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
+            .partitionBy(PERIOD)
             .parquet(self.root)
         )
 
@@ -95,7 +102,7 @@ class DailyResult:
         table = _read_or_none(self.spark, self.stored, self.root)
         if table is None:
             table = self.spark.createDataFrame([], self.stored)
-        return table.drop(DAY)
+        return table.drop(PERIOD)
 
 
 class BatchParts:
