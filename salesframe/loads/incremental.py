@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesframe.loads.store import SEQ, CommittedFolder
+from salesframe.loads.store import SEQ, CommittedFolder, wall_time
 from salesframe.operators.versions import latest_version
 
 
@@ -38,7 +38,7 @@ class AppendTarget:
         cursor = None if last is None else last.high_water
         rows = batch.select(*self.schema.fieldNames())
         if cursor is not None:
-            rows = rows.where(F.col(self.loaded_col) > F.lit(cursor))
+            rows = rows.where(F.col(self.loaded_col) > wall_time(cursor))
         stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(self.loaded_col).alias("hw")).first()
         if stats["n"] == 0:
             return 0
@@ -92,13 +92,12 @@ class UpsertTarget:
         seq = 1 if last is None else last.seq + 1
         incoming = latest_version(batch.select(*self.schema.fieldNames()), self.key, self.version)
         if last is not None:
-            stored = (
-                self._parts(last)
-                .groupBy(self.key)
-                .agg(F.max_by(F.col(self.version), F.struct(F.col(self.version).isNotNull(), F.col(self.version))).alias("_stored"))
+            # Keep a row unless a stored row of its key is as new or newer.
+            stored = self._parts(last).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_version"))
+            covered = (F.col(self.key) == F.col("_key")) & (
+                F.col(self.version).isNull() | (F.col("_version") >= F.col(self.version))
             )
-            newer = F.col("_stored").isNull() | (F.col(self.version) > F.col("_stored"))
-            incoming = incoming.join(stored, self.key, "left").where(newer).drop("_stored")
+            incoming = incoming.join(stored, covered, "left_anti")
         n = incoming.count()
         if n == 0:
             return 0

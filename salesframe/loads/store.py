@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
@@ -29,6 +29,13 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+def wall_time(value) -> Column:
+    """A zone-less timestamp literal, built from text so no session time zone applies."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Commit:
     seq: int
@@ -80,8 +87,11 @@ class CommittedFolder:
 
     def commit(self, seq: int, n_rows: int | None = None, high_water=None, base_seq: int | None = None) -> None:
         """Record ``seq`` as complete; done last, after its data is written."""
-        row = self.spark.createDataFrame([(seq, n_rows, high_water, base_seq)], COMMIT_SCHEMA).drop(SEQ)
-        row.coalesce(1).write.mode("overwrite").parquet(self.path(f"_commits/{SEQ}={seq}"))
+        values = (F.lit(n_rows), wall_time(high_water), F.lit(base_seq))
+        row = self.spark.range(1).select(
+            *[v.cast(f.dataType).alias(f.name) for v, f in zip(values, COMMIT_SCHEMA.fields[1:])]
+        )
+        row.write.mode("overwrite").parquet(self.path(f"_commits/{SEQ}={seq}"))
         self._last, self._loaded = Commit(seq, n_rows, high_water, base_seq), True
 
     def write_part(self, df: DataFrame, part: str, seq: int) -> None:
