@@ -87,7 +87,11 @@ class UpsertTarget:
         return self.folder.read_parts("state", self.schema, last.seq, since=last.base_seq, keep_seq=True)
 
     def apply(self, batch: DataFrame) -> int:
-        """Merge one batch; returns the number of keys added or replaced."""
+        """Merge one batch; returns the number of keys added or replaced.
+
+        The changed rows are written first and counted from the written part,
+        so they are computed once; a batch with no change commits nothing.
+        """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
         incoming = latest_version(batch.select(*self.schema.fieldNames()), self.key, self.version)
@@ -98,21 +102,23 @@ class UpsertTarget:
                 F.col(self.version).isNull() | (F.col("_version") >= F.col(self.version))
             )
             incoming = incoming.join(stored, covered, "left_anti")
-        n = incoming.count()
+        self.folder.write_part(incoming, "state", seq)
+        n = self.folder.read_parts("state", self.schema, seq, only=seq).count()
         if n == 0:
             return 0
-        if last is None:
-            self.folder.write_part(incoming, "state", seq)
-            self.folder.commit(seq, n, base_seq=seq)
-        elif seq - last.base_seq >= self.compact_every:
-            merged = latest_with_seq(self._parts(last).unionByName(incoming.withColumn(SEQ, F.lit(seq))), self.key, self.version)
-            self.folder.write_part(merged, "state", seq)
-            self.folder.commit(seq, n, base_seq=seq)
-        else:
-            self.folder.write_part(incoming, "state", seq)
-            self.folder.commit(seq, n, base_seq=last.base_seq)
+        base = seq if last is None else last.base_seq
+        self.folder.commit(seq, n, base_seq=base)
+        if seq - base >= self.compact_every:
+            self._compact()
         return n
 
+    def _compact(self) -> None:
+        """Write the resolved state as a new base part, as its own committed step."""
+        last = self.folder.last_commit()
+        seq = last.seq + 1
+        self.folder.write_part(latest_with_seq(self._parts(last), self.key, self.version), "state", seq)
+        self.folder.commit(seq, None, base_seq=seq)
+
     def read(self) -> DataFrame:
         self.folder.refresh()
         last = self.folder.last_commit()
