@@ -1,7 +1,7 @@
 """Each job equals the reference SQL kept beside it, on clean and on odd data.
 
-A job ``name`` in a ``salesframe.plans`` module is paired with the constant
-``NAME_SQL`` of the same module. The odd data set holds NULL keys, repeated
+A job ``name`` in a ``salesframe.plans`` module or in the streaming jobs is
+paired with the constant ``NAME_SQL`` of the same module. The odd data set holds NULL keys, repeated
 rows and repeated keys, which is where the NULL and duplicate rules differ.
 """
 
@@ -15,11 +15,14 @@ import pytest
 import salesframe.plans
 from tests.compare import assert_same_as_sql, duckdb_over
 
+MODULES = [f"salesframe.plans.{info.name}" for info in pkgutil.iter_modules(salesframe.plans.__path__)]
+MODULES.append("salesframe.streaming.jobs")
+
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(salesframe.plans.__path__):
-        module = importlib.import_module(f"salesframe.plans.{info.name}")
+    for name in MODULES:
+        module = importlib.import_module(name)
         for attr in sorted(vars(module)):
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(getattr(module, attr), str):
                 job = getattr(module, attr[:-4].lower(), None)
