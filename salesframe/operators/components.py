@@ -23,13 +23,14 @@ def star_links(members: DataFrame, node: str, key: str) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node of its component.
 
     ``links`` holds (src, dst) pairs, read as undirected. Each round every node
     takes the smallest label among itself and its neighbours, then jumps to
     its label's label (shortcutting), which roughly halves chain lengths per
-    round. Labels are checkpointed every round. Returns (node, component).
+    round; the rounds end when no label changes. Labels are checkpointed every
+    round. Returns (node, component).
     """
     und = (
         links.select("src", "dst")
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     und = cut_lineage(und)
     labels = cut_lineage(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         neigh = (
             und.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -59,5 +60,4 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
