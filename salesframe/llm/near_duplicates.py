@@ -3,9 +3,9 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 the threshold; groups are the connected components. The result is exact:
 
-* In an order common to all documents, two similar sets share one of their
-  first few shingles. Shingles that many documents hold come last in it, so
-  that common passages bring few strangers together.
+* In an order common to all documents, two similar sets share several of their
+  first shingles. So each may leave out its commonest ones but for one less,
+  and the two still meet. Common passages bring few strangers together.
 * Documents that share such a shingle meet in a block, named after the least
   of them. There each is compared with that one first. Only those that don't
   link to it search the whole block, by counting in how many of their
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.text import mix, text_groups, words_of
@@ -32,6 +32,7 @@ SIMILARITY = 80  # percent
 COMMON = 1_000
 #: Bits of the filter that tells shared shingles from others; its size doesn't grow with the input.
 FILTER_BITS = 26
+FILTER_SHIFTS = (0, 19, 38)
 #: Documents that one task holds of a block.
 BLOCK_ROWS = 2_000
 
@@ -64,6 +65,11 @@ def least_overlap(n: int, percent: int = SIMILARITY) -> int:
     return -(-percent * n // 100)
 
 
+def sure_matches(n: int) -> int:
+    """Shingles that two similar sets, the smaller of n, share at least among the first of each."""
+    return max(1, n // 5)
+
+
 def similar(n: np.ndarray, m: np.ndarray, common: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
     """Whether sets of n and m shingles with so many in common are similar."""
     return 100 * common >= percent * (n + m - common)
@@ -174,18 +180,22 @@ def common_shingles(texts: DataFrame, share: int = COMMON) -> np.ndarray:
 
 
 def _filter(tokens: DataFrame) -> np.ndarray:
-    """One bit for each of the tokens; others may meet a set bit too."""
-    place = F.col("token").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bit = F.expr("shiftleft(1L, cast(token & 63 as int))")
-    words = tokens.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    """A Bloom filter of the tokens: each sets a few bits, taken from different parts of its hash."""
+    mask = F.lit((1 << FILTER_BITS) - 1)
+    places = F.array(*(F.shiftrightunsigned("token", shift).bitwiseAND(mask) for shift in FILTER_SHIFTS))
+    bits = tokens.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+    words = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     table[words["at"].to_numpy(np.int64)] = words["bits"]
     return table
 
 
 def _passes(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    place = (tokens & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    return (table[place >> 6] >> (place & 63)) & 1 == 1
+    found = np.ones(len(tokens), bool)
+    for shift in FILTER_SHIFTS:
+        place = (tokens >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+        found &= (table[place >> 6] >> (place & 63)) & 1 == 1
+    return found
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,7 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, doc_id: str = "d
 
     def first_shingles(shingles: np.ndarray) -> np.ndarray:
         n = len(shingles)
-        return _common_order(shingles, common.value)[: n - least_overlap(n, percent) + 1 if n else 0]
+        return _common_order(shingles, common.value)[: n - least_overlap(n, percent) + sure_matches(n) if n else 0]
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, 0):
@@ -210,17 +220,23 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, doc_id: str = "d
             yield pa.RecordBatch.from_pydict({"token": np.concatenate(found).view(np.int64), "key": keys})
 
     held = texts.select("text").mapInArrow(tokens, "token bigint, key bigint")
-    shared = held.groupBy("token").agg(F.min("key").alias("home"), F.max("key").alias("last")).where("home <> last")
-    shared = cut_lineage(shared.select("token", "home"))
+    shared = held.groupBy("token").agg(
+        F.min("key").alias("home"), F.max("key").alias("last"), F.count("*").alias("holders")
+    )
+    shared = cut_lineage(shared.where("home <> last").select("token", "home", "holders"))
     bits = spark.sparkContext.broadcast(_filter(shared))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, 1):
+            # A similar set has at least the least overlap.
+            needed = [sure_matches(least_overlap(len(x), percent)) for x in sets]
             found = [x[_passes(bits.value, x)] for x in map(first_shingles, sets)]
+            found = [x if len(x) >= n else x[:0] for x, n in zip(found, needed)]
             columns = {
                 "doc_id": part.column(0),
                 "n_shingles": [len(x) for x in sets],
                 "key": pa.array([_key(x) if len(x) else None for x in sets], pa.int64()),
+                "needed": needed,
                 "tokens": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
                 "shingles": pa.array([x.tobytes() if len(y) else None for x, y in zip(sets, found)], pa.binary()),
             }
@@ -228,7 +244,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, doc_id: str = "d
 
     kind = docs.schema[doc_id].dataType.simpleString()
     described = cut_lineage(
-        texts.mapInArrow(describe, f"doc_id {kind}, n_shingles bigint, key bigint, tokens array<bigint>, shingles binary")
+        texts.mapInArrow(describe, f"doc_id {kind}, n_shingles bigint, key bigint, needed bigint, tokens array<bigint>, shingles binary")
     )
     links = _links(described, shared, percent)
     groups = connected_components(links).select(F.col("node").alias("key"), "component")
@@ -245,9 +261,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, doc_id: str = "d
 
 def _links(described: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between set keys that connect all similar sets."""
-    sets = cut_lineage(described.where("size(tokens) > 0").select("key", "tokens", "shingles").dropDuplicates(["key"]))
-    homes = sets.select("key", F.explode("tokens").alias("token")).join(shared, "token").select("home", "key").distinct()
-    homes = cut_lineage(homes)
+    sets = cut_lineage(described.where("size(tokens) > 0").select("key", "needed", "tokens", "shingles").dropDuplicates(["key"]))
+    met = sets.select("key", "needed", F.explode("tokens").alias("token")).join(shared, "token")
+    by_holders = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "token"))
+    homes = cut_lineage(met.withColumn("place", by_holders).where("place >= needed").select("home", "key").distinct())
     blocks = homes.groupBy("home").agg(F.count("*").alias("n")).where("n > 1")
     blocks = blocks.select("home", F.ceil(F.col("n") / BLOCK_ROWS).alias("parts"))
     placed = homes.join(blocks, "home").join(sets.select("key", "shingles"), "key")
