@@ -30,9 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 #: Shingles in more than one of so many documents come last in the common order.
 COMMON = 1_000
-#: Bits of the filter that tells shared shingles from others; its size doesn't grow with the input.
-FILTER_BITS = 26
-FILTER_SHIFTS = (0, 19, 38)
+#: The filter that tells shared shingles from others has at most 2^30 bits (128 MB), filled in pieces of 2^20.
+FILTER_BITS, PIECE_BITS = 30, 20
+FILTER_SHIFTS = (0, 17, 34)
 #: Documents that one task holds of a block.
 BLOCK_ROWS = 2_000
 
@@ -180,21 +180,31 @@ def common_shingles(texts: DataFrame, share: int = COMMON) -> np.ndarray:
 
 
 def _filter(tokens: DataFrame) -> np.ndarray:
-    """A Bloom filter of the tokens: each sets a few bits, taken from different parts of its hash."""
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    places = F.array(*(F.shiftrightunsigned("token", shift).bitwiseAND(mask) for shift in FILTER_SHIFTS))
-    bits = tokens.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
-    words = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[words["at"].to_numpy(np.int64)] = words["bits"]
-    return table
+    """A Bloom filter of the tokens: each sets a few bits, taken from different parts of its hash.
+
+    It has about eight bits a token, up to ``FILTER_BITS``. When it fills up,
+    more documents than needed are looked at, and none is missed.
+    """
+    size = min(FILTER_BITS, max(PIECE_BITS, (8 * tokens.count()).bit_length()))
+    places = (F.shiftrightunsigned("token", shift).bitwiseAND(F.lit((1 << size) - 1)) for shift in FILTER_SHIFTS)
+    bits = tokens.select(F.explode(F.array(*places)).alias("place")).withColumn("piece", F.shiftright("place", PIECE_BITS))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        piece = np.zeros(1 << PIECE_BITS, bool)
+        piece[rows["place"].to_numpy() & ((1 << PIECE_BITS) - 1)] = True
+        return pa.table({"piece": [rows["piece"][0].as_py()], "bits": [np.packbits(piece, bitorder="little").tobytes()]})
+
+    table = np.zeros((1 << size - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
+    for row in bits.groupBy("piece").applyInArrow(fill, "piece bigint, bits binary").toLocalIterator():
+        table[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
 def _passes(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     found = np.ones(len(tokens), bool)
     for shift in FILTER_SHIFTS:
-        place = (tokens >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-        found &= (table[place >> 6] >> (place & 63)) & 1 == 1
+        place = (tokens >> np.uint64(shift) & np.uint64(8 * len(table) - 1)).astype(np.int64)
+        found &= (table[place >> 3] >> (place & 7)) & 1 == 1
     return found
 
 
