@@ -124,7 +124,22 @@ def block_links(sets: list[np.ndarray], percent: int = SIMILARITY, search: bool
         (links.append((0, i)) if similar(sizes[0], sizes[i], common, percent) else apart.append(i))
     if search and len(apart) > 0 and len(sets) > 2:
         links += search_links(sets, apart, percent)
-    return links, apart
+    return joining(links, len(sets)), apart
+
+
+def joining(links: list[tuple[int, int]], n: int) -> list[tuple[int, int]]:
+    """Those of the links among n sets that join two groups not yet joined by the ones before."""
+    parent, kept = list(range(n)), []
+    for link in links:
+        a, b = link
+        while parent[a] != a:
+            parent[a] = a = parent[parent[a]]
+        while parent[b] != b:
+            parent[b] = b = parent[parent[b]]
+        if a != b:
+            parent[b] = a
+            kept.append(link)
+    return kept
 
 
 def search_links(sets: list[np.ndarray], queries: list[int], percent: int = SIMILARITY) -> list[tuple[int, int]]:
@@ -297,7 +312,7 @@ def _links(described: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
         for rows in _runs(batches):
             asking = [i for i, r in enumerate(rows) if r["asks"]]
             links = search_links([np.frombuffer(r["shingles"], np.uint64) for r in rows], asking, percent)
-            yield _pairs([(rows[i]["key"], rows[j]["key"]) for i, j in links])
+            yield _pairs([(rows[i]["key"], rows[j]["key"]) for i, j in joining(links, len(rows))])
 
     found = cut_lineage(spread(placed, is_first).mapInArrow(compare, "src bigint, dst bigint"))
     links, apart = found.where("dst is not null"), found.where("dst is null").select(F.col("src").alias("key")).distinct()
