@@ -24,4 +24,10 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds from ``start`` to ``end`` (zone-less timestamps), as a double."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / 1e6
+    return (e - s).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
+def start_of_hour(c: str) -> Column:
+    """The hour that a zone-less timestamp lies in, whatever the session's time zone."""
+    date = [F.year(c), F.month(c), F.dayofmonth(c)]
+    return F.make_timestamp_ntz(*date, F.hour(c), F.lit(0), F.lit(0))

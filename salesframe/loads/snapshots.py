@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from salesframe.loads.store import CommittedFolder
+from salesframe.loads.store import CommittedFolder, wall_time
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -64,7 +64,7 @@ def snapshot_step(
         start = F.col(f"s.{updated_at}")
     else:
         changed = has_state & (~has_open | _differs(cols))
-        start = F.lit(run_at).cast("timestamp_ntz")
+        start = wall_time(run_at)
     marked = joined.withColumn("_changed", changed).withColumn("_start", start)
 
     closed = marked.where(F.col("_changed") & has_open).select(

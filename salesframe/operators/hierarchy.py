@@ -39,7 +39,7 @@ def known_parent_edges(nodes: DataFrame, id_col: str = "id", parent_col: str = "
     )
 
 
-def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame) -> DataFrame:
     """Top of each node's chain and the number of steps to it.
 
     ``edges`` holds (id, parent) with one row per node and parent NULL or a
@@ -56,9 +56,7 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         look = state.select(
             F.col("id").alias("_lid"), F.col("ptr").alias("_lptr"), F.col("dist").alias("_ldist"), F.col("done").alias("_ldone")
         )
@@ -85,7 +83,7 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def ancestor_pairs(edges: DataFrame, resolved: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_pairs(edges: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every (id, ancestor) pair, ancestors reached through one or more parent steps.
 
     ``resolved`` is the output of ``resolve_chains`` over the same edges. A node
@@ -96,9 +94,7 @@ def ancestor_pairs(edges: DataFrame, resolved: DataFrame, max_rounds: int = 64)
     # Acyclic part: binary lifting.
     jump = cut_lineage(e.where(F.col("resolved")).select("id", F.col("parent").alias("anc")))
     pairs = jump
-    for _ in range(max_rounds):
-        if jump.isEmpty():
-            break
+    while not jump.isEmpty():
         via = pairs.select(F.col("id").alias("_mid"), F.col("anc").alias("_far"))
         further = jump.join(via, F.col("anc") == F.col("_mid")).select("id", F.col("_far").alias("anc"))
         hop = jump.select(F.col("id").alias("_mid"), F.col("anc").alias("_far"))
@@ -109,9 +105,7 @@ def ancestor_pairs(edges: DataFrame, resolved: DataFrame, max_rounds: int = 64)
     step = e.where(~F.col("resolved")).select(F.col("id").alias("_mid"), F.col("parent").alias("_far"))
     cyc = cut_lineage(e.where(~F.col("resolved")).select("id", F.col("parent").alias("anc")))
     frontier = cyc
-    for _ in range(1 << 20):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         reached = frontier.join(step, F.col("anc") == F.col("_mid")).select("id", F.col("_far").alias("anc")).distinct()
         frontier = cut_lineage(reached.join(cyc, ["id", "anc"], "left_anti"))
         cyc = cut_lineage(cyc.unionByName(frontier))

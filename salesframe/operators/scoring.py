@@ -80,7 +80,7 @@ def _means(assigned: DataFrame, seg: str, k: int) -> list[tuple[float, float] |
     return [rows.get(i) for i in range(k)]
 
 
-def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Segments of 2-d points (columns ``x``, ``y``) at a fixed point of k-means.
 
     Spark ML's k-means gives the start; exact Lloyd rounds follow until no
@@ -89,14 +89,16 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     aggregate; only the k centroids travel to the driver. A segment that
     empties is restarted at the point farthest from its centroid.
     Returns the input columns plus ``segment``, ``centroid_x``, ``centroid_y``
-    and ``distance``.
+    and ``distance``. Raises ValueError for fewer distinct points than segments.
     """
     points = cut_lineage(points)
+    if points.select("x", "y").distinct().limit(k).count() < k:
+        raise ValueError(f"{k} segments need at least {k} distinct points")
     start = KMeans(k=k, seed=seed, featuresCol="_xy", maxIter=50, tol=0.0).fit(
         VectorAssembler(inputCols=["x", "y"], outputCol="_xy").transform(points)
     )
     centers = [(float(c[0]), float(c[1])) for c in start.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(points, centers, "_seg")
         means = _means(assigned, "_seg", k)
         if any(m is None for m in means):

@@ -82,28 +82,6 @@ def fct_opportunities(
     return _store(spark, build_fct_opportunities(spark, base_dir, loaded_at), "fct_opportunities", schema, location_root)
 
 
-# Reference SQL of the account roll-up: join each child table to the accounts
-# and aggregate, as the model is defined (the Spark plan aggregates first).
-ACCOUNTS_WITH_METRICS_SQL = """
-WITH a AS (SELECT id AS account_id, name AS account_name FROM accounts),
-o AS (SELECT id AS opportunity_id, accountid AS account_id, stagename AS stage, amount FROM opportunities),
-l AS (SELECT id AS lead_id, convertedaccountid AS company_id FROM leads),
-am AS (
-  SELECT a.account_id, a.account_name,
-         COUNT(DISTINCT o.opportunity_id) AS total_opportunities,
-         COUNT(DISTINCT CASE WHEN o.stage = 'Closed Won' THEN o.opportunity_id END) AS won_opportunities,
-         CAST(SUM(CASE WHEN o.stage = 'Closed Won' THEN o.amount ELSE 0 END) AS DECIMAL(28,2)) AS total_won_value,
-         CAST(SUM(o.amount) AS DECIMAL(28,2)) AS total_opportunity_value
-  FROM a LEFT JOIN o ON a.account_id = o.account_id
-  GROUP BY a.account_id, a.account_name),
-lm AS (
-  SELECT a.account_id, COUNT(DISTINCT l.lead_id) AS total_leads
-  FROM a LEFT JOIN l ON a.account_id = l.company_id
-  GROUP BY a.account_id)
-SELECT am.*, COALESCE(lm.total_leads, 0) AS total_leads
-FROM am LEFT JOIN lm ON am.account_id = lm.account_id
-"""
-
 # Reference SQL of the detailed opportunities.
 OPPORTUNITIES_WITH_DETAILS_SQL = """
 WITH acc AS (

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesframe.loads.store import wall_time
 from salesframe.operators.scoring import category, fit_and_score, kmeans_fixed_point, log_value
 from salesframe.plans.common import current, raw
 
@@ -21,7 +22,7 @@ CASE_CUTOFF = dt.datetime(2024, 1, 1)
 
 
 def _split(df: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    before = F.col("createddate") < F.lit(cutoff)
+    before = F.col("createddate") < wall_time(cutoff)
     return df.where(before), df.where(~before)
 
 

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from salesframe.operators.staging import staging_view_name
 from salesframe.session import warehouse_root
-from salesframe.sources.catalog import ensure_schema, publish_view, quote, register_raw_table
+from salesframe.sources.catalog import ensure_schema, publish_view, quote, raw_relation
 from salesframe.sources.schemas import ID_COLUMNS, RAW_TABLES, raw_columns
 
 STAGING_SCHEMA = "staging"
-RAW_SCHEMA = "raw"
 
 
-def staging_select(table: str, raw_schema_name: str = RAW_SCHEMA) -> str:
-    """The SELECT of a staging view: ``id`` renamed, then every other raw column in order."""
+def staging_select(table: str, relation: str) -> str:
+    """The SELECT of a staging view over ``relation``: ``id`` renamed, then every other raw column in order."""
     cols = raw_columns(table)
     items = [f"{quote('id')} AS {quote(ID_COLUMNS[table])}"] + [quote(c) for c in cols[1:]]
-    return f"SELECT {', '.join(items)} FROM {quote(raw_schema_name)}.{quote(table)}"
+    return f"SELECT {', '.join(items)} FROM {relation}"
 
 
 def publish_staging_view(
@@ -30,16 +29,12 @@ def publish_staging_view(
     base_dir: str,
     table: str,
     schema: str | None = STAGING_SCHEMA,
-    raw_schema_name: str = RAW_SCHEMA,
     location_root: str | None = None,
 ) -> str:
-    """Register ``table`` as a raw catalog table and publish its staging view."""
-    root = location_root or warehouse_root(spark)
-    ensure_schema(spark, raw_schema_name, root)
+    """Publish the staging view of ``table`` over its raw files."""
     if schema is not None:
-        ensure_schema(spark, schema.strip(), root)
-    register_raw_table(spark, base_dir, table, raw_schema_name)
-    return publish_view(spark, staging_select(table, raw_schema_name), staging_view_name(table), schema)
+        ensure_schema(spark, schema.strip(), location_root or warehouse_root(spark))
+    return publish_view(spark, staging_select(table, raw_relation(spark, base_dir, table)), staging_view_name(table), schema)
 
 
 def staging_job(table: str):
@@ -65,6 +60,8 @@ stage_pricebook_entries = staging_job("pricebook_entries")
 stage_products = staging_job("products")
 stage_users = staging_job("users")
 stage_user_roles = staging_job("user_roles")
+stage_record_types = staging_job("record_types")
+stage_solutions = staging_job("solutions")
 
 
 def build_staging_views(spark: SparkSession, base_dir: str, schema: str | None = STAGING_SCHEMA) -> DataFrame:

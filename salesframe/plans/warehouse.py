@@ -1,7 +1,6 @@
 """The full warehouse run: staging views, the account roll-up and both marts.
 
-The run registers every raw table in the catalog, publishes one staging view
-per table, then builds the intermediate table from the staging views and the
+The run publishes one staging view per raw table, then builds the intermediate table from the staging views and the
 two mart tables after it, and reports each relation with its row count. A
 rerun replaces the tables with the same rows and republishes the same views.
 """
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 
 from salesframe.operators import conform, marts, metrics
 from salesframe.operators.staging import staging_view_name
-from salesframe.plans.staging import RAW_SCHEMA, publish_staging_view
+from salesframe.plans.staging import publish_staging_view
 from salesframe.session import warehouse_root
-from salesframe.sources.catalog import ensure_schema, publish_table, quote, resolve_schema
+from salesframe.sources.catalog import ensure_schema, publish_table, resolve_schema
+from salesframe.sources.raw import read_raw
 from salesframe.sources.schemas import RAW_TABLES
 
 STAGING = "staging"
@@ -57,7 +57,7 @@ def build_warehouse(
     for schema in schemas.values():
         ensure_schema(spark, schema, root)
 
-    views = {t: publish_staging_view(spark, base_dir, t, schemas["staging"], RAW_SCHEMA, root) for t in RAW_TABLES}
+    views = {t: publish_staging_view(spark, base_dir, t, schemas["staging"], root) for t in RAW_TABLES}
     staged = {t: spark.table(v) for t, v in views.items()}
 
     rollup = metrics.accounts_with_metrics(
@@ -71,7 +71,7 @@ def build_warehouse(
     dim_name = publish_table(marts.dim_users(users, loaded_at), "dim_users", schemas["marts"])
     details = marts.opportunity_details(
         conform.conform_opportunities(staged["opportunities"]),
-        spark.table(f"{quote(RAW_SCHEMA)}.{quote('accounts')}"),
+        read_raw(spark, base_dir, "accounts"),
         users,
     )
     fct_name = publish_table(marts.fct_opportunities(details, loaded_at), "fct_opportunities", schemas["marts"])

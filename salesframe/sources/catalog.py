@@ -33,20 +33,16 @@ def ensure_schema(spark: SparkSession, schema: str, location_root: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(schema)}{where}")
 
 
-def register_raw_table(spark: SparkSession, base_dir: str, table: str, schema: str = "raw") -> str:
-    """Expose a raw parquet table in the catalog under its declared schema.
+def raw_relation(spark: SparkSession, base_dir: str, table: str) -> str:
+    """How SQL names the files of a raw table.
 
-    The table is external: it reads the files in place, so later changes to the
-    raw data show through every view defined over it. A missing declared
-    column fails the registration. Returns the qualified name.
+    Views over it read the files in place, so later changes to the raw data
+    show through, and nothing is registered or replaced in the catalog.
+    A missing declared column raises an error.
     """
-    declared = raw_schema(table)
     path = table_path(base_dir, table)
-    check_columns(spark.read.parquet(path).schema, declared, table)
-    name = f"{quote(schema)}.{quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet", schema=declared)
-    return name
+    check_columns(spark.read.parquet(path).schema, raw_schema(table), table)
+    return f"parquet.{quote(path)}"
 
 
 def publish_view(spark: SparkSession, select_sql: str, name: str, schema: str | None = None) -> str:

@@ -200,6 +200,18 @@ RAW_DDL: dict[str, str] = {
         mayforecastmanagershare boolean, lastmodifieddate timestamp_ntz,
         lastmodifiedbyid string, systemmodstamp timestamp_ntz, portalaccountid string,
         portaltype string, portalrole string, portalaccountownerid string""",
+    "record_types": """
+        id string, name string, modulenamespace string, description string,
+        businessprocessid string, sobjecttype string, isactive boolean,
+        createdbyid string, createddate timestamp_ntz, lastmodifiedbyid string,
+        lastmodifieddate timestamp_ntz, systemmodstamp timestamp_ntz, isdeleted boolean""",
+    "solutions": """
+        id string, isdeleted boolean, solutionnumber string, solutionname string,
+        ispublished boolean, ispublishedinpublickb boolean, status string,
+        isreviewed boolean, solutionnote string, caseid string, ownerid string,
+        createddate timestamp_ntz, createdbyid string, lastmodifieddate timestamp_ntz,
+        lastmodifiedbyid string, systemmodstamp timestamp_ntz, timesused bigint,
+        ishtml boolean""",
 }
 
 # Name that the staging layer gives each table's record id.
@@ -216,9 +228,13 @@ ID_COLUMNS: dict[str, str] = {
     "products": "product_id",
     "users": "user_id",
     "user_roles": "user_role_id",
+    "record_types": "record_type_id",
+    "solutions": "solution_id",
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
+# Tables that not every extract holds. They are staged by their own jobs only.
+OPTIONAL_TABLES = ("record_types", "solutions")
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_DDL if t not in OPTIONAL_TABLES)
 
 
 def raw_schema(table: str) -> StructType:

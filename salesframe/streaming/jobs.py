@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from salesframe.functions.text import strip_space
-from salesframe.functions.time import seconds_between
+from salesframe.functions.time import seconds_between, start_of_hour
 from salesframe.session import new_run_dir
 from salesframe.sources.schemas import raw_schema
 from salesframe.streaming.sinks import PERIOD, BatchParts, PeriodResult, SeenOnceLog, month_of, run_to_end
@@ -106,7 +106,7 @@ def case_status_hourly_job(stream: DataFrame, folder: str) -> DataFrame:
         if periods:
             counts = (
                 log.read(periods)
-                .withColumn("hour_start", F.date_trunc("hour", F.col("lastmodifieddate")).cast("timestamp_ntz"))
+                .withColumn("hour_start", start_of_hour("lastmodifieddate"))
                 .withColumn("status", strip_space("status"))
                 .groupBy(PERIOD, "hour_start", "status")
                 .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("caseid").alias("n_cases"))
