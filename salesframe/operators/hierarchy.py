@@ -8,11 +8,10 @@ Chains have no length limit and dirty data may hold cycles.
   round each unresolved node jumps to its pointer's pointer, so a chain of
   length d resolves in about log2(d) rounds of one join each. Nodes on a cycle
   or leading into one never reach a top and come out with NULLs.
-* ``ancestor_pairs`` lists every (descendant, ancestor) pair. Acyclic chains
-  use binary lifting (ancestors at distance 2^k+1..2^(k+1) come from the
-  ancestor at distance 2^k), so it also takes log2(depth) rounds and produces
-  each pair once. Nodes tied to cycles are expanded breadth-first.
-* ``subtree_totals`` sums node values over each node's subtree from those pairs.
+* ``cycle_members`` finds the nodes on cycles the same way.
+* ``subtree_totals`` sums node values over each node's subtree. Each round adds
+  every node's sum to the ancestor 1, 2, 4, ... steps up, so there is one row
+  per node at all times, and log2(depth) rounds.
 
 Every round cuts the lineage with a reliable checkpoint in the shared folder,
 so plans stay small and a lost executor does not replay earlier rounds.
@@ -83,70 +82,60 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_pairs(edges: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every (id, ancestor) pair, ancestors reached through one or more parent steps.
+def cycle_members(edges: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Nodes on a cycle (id) with the least id of their cycle (cycle).
 
-    ``resolved`` is the output of ``resolve_chains`` over the same edges. A node
-    on a cycle is its own ancestor.
+    ``resolved`` is the output of ``resolve_chains`` over the same edges. After
+    as many steps as there are unresolved nodes, every walk is on a cycle and
+    has been all around it.
     """
-    e = edges.join(resolved.select("id", "resolved"), "id").where(F.col("parent").isNotNull())
-
-    # Acyclic part: binary lifting.
-    jump = cut_lineage(e.where(F.col("resolved")).select("id", F.col("parent").alias("anc")))
-    pairs = jump
-    while not jump.isEmpty():
-        via = pairs.select(F.col("id").alias("_mid"), F.col("anc").alias("_far"))
-        further = jump.join(via, F.col("anc") == F.col("_mid")).select("id", F.col("_far").alias("anc"))
-        hop = jump.select(F.col("id").alias("_mid"), F.col("anc").alias("_far"))
-        jump = cut_lineage(jump.join(hop, F.col("anc") == F.col("_mid")).select("id", F.col("_far").alias("anc")))
-        pairs = cut_lineage(pairs.unionByName(further))
-
-    # Cycle-bound part: breadth-first expansion until no new pair appears.
-    step = e.where(~F.col("resolved")).select(F.col("id").alias("_mid"), F.col("parent").alias("_far"))
-    cyc = cut_lineage(e.where(~F.col("resolved")).select("id", F.col("parent").alias("anc")))
-    frontier = cyc
-    while not frontier.isEmpty():
-        reached = frontier.join(step, F.col("anc") == F.col("_mid")).select("id", F.col("_far").alias("anc")).distinct()
-        frontier = cut_lineage(reached.join(cyc, ["id", "anc"], "left_anti"))
-        cyc = cut_lineage(cyc.unionByName(frontier))
-    return pairs.unionByName(cyc)
-
-
-def on_cycle(pairs: DataFrame) -> DataFrame:
-    """Ids that are their own ancestor."""
-    return pairs.where(F.col("id") == F.col("anc")).select("id").distinct()
-
-
-def subtree_totals(
-    values: DataFrame,
-    pairs: DataFrame,
-    sums: Sequence[str],
-    counts: Sequence[str] = (),
-    id_col: str = "id",
-) -> DataFrame:
+    loose = edges.join(resolved.where(~F.col("resolved")).select("id"), "id")
+    walks = cut_lineage(loose.select("id", F.col("parent").alias("at"), F.col("id").alias("least")))
+    n_nodes, steps = walks.count(), 1
+    while steps < n_nodes:
+        further = walks.select(F.col("id").alias("at"), F.col("at").alias("_at"), F.col("least").alias("_least"))
+        walks = cut_lineage(
+            walks.join(further, "at").select("id", F.col("_at").alias("at"), F.least("least", "_least").alias("least"))
+        )
+        steps *= 2
+    on_cycle = walks.select(F.col("at").alias("id")).distinct()
+    return walks.join(on_cycle, "id").select("id", F.col("least").alias("cycle"))
+
+
+def without_cycles(edges: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The edges with nodes on cycles cut off from each other and from the nodes below them."""
+    below = cycles.select(F.col("id").alias("parent"), F.lit(True).alias("_below"))
+    on_cycle = cycles.select("id", F.lit(True).alias("_on"))
+    cut = edges.where("parent is not null").join(below, "parent", "left_anti").join(on_cycle, "id", "left_anti")
+    return edges.select("id").join(cut.select("id", "parent"), "id", "left")
+
+
+def subtree_totals(values: DataFrame, edges: DataFrame, cycles: DataFrame | None, columns: Sequence[str]) -> DataFrame:
     """For each node: its own values plus those of every node below it.
 
-    ``values`` has one row per node with numeric columns ``sums`` (NULL adds
-    nothing) and ``counts``; ``pairs`` comes from ``ancestor_pairs`` (possibly
-    filtered). Returns (id, subtree_size, <sums>, <counts>). The descendants'
-    values are aggregated per ancestor before being added to the node's own,
-    so a hot ancestor is combined map-side.
+    ``values`` has one row per node (id and numeric ``columns`` without
+    NULLs). All nodes of a cycle are below each other, so a cycle counts as one
+    node, and each of its members gets the sum of all; ``cycles`` comes from
+    ``cycle_members``, or is None if ``edges`` have no cycles. Returns
+    (id, subtree_size, <columns>).
     """
-    cols = list(sums) + list(counts)
-    below = (
-        pairs.where(F.col("id") != F.col("anc"))
-        .join(values.select(F.col(id_col).alias("id"), *cols), "id")
-        .groupBy(F.col("anc").alias(id_col))
-        .agg(F.count(F.lit(1)).alias("_below"), *[F.sum(c).alias(f"_below_{c}") for c in cols])
-    )
-    out = values.select(id_col, *cols).join(below, id_col, "left")
-    return out.select(
-        id_col,
-        (F.coalesce("_below", F.lit(0)) + 1).cast("bigint").alias("subtree_size"),
-        *[
-            F.when(F.col(c).isNull() & F.col(f"_below_{c}").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_below_{c}"), F.lit(0)))
-            .alias(c)
-            for c in cols
-        ],
-    )
+    links = edges.where("parent is not null").select("id", "parent")
+    nodes = values.withColumn("node", F.col("id"))
+    if cycles is not None:
+        above = cycles.select(F.col("id").alias("parent"), "cycle")
+        links = links.join(cycles.select("id"), "id", "left_anti").join(above, "parent", "left")
+        links = links.select("id", F.coalesce("cycle", "parent").alias("parent"))
+        nodes = values.join(cycles, "id", "left").withColumn("node", F.coalesce("cycle", "id")).drop("cycle")
+    names = cut_lineage(nodes.select("id", "node"))
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("subtree_size"), *[F.sum(c).alias(c) for c in columns])
+    totals, links = cut_lineage(sizes), cut_lineage(links)
+    kinds = dict(totals.dtypes)
+    summed = ["subtree_size", *columns]
+    while not links.isEmpty():
+        gains = links.join(totals, links["id"] == totals["node"]).groupBy(F.col("parent").alias("node"))
+        gains = gains.agg(*[F.sum(c).alias(f"_{c}") for c in summed])
+        added = [(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast(kinds[c]).alias(c) for c in summed]
+        totals = cut_lineage(totals.join(gains, "node", "left").select("node", *added))
+        above = links.select(F.col("id").alias("parent"), F.col("parent").alias("_next"))
+        links = cut_lineage(links.join(above, "parent").select("id", F.col("_next").alias("parent")))
+    return names.join(totals, "node").select("id", *summed)

@@ -2,12 +2,12 @@
 
 A plain window partitioned by the key puts every change of one key into one
 task. Change tables are skewed (one opportunity may hold a tenth of all
-changes), so these operators split each key's sequence into ordered buckets
-(by default the month of the first order column), work inside each
-(key, bucket) window, and stitch the buckets together with a small per-bucket
-summary: row offsets, the last row of the previous bucket and the first row of
-the next one. The result equals the single-window computation, and no task
-holds more than one key-bucket.
+changes), so these operators first range-partition the rows by key and order.
+Spark takes the ranges from the data, so they are of similar size, and a large
+key spans several of them. Each (key, range) has a window of its own, and a
+small summary per range stitches them together: row offsets, the last row of
+the range before and the first row of the one after. The result equals the
+single-window computation.
 """
 
 from __future__ import annotations
@@ -17,40 +17,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesframe.session import cut_lineage
 
-def month_bucket(col: str) -> Column:
-    """Bucket of a timestamp or date column: the start of its month."""
-    return F.date_trunc("month", F.col(col))
+
+def _in_ranges(df: DataFrame, key: str, order: Sequence[str], parts: int | None) -> DataFrame:
+    """Add ``_bucket``, which ascends with key and order; stored, since a rerun could cut elsewhere."""
+    ranges = [key, *order] if parts is None else [parts, key, *order]
+    return cut_lineage(df.repartitionByRange(*ranges).withColumn("_bucket", F.spark_partition_id()))
 
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def _join_buckets(rows: DataFrame, stats: DataFrame, key: str) -> DataFrame:
-    """Attach each row's bucket summary; a NULL bucket matches the NULL bucket."""
-    s = stats.withColumnRenamed(key, "_s_key").withColumnRenamed("_bucket", "_s_bucket")
-    cond = (F.col(key) == F.col("_s_key")) & F.col("_bucket").eqNullSafe(F.col("_s_bucket"))
-    return rows.join(s, cond, "inner").drop("_s_key", "_s_bucket")
-
-
 def sequence_neighbors(
     df: DataFrame,
     key: str,
     order: Sequence[str],
     cols: Sequence[str],
-    bucket: Column | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Number each key's rows in ``order`` and add the neighbours' values.
 
     Adds ``seq`` (1 for the first row), ``is_last``, and for each column ``c``
     in ``cols`` the columns ``prev_<c>`` and ``next_<c>`` (NULL at the ends).
-    ``order`` must be a total order within a key (end it with a unique id) and
-    ``bucket`` must be monotone in it.
+    ``order`` must be a total order within a key (end it with a unique id).
+    ``parts`` is the number of ranges, by default that of shuffle partitions.
     """
-    bucket = bucket if bucket is not None else month_bucket(order[0])
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    b = df.withColumn("_bucket", bucket)
+    b = _in_ranges(df, key, order, parts)
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
     inner = b.withColumn("_rn", F.row_number().over(w))
     for c in cols:
@@ -62,7 +57,7 @@ def sequence_neighbors(
         *[F.min_by(F.col(c), ordering).alias(f"_first_{c}") for c in cols],
         *[F.max_by(F.col(c), ordering).alias(f"_last_{c}") for c in cols],
     )
-    wb = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())
+    wb = Window.partitionBy(key).orderBy("_bucket")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
         key,
@@ -73,7 +68,7 @@ def sequence_neighbors(
         *[F.lag(f"_last_{c}").over(wb).alias(f"_before_{c}") for c in cols],
         *[F.lead(f"_first_{c}").over(wb).alias(f"_after_{c}") for c in cols],
     )
-    out = _join_buckets(inner, stats, key)
+    out = inner.join(stats, [key, "_bucket"])
     first_in_bucket = F.col("_rn") == 1
     last_in_bucket = F.col("_rn") == F.col("_n")
     out = out.withColumns(
@@ -95,15 +90,14 @@ def running_total(
     order: Sequence[str],
     value: str,
     name: str,
-    bucket: Column | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Cumulative sum of ``value`` within each key in ``order``, as column ``name``.
 
     NULL values add nothing; the total stays NULL while every value so far is
-    NULL. Computed per (key, bucket) and offset by the sums of earlier buckets.
+    NULL. Computed per (key, range) and offset by the sums of earlier ranges.
     """
-    bucket = bucket if bucket is not None else month_bucket(order[0])
-    b = df.withColumn("_bucket", bucket)
+    b = _in_ranges(df, key, order, parts)
     w = (
         Window.partitionBy(key, "_bucket")
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -111,9 +105,9 @@ def running_total(
     )
     inner = b.withColumn("_inner_sum", F.sum(value).over(w))
     totals = b.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
-    wb = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, "_bucket", F.sum("_bucket_sum").over(wb).alias("_before_sum"))
-    out = _join_buckets(inner, totals, key)
+    out = inner.join(totals, [key, "_bucket"])
     total = F.when(
         F.col("_inner_sum").isNull() & F.col("_before_sum").isNull(), F.lit(None)
     ).otherwise(F.coalesce("_before_sum", F.lit(0)) + F.coalesce("_inner_sum", F.lit(0)))
@@ -129,9 +123,3 @@ def last_in_sequence(df: DataFrame, key: str, order: Sequence[str], cols: Sequen
     ordering = _order_struct(order)
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_last")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
-
-
-def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_number") -> DataFrame:
-    """Number each key's rows in ``order`` (1 first), as a bigint."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))

@@ -3,8 +3,8 @@
 The archive is written with dynamic partition overwrite: a run replaces
 exactly the month partitions present in its input and leaves every other
 month alone, so a rerun on the same input rewrites the same rows and never
-duplicates them. No shuffle is needed: the file writer sorts each task's
-rows by month and writes one file per month per task.
+duplicates them. Rows are gathered by month first, and large months are split
+again, so that the number of files follows the size of the data.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ def write_monthly_archive(df: DataFrame, out_dir: str, ts_col: str) -> None:
     """
     (
         df.withColumn(PARTITION, F.trunc(F.col(ts_col), "month"))
+        .hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

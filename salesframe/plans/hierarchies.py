@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.stages import is_won_stage
 from salesframe.operators.hierarchy import (
-    ancestor_pairs,
+    cycle_members,
     known_parent_edges,
-    on_cycle,
     resolve_chains,
     subtree_totals,
+    without_cycles,
 )
 from salesframe.plans.common import MONEY_SUM, current, raw
 
@@ -50,17 +50,13 @@ def user_management_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user's top manager, the levels between, and how many users report through them."""
     edges = known_parent_edges(raw(spark, base_dir, "users").select("id", "managerid"), "id", "managerid")
     chains = resolve_chains(edges)
-    reports = (
-        ancestor_pairs(edges, chains)
-        .where(F.col("id") != F.col("anc"))
-        .groupBy(F.col("anc").alias("id"))
-        .agg(F.count(F.lit(1)).alias("n_reports"))
-    )
-    return chains.join(reports, "id", "left").select(
+    teams = subtree_totals(edges.select("id"), edges, cycle_members(edges, chains), [])
+    reports = teams.select("id", (F.col("subtree_size") - 1).alias("n_reports"))
+    return chains.join(reports, "id").select(
         "id",
         F.col("top").alias("top_manager_id"),
         "depth",
-        F.coalesce("n_reports", F.lit(0)).cast("bigint").alias("n_reports"),
+        "n_reports",
     )
 
 
@@ -94,7 +90,7 @@ def campaign_hierarchy_totals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("won", F.lit(0)).alias("won"),
         F.coalesce("deals", F.lit(0)).alias("deals"),
     )
-    totals = subtree_totals(values, ancestor_pairs(edges, chains), ["actualcost", "budgetedcost", "won"], ["deals"])
+    totals = subtree_totals(values, edges, cycle_members(edges, chains), ["actualcost", "budgetedcost", "won", "deals"])
     return totals.join(chains.select("id", "depth"), "id").select(
         "id",
         "depth",
@@ -113,9 +109,7 @@ def account_family_won_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     accounts = current(spark, base_dir, "accounts", ["parentid"])
     edges = known_parent_edges(accounts, "id", "parentid")
-    pairs = ancestor_pairs(edges, resolve_chains(edges))
-    cyclic = on_cycle(pairs).select(F.col("id").alias("anc"))
-    family_pairs = pairs.join(cyclic, "anc", "left_anti")
+    families = without_cycles(edges, cycle_members(edges, resolve_chains(edges)))
     won = (
         _won_deals(spark, base_dir, "accountid")
         .where(is_won_stage("stagename"))
@@ -123,7 +117,7 @@ def account_family_won_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.sum("amount").alias("won"))
     )
     values = accounts.select("id").join(won, "id", "left").select("id", F.coalesce("won", F.lit(0)).alias("won"))
-    totals = subtree_totals(values, family_pairs, ["won"])
+    totals = subtree_totals(values, families, None, ["won"])
     return values.join(totals.withColumnRenamed("won", "family_won"), "id").select(
         "id",
         F.col("subtree_size").alias("family_size"),
@@ -158,7 +152,7 @@ def role_won_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("n_won", F.lit(0)).alias("n_won"),
         F.coalesce("won", F.lit(0)).alias("won"),
     )
-    totals = subtree_totals(values, ancestor_pairs(edges, resolve_chains(edges)), ["won"], ["n_users", "n_won"])
+    totals = subtree_totals(values, edges, cycle_members(edges, resolve_chains(edges)), ["won", "n_users", "n_won"])
     return roles.select("id", "name").join(totals, "id").select(
         "id",
         "name",

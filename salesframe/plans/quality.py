@@ -136,32 +136,33 @@ def validate_opportunities(opps: DataFrame, accounts: DataFrame, users: DataFram
     )
 
 
-def quarantine_opportunities(
-    spark: SparkSession, base_dir: str, out_dir: str
-) -> DataFrame:
-    """Validate opportunities and write them, in one pass, to ``out_dir``.
-
-    Rows are written partitioned by ``is_valid``: ``is_valid=true`` is the
-    clean table (all raw columns) and ``is_valid=false`` the quarantine table
-    (all raw columns plus ``reasons``). Every input row lands in exactly one of
-    them. Returns the stored rows' id, systemmodstamp, is_valid and reasons.
+def quarantine_opportunities(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Validate opportunities and write them to two new tables below ``out_dir``.
+
+    ``clean`` has all raw columns and ``quarantine`` also ``reasons``. Every
+    input row lands in exactly one of them, and both exist even if empty.
+    Returns the stored rows' id, systemmodstamp, is_valid and reasons.
     """
     opps = raw(spark, base_dir, "opportunities")
-    checked = validate_opportunities(opps, raw(spark, base_dir, "accounts"), raw(spark, base_dir, "users"))
-    checked.write.mode("overwrite").partitionBy("is_valid").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
-    # Partition values are discovered from folder names as text.
-    return stored.select("id", "systemmodstamp", F.col("is_valid").cast("boolean").alias("is_valid"), "reasons")
+    checked = validate_opportunities(opps, raw(spark, base_dir, "accounts"), raw(spark, base_dir, "users")).persist()
+    checked.where("is_valid").select(opps.columns).write.parquet(f"{out_dir}/clean")
+    checked.where("not is_valid").drop("is_valid").write.parquet(f"{out_dir}/quarantine")
+    checked.unpersist()
+    clean = clean_rows(spark, out_dir).withColumn("reasons", F.array().cast("array<string>"))
+    stored = clean.withColumn("is_valid", F.lit(True)).unionByName(
+        quarantined_rows(spark, out_dir).withColumn("is_valid", F.lit(False))
+    )
+    return stored.select("id", "systemmodstamp", "is_valid", "reasons")
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean table written by ``quarantine_opportunities``."""
-    return spark.read.parquet(f"{out_dir}/is_valid=true").drop("reasons")
+    return spark.read.parquet(f"{out_dir}/clean")
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine table written by ``quarantine_opportunities``."""
-    return spark.read.parquet(f"{out_dir}/is_valid=false")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def quarantine_invalid_opportunities(spark: SparkSession, base_dir: str) -> DataFrame:

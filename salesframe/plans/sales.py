@@ -114,11 +114,13 @@ def won_amount_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts = current(spark, base_dir, "accounts", ["industry", "type"]).select(
         F.col("id").alias("accountid"), "industry", "type"
     )
-    won = o.join(accounts, "accountid", "inner")
+    # One row per account meets the join, however many deals it has.
+    per_account = o.groupBy("accountid").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    won = per_account.join(accounts, "accountid", "inner")
     return won.cube("industry", "type").agg(
         F.grouping("industry").cast("boolean").alias("industry_rolled_up"),
         F.grouping("type").cast("boolean").alias("type_rolled_up"),
-        F.count(F.lit(1)).alias("n_won"),
+        F.sum("n").alias("n_won"),
         money_sum("amount").alias("won_amount"),
     ).select("industry", "type", "industry_rolled_up", "type_rolled_up", "n_won", "won_amount")
 
@@ -174,19 +176,22 @@ def running_won_total_per_account(spark: SparkSession, base_dir: str) -> DataFra
 def lead_funnel_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per lead source: leads, conversions, conversion rate, resulting deals and won deals."""
     leads = current(spark, base_dir, "leads", ["leadsource", "isconverted", "convertedopportunityid"])
-    won = _opps(spark, base_dir, ["stagename"]).select(
-        F.col("id").alias("_opp_key"), is_won_stage("stagename").alias("_won")
-    )
     converted = F.col("isconverted") == F.lit(True)
     with_deal = converted & F.col("convertedopportunityid").isNotNull()
-    joined = leads.join(won, F.col("convertedopportunityid") == F.col("_opp_key"), "left")
-    return joined.groupBy("leadsource").agg(
+    counts = leads.groupBy("leadsource").agg(
         F.count(F.lit(1)).alias("n_leads"),
         F.count(F.when(converted, 1)).alias("n_converted"),
-        (F.count(F.when(converted, 1)) / F.count(F.lit(1))).cast("double").alias("conversion_rate"),
         F.count(F.when(with_deal, 1)).alias("n_with_deal"),
-        F.count(F.when(with_deal & (F.col("_won") == F.lit(True)), 1)).alias("n_won_deals"),
-    )
+        F.lit(0).cast("bigint").alias("n_won_deals"),
+    )
+    # Only leads with a deal take part in the join.
+    won = _opps(spark, base_dir, ["stagename"]).where(is_won_stage("stagename"))
+    won = leads.where(with_deal).join(won.select(F.col("id").alias("convertedopportunityid")), "convertedopportunityid")
+    won = won.groupBy("leadsource").agg(F.count(F.lit(1)).alias("n_won_deals"))
+    names = ["n_leads", "n_converted", "n_with_deal", "n_won_deals"]
+    sums = counts.unionByName(won, allowMissingColumns=True).groupBy("leadsource").agg(*[F.sum(c).alias(c) for c in names])
+    rate = (F.col("n_converted") / F.col("n_leads")).cast("double").alias("conversion_rate")
+    return sums.select("leadsource", "n_leads", "n_converted", rate, "n_with_deal", "n_won_deals")
 
 
 def lead_time_to_convert(spark: SparkSession, base_dir: str) -> DataFrame:

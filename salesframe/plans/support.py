@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.text import strip_space
 from salesframe.functions.time import seconds_between
+from salesframe.operators.percentiles import exact_percentiles
 from salesframe.operators.sequences import sequence_neighbors
 from salesframe.plans.common import changes, current, raw
 
@@ -21,20 +22,16 @@ def current_support_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 def case_resolution_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per priority: closed cases and mean, median and 90th percentile of hours to close.
 
-    ``percentile`` is exact (linear interpolation between closest ranks); it
-    keeps each priority's values in its aggregation buffer, which is bounded
-    by the cases of one priority.
+    The percentiles are exact, interpolated between the closest ranks.
     """
     cases = current(spark, base_dir, "support_cases", ["priority", "isclosed", "closeddate", "createddate"]).where(
         (F.col("isclosed") == F.lit(True)) & F.col("closeddate").isNotNull()
     )
     hours = seconds_between("createddate", "closeddate") / 3600.0
-    return cases.withColumn("_h", hours).groupBy("priority").agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        F.avg("_h").alias("avg_hours"),
-        F.percentile("_h", 0.5).alias("median_hours"),
-        F.percentile("_h", 0.9).alias("p90_hours"),
-    )
+    cases = cases.select("priority", hours.alias("_h"))
+    means = cases.groupBy("priority").agg(F.count(F.lit(1)).alias("n_cases"), F.avg("_h").alias("avg_hours"))
+    ranks = exact_percentiles(cases, "priority", "_h", {"median_hours": 0.5, "p90_hours": 0.9})
+    return means.join(ranks.withColumnRenamed("priority", "_p"), F.col("priority").eqNullSafe(F.col("_p")), "left").drop("_p")
 
 
 def open_case_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:

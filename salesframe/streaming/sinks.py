@@ -61,13 +61,14 @@ class SeenOnceLog:
 
         The list of periods is bounded by the calendar, not by the data volume.
         """
-        fresh = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self.period).dropDuplicates([self.key])
-        log = self._log()
+        fresh = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self.period).dropDuplicates([self.key]).persist()
+        log, batch = self._log(), fresh
         periods = [r[PERIOD] for r in fresh.select(PERIOD).distinct().collect()]
         if log is not None and periods:
             earlier = log.where((F.col(BATCH) < batch_id) & F.col(PERIOD).isin(periods)).select(PERIOD, self.key)
             fresh = fresh.join(earlier, [PERIOD, self.key], "left_anti")
-        fresh.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{self.root}/{BATCH}={batch_id}")
+        fresh.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(f"{self.root}/{BATCH}={batch_id}")
+        batch.unpersist()
         return periods
 
     def read(self, periods: list[dt.date] | None = None) -> DataFrame:
@@ -92,6 +93,7 @@ class PeriodResult:
         """Replace the period partitions present in ``rows`` (which carries the period column)."""
         (
             rows.select(*self.stored.fieldNames())
+            .hint("rebalance", PERIOD)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD)

@@ -6,15 +6,18 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.time import seconds_between, start_of_hour
 from salesframe.loads.store import wall_time
 from salesframe.operators import metrics
 from salesframe.operators.components import connected_components
-from salesframe.operators.hierarchy import resolve_chains
+from salesframe.operators.hierarchy import cycle_members, resolve_chains, subtree_totals, without_cycles
+from salesframe.operators.percentiles import exact_percentiles
 from salesframe.operators.scoring import kmeans_fixed_point
-from salesframe.plans import staging
+from salesframe.operators.sequences import running_total, sequence_neighbors
+from salesframe.plans import quality, staging
 
 
 def test_account_roll_up(spark):
@@ -75,3 +78,59 @@ def test_chained_links_form_one_component(spark):
 def test_too_few_points_for_the_segments(spark):
     with pytest.raises(ValueError):
         kmeans_fixed_point(spark.createDataFrame([(1.0, 1.0)] * 9, "x double, y double"), k=4)
+
+
+def _tree(spark, pairs):
+    edges = spark.createDataFrame(pairs, "id string, parent string")
+    return edges, cycle_members(edges, resolve_chains(edges)), edges.select("id", F.lit(1).alias("v"))
+
+
+def test_subtree_totals_with_cycles(spark):
+    # a over b over c; x and y over each other, z below y; s is its own parent.
+    edges, cycles, values = _tree(
+        spark, [("a", None), ("b", "a"), ("c", "b"), ("x", "y"), ("y", "x"), ("z", "y"), ("s", "s")]
+    )
+    assert {tuple(r) for r in cycles.collect()} == {("x", "x"), ("y", "x"), ("s", "s")}
+    totals = {r["id"]: (r["subtree_size"], r["v"]) for r in subtree_totals(values, edges, cycles, ["v"]).collect()}
+    assert totals == {"a": (3, 3), "b": (2, 2), "c": (1, 1), "x": (3, 3), "y": (3, 3), "z": (1, 1), "s": (1, 1)}
+    apart = subtree_totals(values, without_cycles(edges, cycles), None, ["v"])
+    assert {r["id"]: r["v"] for r in apart.collect()} == {"a": 3, "b": 2, "c": 1, "x": 1, "y": 1, "z": 1, "s": 1}
+
+
+def test_subtree_totals_of_a_long_chain(spark):
+    edges = spark.range(10_000).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent"))
+    totals = subtree_totals(edges.select("id", F.lit(2).alias("v")), edges, None, ["v"])
+    assert totals.where("subtree_size <> 10000 - id or v <> 2 * subtree_size").isEmpty() and totals.count() == 10_000
+
+
+def test_sequences_of_a_key_that_spans_ranges(spark):
+    # Most rows belong to one key and one day.
+    rows = spark.range(2_000).select(
+        F.when(F.col("id") % 10 > 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 7)).alias("k"),
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 50)").alias("at"),
+        "id",
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("v"),
+    )
+    order = Window.partitionBy("k").orderBy("at", "id")
+    plain = rows.select("id", F.row_number().over(order), F.lag("v").over(order), F.lead("v").over(order), F.sum("v").over(order))
+    found = sequence_neighbors(rows, "k", ["at", "id"], ["v"], parts=16)
+    sums = running_total(rows, "k", ["at", "id"], "v", "total", parts=16).select("id", "total")
+    found = found.join(sums, "id").select("id", "seq", "prev_v", "next_v", "total")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_exact_percentiles(spark):
+    rows = [("a", float(x)) for x in (1, 2, 2, 2.5, 2.75, 9)] + [(None, 4.0), ("b", 1.0), ("b", 2.0), ("b", None)]
+    found = exact_percentiles(spark.createDataFrame(rows, "k string, v double"), "k", "v", {"mid": 0.5, "high": 0.9})
+    found = {r["k"]: (r["mid"], round(r["high"], 9)) for r in found.collect()}
+    assert found == {"a": (2.25, 5.875), None: (4.0, 4.0), "b": (1.5, 1.9)}
+
+
+def test_quarantine_tables_exist_when_empty(spark, small_dir, tmp_path):
+    for table in ("accounts", "users"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    deals = spark.read.parquet(f"{small_dir}/opportunities.parquet")
+    deals.limit(0).write.parquet(f"{tmp_path}/opportunities.parquet")
+    assert quality.quarantine_opportunities(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    assert quality.clean_rows(spark, f"{tmp_path}/out").columns == deals.columns
+    assert quality.quarantined_rows(spark, f"{tmp_path}/out").columns == [*deals.columns, "reasons"]
