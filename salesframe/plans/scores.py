@@ -152,54 +152,55 @@ def stage_win_rates(history: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def bookings_forecast(spark: SparkSession, base_dir: str, trailing_quarters: int = 4) -> DataFrame:
-    """Next quarter's won value per owner: a run-rate of past bookings blended with the open pipeline.
-
-    The data's own latest load instant fixes "now". Past bookings are the won
-    value per owner in each of the last ``trailing_quarters`` full quarters.
-    The pipeline is every current open deal closing next quarter, weighted by
-    how often closed deals that reached its stage were won, per the change
-    history. The forecast is the mean of the run-rate and the weighted pipeline.
+def forecast_bookings(opps: DataFrame, history: DataFrame, trailing_quarters: int = 4) -> DataFrame:
+    """Next quarter's won value per owner: what open deals should bring, and deals yet to be created.
+
+    "Now" is the latest creation of a deal. The pipeline is every open deal
+    that closes next quarter, weighted by how often closed deals that reached
+    its stage were won. New business is the mean won value, over the last full
+    quarters, of deals that did not exist as long before their quarter as now
+    is before the next one. ``trailing_avg_won`` counts all won deals of those quarters.
     """
-    opps = current(
-        spark, base_dir, "opportunities",
-        ["ownerid", "amount", "closedate", "isclosed", "iswon", "stagename", "isdeleted"],
-    ).where(~F.coalesce(F.col("isdeleted"), F.lit(False)))
-    latest = opps.agg(F.max("systemmodstamp").alias("now")).first()["now"]
-    this_q = dt.date(latest.year, 3 * ((latest.month - 1) // 3) + 1, 1) if latest else dt.date(1970, 1, 1)
+    opps = opps.where(~F.coalesce(F.col("isdeleted"), F.lit(False)))
+    now = opps.agg(F.to_date(F.max("createddate")).alias("now")).first()["now"] or dt.date(1970, 1, 1)
+    this_q = dt.date(now.year, 3 * ((now.month - 1) // 3) + 1, 1)
     next_q, after_next_q = _add_quarters(this_q, 1), _add_quarters(this_q, 2)
     first_q = _add_quarters(this_q, -trailing_quarters)
-    dated = opps
 
+    known_by = F.date_sub(F.trunc("closedate", "quarter"), (next_q - now).days)
+    created_later = F.to_date("createddate") > known_by
+    closed_lately = (F.col("closedate") >= F.lit(first_q)) & (F.col("closedate") < F.lit(this_q))
     past = (
-        dated.where(F.col("isclosed") & F.col("iswon") & (F.col("closedate") >= F.lit(first_q)) & (F.col("closedate") < F.lit(this_q)))
+        opps.where(F.col("isclosed") & F.col("iswon") & closed_lately)
         .groupBy("ownerid")
-        .agg((F.coalesce(F.sum("amount"), F.lit(0)) / F.lit(trailing_quarters)).cast("decimal(28,2)").alias("trailing_avg_won"))
+        .agg(
+            (F.sum("amount") / trailing_quarters).alias("trailing_avg_won"),
+            (F.sum(F.when(created_later, F.col("amount"))) / trailing_quarters).alias("new_business"),
+        )
     )
-    outcomes = opps.where(F.col("isclosed")).select("id", "iswon")
-    history = raw(spark, base_dir, "opportunity_history").select("opportunityid", "stagename")
-    rates = stage_win_rates(history, outcomes)
+    rates = stage_win_rates(history, opps.where("isclosed").select("id", "iswon"))
     pipeline = (
-        dated.where(~F.col("isclosed") & (F.col("closedate") >= F.lit(next_q)) & (F.col("closedate") < F.lit(after_next_q)))
+        opps.where(~F.col("isclosed") & (F.col("closedate") >= F.lit(next_q)) & (F.col("closedate") < F.lit(after_next_q)))
         .join(rates, "stagename", "left")
         .groupBy("ownerid")
         .agg(
             F.count(F.lit(1)).alias("n_open_deals"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("open_amount"),
-            F.coalesce(F.sum(F.col("amount") * F.coalesce("win_rate", F.lit(0.0))), F.lit(0.0)).alias("weighted_amount"),
-        )
-    )
-    return (
-        past.join(pipeline, "ownerid", "full_outer")
-        .select(
-            F.col("ownerid").alias("owner_id"),
-            F.lit(next_q).alias("forecast_quarter"),
-            F.coalesce("n_open_deals", F.lit(0)).cast("bigint").alias("n_open_deals"),
-            F.coalesce("open_amount", F.lit(0)).cast("decimal(28,2)").alias("open_amount"),
-            F.coalesce("weighted_amount", F.lit(0.0)).cast("decimal(28,2)").alias("weighted_amount"),
-            F.coalesce("trailing_avg_won", F.lit(0)).cast("decimal(28,2)").alias("trailing_avg_won"),
-            (
-                (F.coalesce("trailing_avg_won", F.lit(0)).cast("double") + F.coalesce("weighted_amount", F.lit(0.0))) / 2.0
-            ).cast("decimal(28,2)").alias("forecast_won_value"),
+            F.sum("amount").alias("open_amount"),
+            F.sum(F.col("amount") * F.coalesce("win_rate", F.lit(0.0))).alias("weighted_amount"),
         )
     )
+    # Deals without an owner are one group on either side.
+    sums = past.unionByName(pipeline, allowMissingColumns=True).groupBy(F.col("ownerid").alias("owner_id"))
+    money = ["open_amount", "weighted_amount", "trailing_avg_won", "new_business"]
+    return sums.agg(
+        F.lit(next_q).alias("forecast_quarter"),
+        F.coalesce(F.sum("n_open_deals"), F.lit(0)).alias("n_open_deals"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in money],
+    ).withColumn("forecast_won_value", (F.col("weighted_amount") + F.col("new_business")).cast("decimal(28,2)"))
+
+
+def bookings_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next quarter's won value per owner, from past bookings and the open deals."""
+    columns = ["ownerid", "amount", "createddate", "closedate", "isclosed", "iswon", "stagename", "isdeleted"]
+    history = raw(spark, base_dir, "opportunity_history").select("opportunityid", "stagename")
+    return forecast_bookings(current(spark, base_dir, "opportunities", columns), history)
