@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesframe.loads.store import wall_time
 from salesframe.operators.scoring import category, fit_and_score, kmeans_fixed_point, log_value
-from salesframe.plans.common import current, raw
+from salesframe.plans.common import current
 
 LEAD_CUTOFF = dt.datetime(2024, 1, 1)
 DEAL_CUTOFF = dt.datetime(2023, 1, 1)
@@ -142,24 +142,14 @@ def _add_quarters(day: dt.date, n: int) -> dt.date:
     return dt.date(months // 12, months % 12 + 1, 1)
 
 
-def stage_win_rates(history: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per stage name: the share of closed deals that passed through it and were won."""
-    reached = history.select(F.col("opportunityid").alias("id"), "stagename").distinct()
-    return (
-        reached.join(outcomes, "id")
-        .groupBy("stagename")
-        .agg(F.avg(F.col("iswon").cast("double")).alias("win_rate"))
-    )
-
+def forecast_bookings(opps: DataFrame, trailing_quarters: int = 4) -> DataFrame:
+    """Next quarter's won value per owner: what known deals should bring, and deals yet to be created.
 
-def forecast_bookings(opps: DataFrame, history: DataFrame, trailing_quarters: int = 4) -> DataFrame:
-    """Next quarter's won value per owner: what open deals should bring, and deals yet to be created.
-
-    "Now" is the latest creation of a deal. The pipeline is every open deal
-    that closes next quarter, weighted by how often closed deals that reached
-    its stage were won. New business is the mean won value, over the last full
-    quarters, of deals that did not exist as long before their quarter as now
-    is before the next one. ``trailing_avg_won`` counts all won deals of those quarters.
+    "Now" is the latest creation of a deal. A deal was known if it existed as
+    long before the quarter it was due in as now is before the next one. Of
+    the value of known deals due in the last full quarters, some share was won;
+    the deals due next quarter should bring as much. New business is the mean
+    won value of deals not known. ``trailing_avg_won`` counts all won deals.
     """
     opps = opps.where(~F.coalesce(F.col("isdeleted"), F.lit(False)))
     now = opps.agg(F.to_date(F.max("createddate")).alias("now")).first()["now"] or dt.date(1970, 1, 1)
@@ -167,40 +157,27 @@ def forecast_bookings(opps: DataFrame, history: DataFrame, trailing_quarters: in
     next_q, after_next_q = _add_quarters(this_q, 1), _add_quarters(this_q, 2)
     first_q = _add_quarters(this_q, -trailing_quarters)
 
-    known_by = F.date_sub(F.trunc("closedate", "quarter"), (next_q - now).days)
-    created_later = F.to_date("createddate") > known_by
-    closed_lately = (F.col("closedate") >= F.lit(first_q)) & (F.col("closedate") < F.lit(this_q))
-    past = (
-        opps.where(F.col("isclosed") & F.col("iswon") & closed_lately)
-        .groupBy("ownerid")
-        .agg(
-            (F.sum("amount") / trailing_quarters).alias("trailing_avg_won"),
-            (F.sum(F.when(created_later, F.col("amount"))) / trailing_quarters).alias("new_business"),
-        )
-    )
-    rates = stage_win_rates(history, opps.where("isclosed").select("id", "iswon"))
-    pipeline = (
-        opps.where(~F.col("isclosed") & (F.col("closedate") >= F.lit(next_q)) & (F.col("closedate") < F.lit(after_next_q)))
-        .join(rates, "stagename", "left")
-        .groupBy("ownerid")
-        .agg(
-            F.count(F.lit(1)).alias("n_open_deals"),
-            F.sum("amount").alias("open_amount"),
-            F.sum(F.col("amount") * F.coalesce("win_rate", F.lit(0.0))).alias("weighted_amount"),
-        )
+    known = F.to_date("createddate") <= F.date_sub(F.trunc("closedate", "quarter"), (next_q - now).days)
+    won = F.coalesce(F.col("isclosed") & F.col("iswon"), F.lit(False))
+    past = opps.where((F.col("closedate") >= F.lit(first_q)) & (F.col("closedate") < F.lit(this_q)))
+    share = past.where(known).agg((F.sum(F.when(won, F.col("amount"))) / F.sum("amount")).cast("double").alias("won")).first()["won"]
+    booked = past.where(won).groupBy("ownerid").agg(
+        (F.sum("amount") / trailing_quarters).alias("trailing_avg_won"),
+        (F.sum(F.when(~known, F.col("amount"))) / trailing_quarters).alias("new_business"),
     )
+    due = opps.where((F.col("closedate") >= F.lit(next_q)) & (F.col("closedate") < F.lit(after_next_q)))
+    due = due.groupBy("ownerid").agg(F.count("*").alias("n_deals_due"), F.sum("amount").alias("amount_due"))
     # Deals without an owner are one group on either side.
-    sums = past.unionByName(pipeline, allowMissingColumns=True).groupBy(F.col("ownerid").alias("owner_id"))
-    money = ["open_amount", "weighted_amount", "trailing_avg_won", "new_business"]
+    sums = booked.unionByName(due, allowMissingColumns=True).groupBy(F.col("ownerid").alias("owner_id"))
+    money = ["amount_due", "trailing_avg_won", "new_business"]
     return sums.agg(
         F.lit(next_q).alias("forecast_quarter"),
-        F.coalesce(F.sum("n_open_deals"), F.lit(0)).alias("n_open_deals"),
+        F.coalesce(F.sum("n_deals_due"), F.lit(0)).alias("n_deals_due"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in money],
-    ).withColumn("forecast_won_value", (F.col("weighted_amount") + F.col("new_business")).cast("decimal(28,2)"))
+    ).withColumn("forecast_won_value", (F.col("amount_due") * F.lit(share or 0.0) + F.col("new_business")).cast("decimal(28,2)"))
 
 
 def bookings_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next quarter's won value per owner, from past bookings and the open deals."""
-    columns = ["ownerid", "amount", "createddate", "closedate", "isclosed", "iswon", "stagename", "isdeleted"]
-    history = raw(spark, base_dir, "opportunity_history").select("opportunityid", "stagename")
-    return forecast_bookings(current(spark, base_dir, "opportunities", columns), history)
+    """Next quarter's won value per owner, from past bookings and the deals due."""
+    columns = ["ownerid", "amount", "createddate", "closedate", "isclosed", "iswon", "isdeleted"]
+    return forecast_bookings(current(spark, base_dir, "opportunities", columns))

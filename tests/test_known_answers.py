@@ -137,20 +137,21 @@ def test_quarantine_tables_exist_when_empty(spark, small_dir, tmp_path):
 
 
 def test_bookings_forecast(spark):
-    # "Now" is 1 December 2024, so the forecast is for the first quarter of 2025.
+    # "Now" is 1 December 2024, a month before the quarter to forecast. Deal 1 was
+    # not known a month before its quarter; of the others due then, half was won.
     deals = spark.sql("""
-        SELECT id, owner AS ownerid, CAST(amount AS decimal(18,2)) AS amount, CAST(created AS timestamp_ntz) AS createddate,
-               CAST(closes AS date) AS closedate, closed AS isclosed, won AS iswon, stage AS stagename, false AS isdeleted
-        FROM VALUES ('1', 'u', 400, '2024-08-01', '2024-08-20', true, true, 'Closed Won'),
-                    ('2', 'u', 800, '2024-01-01', '2024-09-01', true, true, 'Closed Won'),
-                    ('3', 'u', 100, '2024-02-01', '2024-09-02', true, false, 'Closed Lost'),
-                    ('4', 'u', 1000, '2024-12-01', '2025-02-01', false, false, 'Proposal'),
-                    ('5', null, 60, '2024-11-01', '2025-03-31', false, false, 'Unheard of'),
-                    ('6', 'u', 70, '2024-11-01', '2025-04-01', false, false, 'Proposal')
-             AS t(id, owner, amount, created, closes, closed, won, stage)""")
-    changes = spark.createDataFrame([("2", "Proposal"), ("3", "Proposal"), ("3", "Proposal")], "opportunityid string, stagename string")
-    rows = {r["owner_id"]: r for r in scores.forecast_bookings(deals, changes).collect()}
+        SELECT owner AS ownerid, CAST(amount AS decimal(18,2)) AS amount, CAST(created AS timestamp_ntz) AS createddate,
+               CAST(closes AS date) AS closedate, closed AS isclosed, won AS iswon, false AS isdeleted
+        FROM VALUES ('u', 400, '2024-08-01', '2024-08-20', true, true),
+                    ('u', 800, '2024-01-01', '2024-09-01', true, true),
+                    ('v', 600, '2024-02-01', '2024-09-02', true, false),
+                    ('u', 200, '2024-02-01', '2024-09-02', false, null),
+                    ('u', 1000, '2024-12-01', '2025-02-01', false, false),
+                    (null, 60, '2024-11-01', '2025-03-31', false, false),
+                    ('u', 70, '2024-11-01', '2025-04-01', false, false)
+             AS t(owner, amount, created, closes, closed, won)""")
+    rows = {r["owner_id"]: r for r in scores.forecast_bookings(deals).collect()}
     assert set(rows) == {"u", None} and rows["u"]["forecast_quarter"] == dt.date(2025, 1, 1)
-    assert rows["u"]["weighted_amount"] == 500 and rows["u"]["trailing_avg_won"] == 300
+    assert rows["u"]["amount_due"] == 1000 and rows["u"]["trailing_avg_won"] == 300
     assert rows["u"]["new_business"] == 100 and rows["u"]["forecast_won_value"] == 600
-    assert rows[None]["n_open_deals"] == 1 and rows[None]["forecast_won_value"] == 0
+    assert rows[None]["n_deals_due"] == 1 and rows[None]["forecast_won_value"] == 30
