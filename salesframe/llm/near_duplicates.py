@@ -290,11 +290,12 @@ def _links(described: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     met = sets.select("key", "needed", F.explode("tokens").alias("token")).join(shared, "token")
     by_holders = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "token"))
     homes = cut_lineage(met.withColumn("place", by_holders).where("place >= needed").select("home", "key").distinct())
-    blocks = homes.groupBy("home").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = blocks.select("home", F.ceil(F.col("n") / BLOCK_ROWS).alias("parts"))
+    # A block's namesake may have left out the shingle, so the least set that is in the block comes first.
+    blocks = homes.groupBy("home").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
+    blocks = blocks.select("home", "first", F.ceil(F.col("n") / BLOCK_ROWS).alias("parts"))
     placed = homes.join(blocks, "home").join(sets.select("key", "shingles"), "key")
     everywhere, own = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("key"), "parts"))
-    is_first = F.col("key") == F.col("home")
+    is_first = F.col("key") == F.col("first")
 
     def spread(rows: DataFrame, to_all: F.Column) -> DataFrame:
         """Deal each block out to its parts; some rows go to all of them, and stand first."""
