@@ -205,6 +205,11 @@ RAW_DDL: dict[str, str] = {
         businessprocessid string, sobjecttype string, isactive boolean,
         createdbyid string, createddate timestamp_ntz, lastmodifiedbyid string,
         lastmodifieddate timestamp_ntz, systemmodstamp timestamp_ntz, isdeleted boolean""",
+    "campaign_members": """
+        id string, isdeleted boolean, campaignid string, leadid string, contactid string,
+        status string, hasresponded boolean, firstrespondeddate date,
+        createddate timestamp_ntz, createdbyid string, lastmodifieddate timestamp_ntz,
+        lastmodifiedbyid string, systemmodstamp timestamp_ntz""",
     "solutions": """
         id string, isdeleted boolean, solutionnumber string, solutionname string,
         ispublished boolean, ispublishedinpublickb boolean, status string,
@@ -229,11 +234,12 @@ ID_COLUMNS: dict[str, str] = {
     "users": "user_id",
     "user_roles": "user_role_id",
     "record_types": "record_type_id",
+    "campaign_members": "campaign_member_id",
     "solutions": "solution_id",
 }
 
-# Tables that not every extract holds. They are staged by their own jobs only.
-OPTIONAL_TABLES = ("record_types", "solutions")
+# Tables that not every extract holds. Only the jobs that need one read it.
+OPTIONAL_TABLES = ("record_types", "solutions", "campaign_members")
 RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_DDL if t not in OPTIONAL_TABLES)
 
 
