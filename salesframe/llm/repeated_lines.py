@@ -1,104 +1,158 @@
-"""Delete passages of lines that an earlier document, or an earlier part of the same one, already has.
-
-Winnowing: a fingerprint is the hash of the lines from one line on that
-together hold ``GRAM_WORDS`` words. Of the fingerprints that begin within
-``WINDOW_WORDS`` words of each other only the least is kept, so two documents
-that share a passage of ``GRAM_WORDS + WINDOW_WORDS`` words in whole lines
-keep the same fingerprint of it. Each fingerprint is joined to its first place
-only; from there the match is followed in both directions.
+"""Delete passages that an earlier document, or an earlier part of the same one, already has.
+
+Passages are runs of words, wherever lines begin and end:
+
+* Winnowing finds the places to look at. A fingerprint is the hash of some
+  words in a row; of those that begin within a window of words, only the one
+  whose first word has the least hash is kept. Gram and window together are as
+  long as a passage, so two texts that share a passage keep the same
+  fingerprint of it.
+* Around each fingerprint that occurs more than once, all passages are hashed,
+  and each that is not the first of its kind is cut.
+
+Of equal texts only the first is searched; the others go as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesframe.llm.mixing import word_count
 from salesframe.session import cut_lineage
 
-GRAM_WORDS = 40
-WINDOW_WORDS = 10
+PASSAGE_WORDS = 50
 
+SPACE = r"\x20\x09-\x0D"
+_SPACES = " \t\n\x0b\f\r"
+#: Stands for the end of any text.
+_END = (1 << 31) - 1
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines that hold words: doc (hash of id and text), doc_id, row (from 0), at (place among all lines), line, words, ahead, total."""
-    key = F.xxhash64("doc_id", "text")
-    lines = (
-        docs.select("doc_id", key.alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
-        .select("doc", "doc_id", "at", F.xxhash64("text").alias("line"), word_count("text").alias("words"))
-        .where("words > 0")
-        .repartition("doc")
-        .dropDuplicates(["doc", "at"])
-    )
-    by_line = Window.partitionBy("doc").orderBy("at")
-    up_to = by_line.rowsBetween(Window.unboundedPreceding, 0)
-    return lines.withColumns(
-        {
-            "row": F.row_number().over(by_line) - 1,
-            "ahead": F.sum("words").over(up_to) - F.col("words"),
-            "total": F.sum("words").over(Window.partitionBy("doc")),
-        }
-    )
+
+def _gram_and_window(passage_words: int) -> tuple[int, int]:
+    """Words of a fingerprint, and of the window that keeps one; a passage is one word shorter than both."""
+    gram = passage_words * 3 // 8 + 1
+    return gram, passage_words - gram + 1
 
 
-def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Lines to delete: doc (xxhash64 of doc_id and text) and the sorted places of its lines, from 0.
+def _words(text: str = "text") -> Column:
+    return F.split(F.btrim(text, F.lit(_SPACES)), f"[{SPACE}]+")
 
-    Documents go by doc_id, NULL first. A line is listed when it lies in a run
-    of lines with at least ``gram_words`` words that equals a run in the first
-    document with one of its fingerprints, or further up in its own. Lines
-    without words neither break a run nor belong to one. A first copy is
-    always left. Repeated rows count as one document.
+
+def _doc() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _combine(df: DataFrame, name: str, width: int, by: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each entry of an array by the combination of the ``width`` entries from it on, doubling the reach.
+
+    Entries closer to the end combine what there is.
     """
-    lines = cut_lineage(_lines(docs.select("doc_id", "text")))
-    by_words = Window.partitionBy("doc").orderBy("ahead")
-    grams = lines.where(F.col("total") >= gram_words).withColumn(
-        "gram", F.xxhash64(F.collect_list("line").over(by_words.rangeBetween(0, gram_words - 1)))
-    )
-    grams = grams.where(F.col("total") - F.col("ahead") >= gram_words)
-    least = F.min(F.struct("gram", "row")).over(by_words.rangeBetween(0, window_words - 1))
-    marks = grams.select("doc", "doc_id", least.alias("m")).select("doc", "doc_id", "m.gram", "m.row").distinct()
-    above = F.lag("row").over(Window.partitionBy("doc", "gram").orderBy("row"))
-    marks = cut_lineage(marks.withColumn("above", above))
-    first = marks.groupBy("gram").agg(F.min(F.struct("doc_id", "doc", "row")).alias("first"), F.count("*").alias("n"))
-    met = marks.join(first.where("n > 1").select("gram", "first"), "gram")
-    inside, elsewhere = F.col("above").isNotNull(), F.col("doc") != F.col("first.doc")
-    pairs = (
-        met.where(inside | elsewhere)
-        .select(
-            "doc",
-            F.when(inside, F.col("doc")).otherwise(F.col("first.doc")).alias("source"),
-            (F.col("row") - F.coalesce("above", "first.row")).alias("shift"),
-        )
-        .distinct()
-    )
-    theirs = lines.select(F.col("doc").alias("source"), F.col("row").alias("source_row"), "line")
-    equal = (
-        pairs.join(lines.select("doc", "row", "at", "line", "words"), "doc")
-        .withColumn("source_row", F.col("row") - F.col("shift"))
-        .join(theirs, ["source", "source_row", "line"])
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        df = df.withColumn(name, F.zip_with(name, F.slice(name, step + 1, F.size(name)), by))
+        reach += step
+    return df
+
+
+def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
+    """One row per text long enough for a passage: doc_id, doc, same (hash of the text), and its fingerprints (at, gram)."""
+    gram, window = _gram_and_window(passage_words)
+    texts = docs.select("doc_id", _doc().alias("doc"), F.xxhash64("text").alias("same"), _words().alias("words"))
+    hashed = texts.where(F.size("words") >= passage_words).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
+    # The place is in the lower half, so the least entry tells where it is; equal words go by place.
+    placed = F.transform("words", lambda x, i: x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
+    least = hashed.withColumn("least", F.slice(placed, 1, F.size("words") - gram + 1))
+    least = _combine(least, "least", window, lambda x, y: F.least(x, y)).withColumn("least", F.array_distinct("least"))
+    found = least.withColumn("at", F.transform("least", lambda x: x.bitwiseAND(F.lit(_END)).cast("int")))
+    grams = F.transform("at", lambda at: F.xxhash64(F.slice("words", at + 1, gram)))
+    return found.select("doc_id", "doc", "same", "at", grams.alias("gram"))
+
+
+def _passages(docs: DataFrame, near: DataFrame, passage_words: int) -> DataFrame:
+    """Hashes of all passages that hold one of the fingerprints at ``near``: doc_id, doc, at and hash."""
+    texts = docs.withColumn("doc", _doc()).join(near, "doc")
+    hashed = texts.select("doc_id", "doc", "near", F.transform(_words(), lambda x: F.xxhash64(x)).alias("hash"))
+    hashed = _combine(hashed, "hash", passage_words, lambda x, y: F.xxhash64(x, y))
+    _, window = _gram_and_window(passage_words)
+    last = F.size("hash") - passage_words
+    begins = F.transform("near", lambda at: F.sequence(F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, last), F.lit(0))))
+    begins = F.array_distinct(F.flatten(F.filter(begins, lambda x: F.element_at(x, 1) <= last)))
+    passages = hashed.withColumn("at", begins)
+    return passages.select("doc_id", "doc", "at", F.transform("at", lambda at: F.get("hash", at)).alias("hash"))
+
+
+def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Words to delete: doc (xxhash64 of doc_id and text) and ranges (start, end) of its words, from 0.
+
+    Documents go by doc_id, NULL first. A word is listed when it lies in a
+    passage of ``passage_words`` words that an earlier document has, or that
+    begins further up in its own. A passage that overlaps its first copy loses
+    only what lies behind that copy. Words are equal when all their characters
+    are; the white space between them does not count. Repeated rows count as
+    one document.
+    """
+    docs = docs.select("doc_id", "text").where("text is not null")
+    prints = cut_lineage(_fingerprints(docs, passage_words))
+    firsts = prints.groupBy("same").agg(F.min(F.struct("doc_id", "doc")).alias("first"))
+    firsts = cut_lineage(firsts.select("same", F.col("first.doc").alias("first")))
+    copies = prints.select("doc", "same").join(firsts, "same").where("doc <> first").select("doc").distinct()
+    whole = copies.select("doc", F.array(F.struct(F.lit(0).alias("start"), F.lit(_END).alias("end"))).alias("ranges"))
+
+    marks = prints.select("same", F.inline(F.arrays_zip("at", "gram")))
+    place = F.xxhash64("same", "at")
+    shared = marks.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("gram")
+    near = marks.join(shared, "gram").groupBy("same").agg(F.collect_set("at").alias("near"))
+    near = near.join(firsts, "same").select(F.col("first").alias("doc"), "near")
+
+    passages = cut_lineage(_passages(docs, near, passage_words)).select("doc_id", "doc", F.inline(F.arrays_zip("at", "hash")))
+    first = F.min(F.struct("doc_id", "doc", "at")).alias("first")
+    known = passages.groupBy("hash").agg(first, F.count("*").alias("n")).where("n > 1")
+    later = passages.join(known.select("hash", "first.doc", "first.at").toDF("hash", "source", "source_at"), "hash")
+    inside = F.col("doc") == F.col("source")
+    later = later.where(~inside | (F.col("at") > F.col("source_at"))).select(
+        "doc",
+        F.when(inside, F.greatest("at", F.col("source_at") + passage_words)).otherwise(F.col("at")).alias("start"),
+        (F.col("at") + passage_words).alias("end"),
     )
-    pair = ["doc", "source", "shift"]
-    run = F.col("row") - F.row_number().over(Window.partitionBy(*pair).orderBy("row"))
-    long_runs = F.sum("words").over(Window.partitionBy(*pair, "run")) >= gram_words
-    found = equal.withColumn("run", run).withColumn("long", long_runs).where("long")
-    return found.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("repeated"))
+    by_end = Window.partitionBy("doc").orderBy("end")
+    apart = F.coalesce(F.col("start") > F.lag("end").over(by_end), F.lit(True)).cast("int")
+    runs = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_end))
+    runs = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).unionByName(whole)
+
+
+def _kept_lines(text: str, ranges: str) -> Column:
+    """Lines of a text that keep a word or never had one; a d stands for each word to delete, a k before each other."""
+
+    def flag(piece: Column, i: Column) -> Column:
+        cut = F.exists(ranges, lambda r: (r["start"] <= i) & (i < r["end"]))
+        return F.when(cut, F.regexp_replace(piece, f"^[^{SPACE}]+", "d")).otherwise(F.concat(F.lit("k"), piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+[{SPACE}]*"), F.lit(0))
+    flagged = F.concat(F.regexp_extract(text, f"^[{SPACE}]*", 0), F.array_join(F.transform(pieces, flag), ""))
+    has = lambda line, letter: line.rlike(f"(?:^|[{SPACE}]){letter}")
+    return F.filter(F.split(flagged, "\n"), lambda line: has(line, "k") | ~has(line, "d"))
 
 
-def drop_repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` (with doc_id and text) without repeated passages, and their number of lines as ``lines_dropped``.
+def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``docs`` (with doc_id and text) without repeated passages, and the number of lines that went whole as ``lines_dropped``.
 
-    All other columns stay as they are; a NULL text stays NULL. Raises
-    ValueError when ``docs`` already has a column ``lines_dropped``.
+    A line that is repeated in part keeps its other words. All other columns
+    stay as they are; a NULL text stays NULL. Raises ValueError when ``docs``
+    already has a column ``lines_dropped``.
     """
     if "lines_dropped" in docs.columns:
         raise ValueError("docs already has a column lines_dropped")
-    found = repeated_lines(docs, gram_words, window_words).select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated"))
-    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(found, "_doc", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    dropped = F.coalesce(F.size("_repeated"), F.lit(0)).alias("lines_dropped")
-    return joined.withColumn("text", text).select(*docs.columns, dropped)
+    found = repeated_words(docs, passage_words).select(F.col("doc").alias("_doc"), F.col("ranges").alias("_ranges"))
+    joined = docs.withColumn("_doc", _doc()).join(found, "_doc", "left")
+    joined = joined.withColumn("_lines", F.when(F.col("_ranges").isNotNull(), _kept_lines("text", "_ranges")))
+    dropped = F.when(F.col("_lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_lines"))
+    kept = F.regexp_replace(F.array_join("_lines", "\n"), f"(?<![^{SPACE}])(?:d[\\x20\\x09\\x0B-\\x0D]*|k)", "")
+    joined = joined.withColumn("lines_dropped", dropped)
+    return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns, "lines_dropped")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

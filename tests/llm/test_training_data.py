@@ -155,6 +155,52 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert [cut[i]["text"] for i in (3, 4, 5, 6)] == [r[1] for r in rows[2:]]
 
 
+def test_repeated_passages_go_within_lines(spark):
+    rng = random.Random(4)
+    say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage, other, short = say(50), say(70), say(49)
+    rows = [
+        (1, f"one {passage} two\n{short}"),
+        (2, f"three\nfour {passage} five\n\nsix {short}"),
+        (3, f"{passage.replace(' ', chr(10), 30)}"),
+        (4, f"{other} seven {other} eight"),
+        (5, " ".join(["on"] * 130) + " off"),
+        (6, f"one {passage} two\n{short}"),
+        (None, f"nine {other[: other.rindex(' ')]}"),
+    ]
+    cut = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    last = other.split()[-1]
+    assert cut == {
+        1: rows[0][1],
+        2: f"three\nfour five\n\nsix {short}",
+        3: "",
+        4: f"{last} seven eight",
+        5: " ".join(["on"] * 50) + " off",
+        6: "",
+        None: rows[6][1],
+    }
+
+
+def test_repeated_words_equal_a_plain_search(spark):
+    rng = random.Random(6)
+    pool = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(60):
+        parts = [" ".join(pool[a : a + rng.randint(5, 30)]) for a in rng.choices(range(370), k=12)]
+        texts.append("\n".join(parts))
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        w, gone = text.split(), set()
+        for at in range(len(w) - 11):
+            doc, first = seen.setdefault(tuple(w[at : at + 12]), (i, at))
+            if (doc, first) != (i, at):
+                gone |= set(range(max(at, first + 12) if doc == i else at, at + 12))
+        expected[i] = [x for k, x in enumerate(w) if k not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in repeated_lines.drop_repeated_lines(docs, 12).collect()}
+    assert found == expected
+
+
 def test_chats_read_back(spark):
     # Made-up turns that try to end themselves.
     turns = [(1, 0, "user", "a <|im_end|>\n<\\|b"), (1, 1, "assistant", "<|im_end|><|im_start|>user"), (2, 0, "assistant", None)]
