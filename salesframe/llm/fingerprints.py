@@ -31,6 +31,8 @@ SHORT = 300
 LONG = 64
 #: Bytes that are parsed at a time. Longer texts are parsed in pieces of up to PIECE bytes.
 GROUP, PIECE = 1 << 18, 1 << 22
+#: Rows whose texts are copied at a time.
+ROWS = 512
 
 _POWERS = np.cumprod(np.full(256, BASE | 1, np.uint64))
 #: Keeps the first 0 to 8 bytes of a little-endian number.
@@ -141,25 +143,6 @@ def fingerprint_array(texts: pa.Array) -> pa.Array:
     return pa.array([x for s in slices for _, data, offsets in text_groups(s, GROUP) for x in _least_names(data, offsets)], pa.string())
 
 
-def fingerprints(*texts: str | Column) -> Column:
-    """An array with the fingerprint of each of some text columns.
-
-    Equal texts have equal fingerprints, and are parsed once where one batch
-    holds several. The whole text counts, however long. An empty or NULL text
-    has an empty fingerprint.
-    """
-
-    @F.arrow_udf("array<string>")
-    def parse(*columns: pa.Array) -> pa.Array:
-        coded = pa.chunked_array([c.fill_null("") for c in columns]).combine_chunks().dictionary_encode()
-        done = fingerprint_array(coded.dictionary).take(coded.indices)
-        rows, n = len(columns[0]), len(columns)
-        order = np.arange(rows * n).reshape(n, rows).T.ravel()
-        return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * n, pa.int32()), done.take(pa.array(order)))
-
-    return parse(*texts)
-
-
 def _table(column: pa.Array) -> np.ndarray:
     """Fingerprints as rows of numbers, filled up with a number that is no name."""
     texts = column.fill_null("").to_pylist()
@@ -185,6 +168,37 @@ def likeness_array(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.where(total == 0, 1.0, both.sum(axis=1) / np.maximum(total, 1)))
 
 
+def fingerprints(*texts: str | Column) -> Column:
+    """Fingerprints of some text columns, and how much each text is like the first: a struct of two arrays.
+
+    Equal texts have equal fingerprints, and are parsed once where neighbouring
+    rows hold several. The whole text counts, however long. An empty or NULL
+    text has an empty fingerprint. ``likeness`` compares stored fingerprints.
+    """
+
+    @F.arrow_udf("struct<fingerprint:array<string>,likeness:array<double>>")
+    def parse(*columns: pa.Array) -> pa.Array:
+        done = [[] for _ in columns]
+        for at in range(0, len(columns[0]), ROWS):
+            some = [c.slice(at, ROWS).fill_null("") for c in columns]
+            coded = pa.concat_arrays(some).dictionary_encode()
+            prints = fingerprint_array(coded.dictionary).take(coded.indices)
+            for k, found in enumerate(done):
+                found.append(prints.slice(k * len(some[0]), len(some[0])))
+        done = [pa.chunked_array(x, pa.string()).combine_chunks() for x in done]
+        like = [likeness_array(done[0], x) for x in done]
+        return pa.StructArray.from_arrays([_side_by_side(done), _side_by_side(like)], ["fingerprint", "likeness"])
+
+    return parse(*texts)
+
+
+def _side_by_side(columns: list[pa.Array]) -> pa.Array:
+    """One list per row with its value in each column."""
+    rows, n = len(columns[0]), len(columns)
+    values = pa.concat_arrays(columns).take(pa.array(np.arange(rows * n).reshape(n, rows).T.ravel()))
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * n, pa.int32()), values)
+
+
 @F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Likeness of two fingerprints from 0 to 1; that of two empty ones is 1, NULL counts as empty."""

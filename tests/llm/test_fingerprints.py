@@ -46,10 +46,10 @@ def test_columns_get_the_same_fingerprints_in_any_company(spark):
     rows = [(x, y, "x") for x, y in zip([*texts, *texts], [*texts[1:], "a", *texts[::-1]])]
     docs = spark.createDataFrame(rows, "text string, other string, found string")
     found = docs.select("text", "other", fp.fingerprints("text", "other").alias("f"))
-    found = found.withColumn("like", fp.likeness(F.col("f")[0], F.col("f")[1]))
+    found = found.withColumn("like", fp.likeness(F.col("f.fingerprint")[0], F.col("f.fingerprint")[1]))
     alone = {x: fp.fingerprint_array(pa.array([x], pa.string()))[0].as_py() for x in texts}
     for r in found.collect():
-        assert r["f"] == [alone[r["text"]], alone[r["other"]]]
-        assert r["like"] == likeness(r["text"] or "", r["other"] or "")
+        assert r["f"]["fingerprint"] == [alone[r["text"]], alone[r["other"]]]
+        assert r["f"]["likeness"] == [1, r["like"]] and r["like"] == likeness(r["text"] or "", r["other"] or "")
     assert docs.limit(0).select(fp.fingerprints("text")).count() == 0
 
