@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesframe.loads.store import SEQ, CommittedFolder, wall_time
+from salesframe.loads.store import SEQ, Commit, CommittedFolder, rows_of_keys, wall_time
 from salesframe.operators.versions import latest_version
 
 
@@ -30,8 +30,8 @@ class AppendTarget:
     def apply(self, batch: DataFrame) -> int:
         """Add the batch rows loaded after the target's highest load instant; returns rows added.
 
-        An empty target takes every batch row. The rows to add are counted
-        first; a batch that adds nothing (such as a replay) writes nothing.
+        An empty target takes every batch row. Rows are counted while they are
+        written; a batch that adds nothing (such as a replay) is not committed.
         """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
@@ -39,13 +39,10 @@ class AppendTarget:
         rows = batch.select(*self.schema.fieldNames())
         if cursor is not None:
             rows = rows.where(F.col(self.loaded_col) > wall_time(cursor))
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(self.loaded_col).alias("hw")).first()
-        if stats["n"] == 0:
-            return 0
-        self.folder.write_part(rows, "data", seq)
-        high_water = stats["hw"] if cursor is None or (stats["hw"] is not None and stats["hw"] > cursor) else cursor
-        self.folder.commit(seq, stats["n"], high_water)
-        return stats["n"]
+        n, latest = self.folder.write_counted(rows, "data", seq, self.loaded_col)
+        if n:
+            self.folder.commit(seq, n, latest or cursor)
+        return n
 
     def read(self) -> DataFrame:
         self.folder.refresh()
@@ -83,27 +80,24 @@ class UpsertTarget:
         self.version = version
         self.compact_every = compact_every
 
-    def _parts(self, last) -> DataFrame:
+    def _parts(self, last: Commit) -> DataFrame:
         return self.folder.read_parts("state", self.schema, last.seq, since=last.base_seq, keep_seq=True)
 
     def apply(self, batch: DataFrame) -> int:
         """Merge one batch; returns the number of keys added or replaced.
 
-        The changed rows are written first and counted from the written part,
-        so they are computed once; a batch with no change commits nothing.
+        The batch's latest rows are stored first. Stored rows of other keys are
+        left where they are, so a small batch shuffles nothing of the state. A
+        batch with no change commits nothing.
         """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
         incoming = latest_version(batch.select(*self.schema.fieldNames()), self.key, self.version)
         if last is not None:
-            # Keep a row unless a stored row of its key is as new or newer.
-            stored = self._parts(last).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_version"))
-            covered = (F.col(self.key) == F.col("_key")) & (
-                F.col(self.version).isNull() | (F.col("_version") >= F.col(self.version))
-            )
-            incoming = incoming.join(stored, covered, "left_anti")
-        self.folder.write_part(incoming, "state", seq)
-        n = self.folder.read_parts("state", self.schema, seq, only=seq).count()
+            incoming, n, _ = self.folder.stage(incoming)
+            if n:
+                incoming = self._changed(incoming, n, last)
+        n, _ = self.folder.write_counted(incoming, "state", seq)
         if n == 0:
             return 0
         base = seq if last is None else last.base_seq
@@ -112,6 +106,13 @@ class UpsertTarget:
             self._compact()
         return n
 
+    def _changed(self, incoming: DataFrame, n: int, last: Commit) -> DataFrame:
+        """Rows of a batch of which no stored row of the same key is as new or newer."""
+        stored = rows_of_keys(self._parts(last).select(self.key, self.version), incoming, self.key, n)
+        stored = stored.toDF("_key", "_version")
+        covered = (F.col(self.key) == F.col("_key")) & (F.col(self.version).isNull() | (F.col("_version") >= F.col(self.version)))
+        return incoming.join(stored, covered, "left_anti")
+
     def _compact(self) -> None:
         """Write the resolved state as a new base part, as its own committed step."""
         last = self.folder.last_commit()

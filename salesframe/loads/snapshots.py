@@ -3,17 +3,16 @@
 Every version row carries ``valid_from`` and ``valid_to``; the interval is
 half-open and ``valid_to`` is NULL on the open version. Two change rules:
 
-* by timestamp: a state row whose update instant is strictly newer than the
-  open version's closes it at that instant and opens a new version from it;
-* by content: a state row whose tracked columns differ from the open
-  version's (NULL equal to NULL) closes it at the run instant and opens a new
-  version from the run instant.
-
-A key that is new opens a version; a key missing from a run stays open. The
-history is stored in two parts: closed versions, appended once per run and
-never rewritten, and the set of open versions, rewritten per run. A run
-therefore costs the open set plus the run's state, not the whole history.
-Replaying a run finds nothing to change.
+* by timestamp: a row whose update instant is strictly newer than the open
+  version's closes it at that instant and opens a new version from it;
+* by content: a row whose tracked columns differ from the open version's (NULL
+  equal to NULL) closes it at the run instant and opens a new version from it.
+
+A key that is new opens a version; a key missing from a run stays open. A run
+stores only the versions it opens, as these also tell when the ones before them
+ended; a run without changes stores nothing. Every few runs the versions
+collected so far are settled: closed ones are put away for good, and the open
+ones become the base that the next runs are compared with.
 """
 
 from __future__ import annotations
@@ -21,75 +20,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from salesframe.loads.store import CommittedFolder, wall_time
+from salesframe.loads.store import SEQ, Commit, CommittedFolder, rows_of_keys, wall_time
+from salesframe.operators.versions import latest_version
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
-def _differs(cols: Sequence[str]) -> Column:
-    """Any tracked column differs between state ``s`` and open version ``o``, NULL equal to NULL."""
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"o.{c}"))
-    return ~same
-
-
-def snapshot_step(
-    open_versions: DataFrame,
-    state: DataFrame,
-    key: str,
-    cols: Sequence[str],
-    updated_at: str | None = None,
-    run_at: dt.datetime | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """One snapshot run; returns (versions closed by this run, open versions after it).
+class SnapshotTable:
+    """A stored type-2 history that takes one source state per run.
 
-    ``state`` holds one row per key with ``cols`` (and ``updated_at`` for the
-    timestamp rule). With ``updated_at`` the timestamp rule applies, otherwise
-    the content rule at ``run_at``.
+    With ``updated_at`` the timestamp rule applies, otherwise the content rule.
+    The update instant must be one that never falls behind, such as the instant
+    of extraction: rows older than the latest one of earlier runs are not read.
     """
-    value_cols = list(dict.fromkeys([*cols, *([updated_at] if updated_at else [])]))
-    s = state.select(key, *value_cols).alias("s")
-    o = open_versions.alias("o")
-    joined = s.join(o, F.col(f"s.{key}") == F.col(f"o.{key}"), "full_outer")
-    has_state = F.col(f"s.{key}").isNotNull()
-    has_open = F.col(f"o.{key}").isNotNull()
-    if updated_at is not None:
-        changed = has_state & (~has_open | (F.col(f"s.{updated_at}") > F.col(f"o.{updated_at}")))
-        start = F.col(f"s.{updated_at}")
-    else:
-        changed = has_state & (~has_open | _differs(cols))
-        start = wall_time(run_at)
-    marked = joined.withColumn("_changed", changed).withColumn("_start", start)
-
-    closed = marked.where(F.col("_changed") & has_open).select(
-        F.col(f"o.{key}").alias(key),
-        *[F.col(f"o.{c}").alias(c) for c in value_cols],
-        F.col(f"o.{VALID_FROM}").alias(VALID_FROM),
-        F.col("_start").alias(VALID_TO),
-    )
-    kept = marked.where(~F.col("_changed") & has_open).select(
-        F.col(f"o.{key}").alias(key),
-        *[F.col(f"o.{c}").alias(c) for c in value_cols],
-        F.col(f"o.{VALID_FROM}").alias(VALID_FROM),
-        F.col(f"o.{VALID_TO}").alias(VALID_TO),
-    )
-    opened = marked.where(F.col("_changed")).select(
-        F.col(f"s.{key}").alias(key),
-        *[F.col(f"s.{c}").alias(c) for c in value_cols],
-        F.col("_start").alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    )
-    return closed, kept.unionByName(opened)
-
-
-class SnapshotTable:
-    """A stored type-2 history that takes one source state per run."""
 
     def __init__(
         self,
@@ -99,33 +47,90 @@ class SnapshotTable:
         cols: Sequence[str],
         schema: StructType,
         updated_at: str | None = None,
+        settle_every: int = 16,
     ):
         self.folder = CommittedFolder(spark, root)
         self.key = key
         self.cols = list(cols)
         self.updated_at = updated_at
-        value_cols = list(dict.fromkeys([*cols, *([updated_at] if updated_at else [])]))
+        self.settle_every = settle_every
+        self.value_cols = list(dict.fromkeys([*cols, *([updated_at] if updated_at else [])]))
         fields = {f.name: f for f in schema.fields}
-        self.schema = StructType(
-            [fields[key], *[fields[c] for c in value_cols]]
-            + [StructField(VALID_FROM, TimestampNTZType()), StructField(VALID_TO, TimestampNTZType())]
-        )
+        self.opened = StructType([fields[key], *[fields[c] for c in self.value_cols], StructField(VALID_FROM, TimestampNTZType())])
+        self.schema = StructType([*self.opened.fields, StructField(VALID_TO, TimestampNTZType())])
 
-    def run(self, state: DataFrame, run_at: dt.datetime | None = None) -> None:
-        """Apply one run's state (one row per key); resumes after the last committed run."""
+    def run(self, state: DataFrame, run_at: dt.datetime | None = None) -> int:
+        """Apply one run's state; returns the number of versions opened.
+
+        By timestamp, ``state`` may hold several rows per key, of which the
+        newest counts, and any rows of earlier runs; by content it holds one
+        row per key, and ``run_at`` is needed.
+        """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
-        open_now = self.folder.read_parts("open", self.schema, None if last is None else last.seq, only=None if last is None else last.seq)
-        closed, open_after = snapshot_step(open_now, state, self.key, self.cols, self.updated_at, run_at)
-        self.folder.write_part(closed, "closed", seq)
-        self.folder.write_part(open_after, "open", seq)
-        self.folder.commit(seq)
+        rows, start = self.unseen(state), wall_time(run_at)
+        if self.updated_at is not None:
+            rows, start = latest_version(rows, self.key, self.updated_at), F.col(self.updated_at)
+        if last is not None:
+            rows = self._changed(rows, last)
+        n, latest = self.folder.write_counted(rows.withColumn(VALID_FROM, start), "opened", seq, self.updated_at)
+        if n:
+            self.folder.commit(seq, n, latest or (last and last.high_water), base_seq=None if last is None else last.base_seq)
+            if seq - (self.folder.last_commit().base_seq or 0) >= self.settle_every:
+                self._settle()
+        return n
+
+    def unseen(self, state: DataFrame) -> DataFrame:
+        """Rows of a state that earlier runs cannot have seen, by their update instant; all without one."""
+        rows, last = state.select(self.key, *self.value_cols), self.folder.last_commit()
+        if self.updated_at is None or last is None or last.high_water is None:
+            return rows
+        return rows.where(F.col(self.updated_at).isNull() | (F.col(self.updated_at) >= wall_time(last.high_water)))
+
+    def _changed(self, rows: DataFrame, last: Commit) -> DataFrame:
+        """Rows whose key has no open version, or one that they replace."""
+        stored = self._unsettled(last)
+        if self.updated_at is not None:
+            rows, n, _ = self.folder.stage(rows)
+            stored = rows_of_keys(stored, rows, self.key, n)
+        open_now = stored.groupBy(F.col(self.key).alias("_key")).agg(F.max_by(F.struct(*self.value_cols), SEQ).alias("_open"))
+        joined = rows.join(open_now, F.col(self.key) == F.col("_key"), "left")
+        if self.updated_at is not None:
+            replaces = F.col(self.updated_at) > F.col(f"_open.{self.updated_at}")
+        else:
+            replaces = ~F.struct(*self.cols).eqNullSafe(F.struct(*[F.col(f"_open.{c}").alias(c) for c in self.cols]))
+        return joined.where(F.col("_key").isNull() | replaces).select(self.key, *self.value_cols)
+
+    def _unsettled(self, last: Commit) -> DataFrame:
+        """Versions that were open at the last settlement, and those opened since."""
+        since = 1 if last.base_seq is None else last.base_seq + 1
+        opened = self.folder.read_parts("opened", self.opened, last.seq, since=since, keep_seq=True)
+        if last.base_seq is None:
+            return opened
+        return self.folder.read_parts("open", self.opened, last.seq, only=last.base_seq, keep_seq=True).unionByName(opened)
+
+    def _versions(self, last: Commit) -> DataFrame:
+        """Unsettled versions with their ends: each lasts until the next one of its key begins."""
+        runs = Window.partitionBy(self.key).orderBy(SEQ)
+        ends = self._unsettled(last).withColumn(VALID_TO, F.lead(VALID_FROM).over(runs))
+        return ends.withColumn("_open", F.lead(SEQ).over(runs).isNull()).drop(SEQ)
+
+    def _settle(self) -> None:
+        """Put closed versions away and make the open ones the new base, as a committed step of its own."""
+        last = self.folder.last_commit()
+        seq = last.seq + 1
+        versions = self._versions(last)
+        self.folder.write_part(versions.where("not _open").drop("_open"), "closed", seq)
+        self.folder.write_part(versions.where("_open").drop("_open", VALID_TO), "open", seq)
+        self.folder.commit(seq, None, last.high_water, base_seq=seq)
 
     def read(self) -> DataFrame:
-        """Every version: closed ones of all committed runs and the current open ones."""
+        """Every version, closed or open, of all committed runs."""
         self.folder.refresh()
         last = self.folder.last_commit()
         if last is None:
-            return self.folder.read_parts("open", self.schema, None)
-        closed = self.folder.read_parts("closed", self.schema, last.seq)
-        return closed.unionByName(self.folder.read_parts("open", self.schema, last.seq, only=last.seq))
+            return self.folder.read_parts("closed", self.schema, None)
+        versions = self._versions(last).drop("_open")
+        if last.base_seq is None:
+            return versions
+        return versions.unionByName(self.folder.read_parts("closed", self.schema, last.base_seq))

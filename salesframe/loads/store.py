@@ -10,9 +10,10 @@ resumes from the last commit.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
@@ -98,6 +99,19 @@ class CommittedFolder:
         """Write ``df`` as the data of sequence number ``seq`` in ``part``, replacing a stopped attempt."""
         df.write.mode("overwrite").parquet(self.path(f"{part}/{SEQ}={seq}"))
 
+    def write_counted(self, df: DataFrame, part: str, seq: int, latest: str | None = None) -> tuple[int, dt.datetime | None]:
+        """Write as ``write_part`` does; returns the number of rows and the greatest ``latest``, counted on the way."""
+        seen = Observation()
+        greatest = F.max(latest).cast("string") if latest else F.lit(None).cast("string")
+        self.write_part(df.observe(seen, F.count(F.lit(1)).alias("n"), greatest.alias("latest")), part, seq)
+        found = seen.get
+        return found.get("n") or 0, dt.datetime.fromisoformat(found["latest"]) if found.get("latest") else None
+
+    def stage(self, df: DataFrame, latest: str | None = None) -> tuple[DataFrame, int, dt.datetime | None]:
+        """Store a batch, in place of the one before, so that it is computed once and its size is known."""
+        n, greatest = self.write_counted(df, "incoming", 0, latest)
+        return self.spark.read.schema(df.schema).parquet(self.path(f"incoming/{SEQ}=0")), n, greatest
+
     def read_parts(
         self, part: str, schema: StructType, upto: int | None, only: int | None = None, since: int | None = None,
         keep_seq: bool = False,
@@ -123,3 +137,18 @@ class CommittedFolder:
                 cond = cond & (F.col(SEQ) >= since)
         df = df.where(cond)
         return df if keep_seq else df.drop(SEQ)
+
+
+#: Batches of up to so many keys are sent to every task.
+SMALL_BATCH = 100_000
+
+
+def rows_of_keys(stored: DataFrame, batch: DataFrame, key: str, n: int) -> DataFrame:
+    """Stored rows whose key occurs in a batch of ``n`` rows.
+
+    A small batch goes to where the stored rows are, so that they need not be
+    shuffled; they are then few enough to be sent on.
+    """
+    keys = batch.select(F.col(key).alias("_batch_key"))
+    found = stored.join(F.broadcast(keys) if n <= SMALL_BATCH else keys, F.col(key) == F.col("_batch_key"), "left_semi")
+    return F.broadcast(found) if n <= SMALL_BATCH else found

@@ -6,6 +6,8 @@ schema configured a relation goes to the session's current database.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.sources.raw import check_columns, table_path
@@ -56,7 +58,25 @@ def publish_view(spark: SparkSession, select_sql: str, name: str, schema: str |
 
 
 def publish_table(df: DataFrame, name: str, schema: str | None = None) -> str:
-    """Store ``df`` as a parquet table, replacing all earlier contents; returns its name."""
-    target = f"{quote(resolve_schema(df.sparkSession, schema))}.{quote(name)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    """Store ``df`` as a parquet table, replacing all earlier contents; returns its name.
+
+    The new rows go to a folder of their own, and the name is switched to it
+    when they are complete: a write that fails leaves the table as it was, and
+    ``df`` may read the table that it replaces. Folders of earlier versions
+    stay for queries that still read them.
+    """
+    spark = df.sparkSession
+    database = resolve_schema(spark, schema)
+    target = f"{quote(database)}.{quote(name)}"
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    written = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(target):
+        current = spark.catalog.getTable(target)
+        if current.tableType == "EXTERNAL" and spark.table(target).schema == written:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(target)
+            return target
+        spark.sql(f"DROP {'VIEW' if current.tableType == 'VIEW' else 'TABLE'} {target}")
+    spark.catalog.createTable(target, path=folder, source="parquet", schema=written)
     return target

@@ -109,3 +109,68 @@ def test_check_snapshot_compares_nulls_as_equal(spark):
     table.run(spark.createDataFrame([("a", None, None)], state_schema), t(3))
     got = sorted((r["id"], r["stage"], r["valid_from"], r["valid_to"]) for r in table.read().collect())
     assert got == [("a", None, t(1), None), ("b", "x", t(1), t(2)), ("b", "y", t(2), None)]
+
+
+def test_a_small_batch_leaves_the_stored_state_where_it_is(spark, monkeypatch):
+    target = UpsertTarget(spark, tempfile.mkdtemp(prefix="upsert-plan-"), SCHEMA)
+    target.apply(spark.createDataFrame([(f"k{i}", "x", None, t(1)) for i in range(50)], SCHEMA))
+    batch = spark.createDataFrame([("k1", "y", None, t(2)), ("k2", "old", None, t(1)), ("new", "z", None, t(1))], SCHEMA)
+    staged, n, _ = target.folder.stage(batch)
+    changed = target._changed(staged, n, target.folder.last_commit())
+    assert "Exchange hashpartitioning" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["id"] for r in changed.collect()) == ["k1", "new"]
+    # A batch that is too large to send around gives the same rows.
+    monkeypatch.setattr("salesframe.loads.store.SMALL_BATCH", 0)
+    assert target.apply(batch) == 2 and target.apply(batch) == 0
+    assert {r["id"]: r["stage"] for r in target.read().collect() if r["id"] in ("k1", "k2", "new")} == {"k1": "y", "k2": "x", "new": "z"}
+
+
+def test_an_append_reads_its_batch_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    target = AppendTarget(spark, tempfile.mkdtemp(prefix="append-once-"), SCHEMA)
+    batch = spark.createDataFrame([("a", "x", None, t(1)), ("b", "x", None, t(2))], SCHEMA)
+    assert target.apply(batch.mapInPandas(count, SCHEMA)) == 2
+    assert read.value == 2
+    assert target.apply(spark.createDataFrame([], SCHEMA)) == 0
+
+
+def _opened_rows(table: SnapshotTable) -> int:
+    """Rows stored by all runs, settled or not."""
+    return table.folder.spark.read.parquet(table.folder.path("opened")).count()
+
+
+def test_a_run_without_changes_stores_no_versions(spark):
+    state = "id string, stage string, amount decimal(18,2)"
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-same-"), "id", ["stage", "amount"], SCHEMA)
+    rows_now = [(f"k{i}", "x", None) for i in range(20)]
+    assert table.run(spark.createDataFrame(rows_now, state), t(1)) == 20
+    assert table.run(spark.createDataFrame(rows_now, state), t(2)) == 0
+    assert table.run(spark.createDataFrame([*rows_now[1:], ("k0", "y", None)], state), t(3)) == 1
+    assert _opened_rows(table) == 21
+
+
+def test_settled_versions_read_the_same(spark):
+    runs = [[("a", "x", None, t(1)), ("b", "x", None, t(1))], [("a", "y", None, t(2))], [("a", "y", None, t(2)), ("c", "x", None, t(3))]]
+    runs += [[("a", "z", None, t(4)), ("a", "y", None, t(3, 5)), ("b", "w", None, t(5))], [("b", "v", None, t(6))]]
+    found = []
+    for settle_every in (2, 100):
+        table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-settle-"), "id", ["stage"], SCHEMA, "systemmodstamp", settle_every)
+        for run in runs:
+            table.run(spark.createDataFrame(run, SCHEMA))
+            assert table.run(spark.createDataFrame(run, SCHEMA)) == 0
+        found.append(sorted(map(repr, table.read().collect())))
+    assert found[0] == found[1] and len(found[0]) == 7
+
+
+def test_a_timestamp_run_asks_the_files_for_newer_rows_only(spark, tmp_path):
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-push-"), "id", ["stage"], SCHEMA, "systemmodstamp")
+    table.run(spark.createDataFrame([("a", "x", None, t(3))], SCHEMA))
+    spark.createDataFrame([("a", "x", None, t(3)), ("b", "x", None, t(4))], SCHEMA).write.parquet(str(tmp_path / "rows"))
+    plan = table.unseen(spark.read.parquet(str(tmp_path / "rows")))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(systemmodstamp,2024-01-03" in plan.split("PushedFilters")[1]
