@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs."""
 
-from salesframe.functions.keys import NULL_KEY_PART, surrogate_key, with_surrogate_key
-from salesframe.functions.stages import ACCEPTED_STAGES, WON_STAGE, is_won_stage, when_won
+from salesframe.functions.keys import NULL_KEY_PART, surrogate_key
+from salesframe.functions.stages import ACCEPTED_STAGES, WON_STAGE, is_won_stage
 from salesframe.functions.text import (
     email_domain,
     email_key,
@@ -10,7 +10,7 @@ from salesframe.functions.text import (
     strip_space,
     website_domain,
 )
-from salesframe.functions.time import PROJECT_TIME_ZONE, seconds_between, to_project_time, utc_to_local
+from salesframe.functions.time import PROJECT_TIME_ZONE, seconds_between, utc_to_local
 
 __all__ = [
     "ACCEPTED_STAGES",
@@ -25,9 +25,6 @@ __all__ = [
     "seconds_between",
     "strip_space",
     "surrogate_key",
-    "to_project_time",
     "utc_to_local",
     "website_domain",
-    "when_won",
-    "with_surrogate_key",
 ]

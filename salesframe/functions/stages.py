@@ -28,12 +28,3 @@ def is_won_stage(stage: str | Column = "stagename") -> Column:
     """True when the stage is exactly 'Closed Won' (case and spaces matter); NULL stays NULL."""
     c = F.col(stage) if isinstance(stage, str) else stage
     return c == F.lit(WON_STAGE)
-
-
-def when_won(value: str | Column, stage: str | Column = "stagename", otherwise=None) -> Column:
-    """``value`` for won rows; otherwise NULL, or ``otherwise`` when given."""
-    v = F.col(value) if isinstance(value, str) else value
-    expr = F.when(is_won_stage(stage), v)
-    if otherwise is not None:
-        expr = expr.otherwise(otherwise if isinstance(otherwise, Column) else F.lit(otherwise))
-    return expr

@@ -82,10 +82,6 @@ class CommittedFolder:
             return None
         return Commit(row[SEQ], row["n_rows"], row["high_water"], row["base_seq"])
 
-    def next_seq(self) -> int:
-        last = self.last_commit()
-        return 1 if last is None else last.seq + 1
-
     def commit(self, seq: int, n_rows: int | None = None, high_water=None, base_seq: int | None = None) -> None:
         """Record ``seq`` as complete; done last, after its data is written."""
         values = (F.lit(n_rows), wall_time(high_water), F.lit(base_seq))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,70 +53,34 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str], count_name: str
     )
 
 
-def count_orphans(child: DataFrame, col: str, parent: DataFrame, field: str = "id") -> DataFrame:
-    """One row: child rows with a non-NULL ``col`` and how many of them have no parent.
-
-    The parent keys are deduplicated, then left-joined, so each child row is
-    counted once however often its parent repeats.
-    """
-    keys = (
-        parent.where(F.col(field).isNotNull())
-        .select(F.col(field).alias("_parent_key"))
-        .distinct()
-        .withColumn("_found", F.lit(True))
-    )
-    refs = child.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-    return refs.join(keys, F.col("_ref") == F.col("_parent_key"), "left").agg(
-        F.count(F.lit(1)).alias("n_checked"),
-        F.count(F.when(F.col("_found").isNull(), 1)).alias("n_orphans"),
-    )
+#: Longer texts are compared by their digest, which takes as many characters.
+LONG_VALUE = 64
 
 
 def table_cells(df: DataFrame, table_name: str) -> DataFrame:
-    """Unpivot a table to one row per cell: (table_name, pos, column_name, value as text).
-
-    Values keep their own type's text form, so strings are compared exactly.
-    """
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for i, c in enumerate(df.columns)
-        ]
-    )
-    return df.select(F.explode(cells).alias("cell")).select(F.lit(table_name).alias("table_name"), "cell.*")
+    """Unpivot a table to one row per cell: (table_name, column_name, value as text that is equal where values are)."""
+    # Adding zero makes -0.0 the same as 0.0.
+    values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema]
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")) for c, v in zip(df.columns, values)])
+    short = F.when(F.length("cell.value") >= LONG_VALUE, F.sha2("cell.value", 256)).otherwise(F.col("cell.value"))
+    return df.select(F.explode(cells).alias("cell")).select(F.lit(table_name).alias("table_name"), "cell.column_name", short.alias("value"))
 
 
-def profile_cells(cells: DataFrame) -> DataFrame:
-    """Row count, NULL count, distinct non-NULL count and NULL share per (table, column).
+def profile_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Row count, NULL count, distinct non-NULL count and NULL share of each of ``columns`` (table_name, column_name).
 
     Two plain aggregations instead of a distinct aggregate: first per
     (column, value), which partial aggregation shrinks map-side however often
     a value repeats, then per column. Every row yields one cell per column, so
-    a column's cell count is its table's row count.
+    a column's cell count is its table's row count. A table without rows has
+    counts of 0 and no share.
     """
-    per_value = cells.groupBy("table_name", "pos", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_value.groupBy("table_name", "pos", "column_name")
-        .agg(
-            F.sum("_n").alias("n_rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_nulls"),
-            F.count("value").alias("n_distinct"),
-        )
-        .select(
-            "table_name",
-            "column_name",
-            "n_rows",
-            "n_nulls",
-            "n_distinct",
-            (F.col("n_nulls") / F.col("n_rows")).cast("double").alias("null_share"),
-            "pos",
-        )
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("n_nulls"), F.count("value").alias("n_distinct")
     )
-
-
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Row count, NULL count, distinct non-NULL count and NULL share of every column of one table."""
-    return profile_cells(table_cells(df, table_name))
+    found = columns.join(counts, ["table_name", "column_name"], "left").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
+    return found.withColumn("null_share", F.try_divide(F.col("n_nulls").cast("double"), F.col("n_rows").cast("double")))
 
 
 def count_orphans_by_link(refs: DataFrame, keys: DataFrame, links: DataFrame) -> DataFrame:

@@ -24,11 +24,6 @@ def latest_version(df: DataFrame, key: str = "id", order: str = "systemmodstamp"
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows taken once."""
-    return df.dropDuplicates()
-
-
 def distinct_by_key(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per key, for tables whose rows equal in ``key`` are identical copies."""
     return df.dropDuplicates([key])

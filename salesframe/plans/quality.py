@@ -81,8 +81,9 @@ def profile_column_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The cells of all tables are profiled together in one plan.
     """
-    cells = _union([checks.table_cells(raw(spark, base_dir, t), t) for t in RAW_TABLES])
-    return checks.profile_cells(cells).drop("pos")
+    tables = {t: raw(spark, base_dir, t) for t in RAW_TABLES}
+    columns = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    return checks.profile_cells(_union([checks.table_cells(df, t) for t, df in tables.items()]), columns)
 
 
 def check_all_references(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw table schemas, readers and static lookup files."""
 
-from salesframe.sources.raw import MissingColumnError, read_lookup_csv, read_raw, read_raw_tables, table_path
+from salesframe.sources.raw import MissingColumnError, read_lookup_csv, read_raw, table_path
 from salesframe.sources.schemas import ID_COLUMNS, RAW_DDL, RAW_TABLES, raw_columns, raw_schema
 
 __all__ = [
@@ -12,6 +12,5 @@ __all__ = [
     "raw_schema",
     "read_lookup_csv",
     "read_raw",
-    "read_raw_tables",
     "table_path",
 ]

@@ -48,11 +48,6 @@ def read_raw(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_raw_tables(spark: SparkSession, base_dir: str, tables) -> dict[str, DataFrame]:
-    """Read several raw tables, keyed by table name."""
-    return {t: read_raw(spark, base_dir, t) for t in tables}
-
-
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a small static CSV lookup (with a header row) under a declared schema.
 
