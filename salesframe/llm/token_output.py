@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,35 @@ MEMORY_WORDS = 800_000
 #: Words that go to the tokenizer as one string.
 JOINED_WORDS = 4_000
 
-#: A space inside a longer run of white space, where a text must not be cut.
-INNER_SPACE = re.compile(r"\s (?:\s|$)")
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: White space between words that is more than one character, so that it must not be cut anywhere.
+LONG_SPACE = re.compile(r"\s\s")
+#: Where a text can be cut: before a single space, and after a single line break.
+WORD_START = re.compile(r"(?<=\S)(?= \S)|(?<=\S\n)(?=\S)")
+#: Stands before words that no space leads. Texts that hold it are encoded whole.
+NO_SPACE = "\x01"
+LINE_START = f"\n {NO_SPACE}"
+
+#: How byte-level pieces write a space.
+SPACE_LETTER = "\u0120"
 
 BLOCK = "part int, ids_before bigint, doc_ids array<{id}>, lengths array<bigint>, ranking binary, control binary, bytes binary"
 #: Byte counts of the four numbers that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 
+class Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
     Right for tokenizers that never merge across the start of a space-led
-    word, as byte-level BPE does.
+    word or of a line, as byte-level BPE does.
     """
 
     def __init__(self, path: str):
@@ -50,10 +66,13 @@ class WordEncoder:
         self.mark_id, self.mark = next(
             (i, t.content) for i, t in sorted(self.tokenizer.get_added_tokens_decoder().items()) if t.special
         )
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_LETTER)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
@@ -61,44 +80,60 @@ class WordEncoder:
         """Ids of all texts, and how many each has."""
         if len(self.number) > MEMORY_WORDS:
             self._forget()
-        number, seen = self.number, len(self.number)
-        words: list[int] = []
-        sizes = []
+        seen, words, sizes = len(self.number), [], []
         for text in texts:
-            if INNER_SPACE.search(text):
-                first, *rest = WORD_START.split(text)
-                rest = [x[1:] for x in rest]
+            if NO_SPACE in text:
+                some = [NO_SPACE + text]
+            elif LONG_SPACE.search(text):
+                some = [x[1:] if x.startswith(" ") else NO_SPACE + x for x in WORD_START.split(text)]
             else:
-                first, *rest = text.split(" ")
-            # Words are kept without the space before them, and a text's first word, which has none, with one.
-            words.append(number.setdefault(" " + first, len(number)))
-            words += [number.setdefault(x, len(number)) for x in rest]
-            sizes.append(len(rest) + 1)
-        if len(number) > seen:
-            self._learn(list(number)[seen:])
-        index = np.array(words, np.int64)
+                some = (NO_SPACE + text.replace("\n", LINE_START)).split(" ")
+            words += some
+            sizes.append(len(some))
+        index = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if len(self.number) > seen:
+            self._learn(list(islice(self.number, seen, None)))
         counts = np.diff(self.bounds)[index]
         at = np.arange(int(counts.sum())) + np.repeat(self.bounds[index] - np.cumsum(counts) + counts, counts)
         return self.ids[at], np.add.reduceat(counts, np.cumsum([0, *sizes[:-1]])) if sizes else np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        parts = [x[1:] if x.startswith(" ") else " " + x for x in words]
         found, counts = [self.ids], [np.diff(self.bounds)]
-        for i in range(0, len(parts), JOINED_WORDS):
-            some = parts[i : i + JOINED_WORDS]
-            text = self.mark.join(some)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            marks = np.flatnonzero(ids == self.mark_id)
-            if len(marks) == len(some) - 1:
-                found.append(np.delete(ids, marks))
-                counts.append(np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1)
-            else:  # a word holds the mark itself
-                each = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-                found.append(np.array([y for x in each for y in x], np.uint32))
-                counts.append(np.array([len(x) for x in each], np.int64))
+        for i in range(0, len(words), JOINED_WORDS):
+            some = words[i : i + JOINED_WORDS]
+            # A space before a word tells where it begins; only words with more spaces, or none, need marks between them.
+            apart = [" " in x or x.startswith(NO_SPACE) for x in some]
+            plain, sizes, ids = ~np.array(apart), np.zeros(len(some), np.int64), [np.zeros(0, np.uint32)] * 2
+            if not all(apart):
+                ids[1], sizes[plain] = self._spaced([" " + x for x, a in zip(some, apart) if not a])
+            if any(apart):
+                ids[0], sizes[~plain] = self._marked([x[1:] if x.startswith(NO_SPACE) else " " + x for x, a in zip(some, apart) if a])
+            both = np.empty(int(sizes.sum()), np.uint32)
+            easy = np.repeat(plain, sizes)
+            both[~easy], both[easy] = ids
+            found.append(both)
+            counts.append(sizes)
         self.ids = np.concatenate(found)
         self.bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _spaced(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that each begin with their only space, and how many each has."""
+        (ids,) = self._encoded(["".join(parts)])
+        begins = np.flatnonzero(self.begins_word[ids])
+        return (ids, np.diff(begins, append=len(ids))) if len(begins) == len(parts) else self._marked(parts)
+
+    def _marked(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words, and how many each has."""
+        (ids,) = self._encoded([self.mark.join(parts)])
+        marks = np.flatnonzero(ids == self.mark_id)
+        if len(marks) == len(parts) - 1:
+            return np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1
+        each = self._encoded(parts)  # a word holds the mark itself
+        return np.concatenate(each), np.array([len(x) for x in each], np.int64)
+
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
