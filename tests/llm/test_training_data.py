@@ -115,13 +115,16 @@ def test_mix_meets_the_targets(docs, empty):
     assert mixing.mix_sources(empty.select("doc_id", "source", F.lit(1).alias("size")), "1").count() == 0
 
 
-def test_search_equals_scoring_everything(docs):
+@pytest.mark.parametrize("query_terms, shard_docs", [(200_000, 32_768), (60, 10)])
+def test_search_equals_scoring_everything(docs, empty, monkeypatch, query_terms, shard_docs):
+    monkeypatch.setattr(search, "QUERY_TERMS", query_terms)
+    monkeypatch.setattr(search, "SHARD_DOCS", shard_docs)
     counts = {r["doc_id"]: Counter(words(r["text"])) for r in docs.collect()}
     n, sizes = len(counts), {i: sum(c.values()) for i, c in counts.items()}
     mean, held = sum(sizes.values()) / n, Counter(w for c in counts.values() for w in c)
     found = search.top_documents(docs, docs.where("doc_id % 9 = 0"), 5).collect()
     for q in range(0, n, 9):
-        scores = []
+        scores = {}
         for i, c in counts.items():
             parts = [
                 math.log1p((n - held[w] + 0.5) / (held[w] + 0.5)) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sizes[i] / mean))
@@ -129,9 +132,14 @@ def test_search_equals_scoring_everything(docs):
                 if w in c
             ]
             if parts:
-                scores.append(sum(parts))
-        got = sorted((r["score"] for r in found if r["query_id"] == q), reverse=True)
-        assert got == pytest.approx(sorted(scores, reverse=True)[:5], rel=1e-4)
+                scores[i] = sum(parts)
+        got = {r["place"]: (r["doc_id"], r["score"]) for r in found if r["query_id"] == q}
+        best = sorted(scores.values(), reverse=True)[:5]
+        assert [got[k][1] for k in sorted(got)] == pytest.approx(best, rel=1e-4)
+        assert all(scores[i] == pytest.approx(score, rel=1e-4) for i, score in got.values())
+        # Copies of one text score the same, and go by their ids.
+        assert all(got[k][0] < got[k + 1][0] for k in got if k + 1 in got and got[k][1] == got[k + 1][1])
+    assert search.top_documents(empty, docs).count() == search.top_documents(docs, empty).count() == 0
 
 
 def test_piece_counts_equal_greedy_matching():
