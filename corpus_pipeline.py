@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +17,38 @@ from salesframe.llm import decontaminate, mixing, near_duplicates, quality, toke
 from salesframe.session import new_run_dir
 
 
+def name_rows(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``doc``, beside a ``key`` that no other row has.
+
+    Ids may be NULL or repeated, so the place of the row in its file is part
+    of the key, which orders by doc_id first. Rows that don't come from files
+    are written to some.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        folder = new_run_dir(docs.sparkSession, "rows")
+        docs.write.parquet(folder)
+        docs = docs.sparkSession.read.parquet(folder)
+        place = docs.metadataColumn("_metadata")
+    row = F.xxhash64(place["file_path"], place["row_index"]).alias("row")
+    return docs.select(F.struct("doc_id", row).alias("key"), F.struct(*docs.columns).alias("doc"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality model rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(docs, labels.where(~quality.held_out()))
-    return quality.score_quality(docs, model, name="_score").where(F.col("_score") >= quality.LEAST_SCORE).drop("_score")
+    score = max(docs.columns, key=len) + "_score"  # longer than the name of any column
+    return quality.score_quality(docs, model, name=score).where(F.col(score) >= quality.LEAST_SCORE).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep the document with the least id; of rows with one id, any one."""
+    rows = name_rows(docs)
+    groups = near_duplicates.near_duplicates(rows.select("key", "doc.text"), doc_id="key")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(others, "key", "left_anti").select("doc.*")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +60,11 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents until each source has its share of all words."""
-    sizes = docs.select("doc_id", "source", mixing.word_count().alias("size"))
-    copies = mixing.mix_sources(sizes, mixing.ROTATING_WEIGHT).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    rows = name_rows(docs)
+    sizes = rows.select(F.col("key").alias("doc_id"), "doc.source", mixing.word_count("doc.text").alias("size"))
+    copies = mixing.mix_sources(sizes, mixing.ROTATING_WEIGHT).where("copies > 0")
+    repeated = rows.join(copies.select(F.col("doc_id").alias("key"), "copies"), "key")
+    return repeated.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
