@@ -2,15 +2,14 @@
 
 Passages are runs of words, wherever lines begin and end:
 
-* Winnowing finds the places to look at. A fingerprint is the hash of some
-  words in a row; of those that begin within a window of words, only the one
-  whose first word has the least hash is kept. Gram and window together are as
-  long as a passage, so two texts that share a passage keep the same
-  fingerprint of it.
-* Around each fingerprint that occurs more than once, all passages are hashed,
-  and each that is not the first of its kind is cut.
-
-Of equal texts only the first is searched; the others go as a whole.
+* Winnowing finds the places to look at. Of the grams (some words in a row)
+  within a passage, the one whose first word has the least hash is its
+  fingerprint, so equal passages have equal fingerprints.
+* Passages in a row with one fingerprint form a block. A block whose words
+  were all there before is cut as a whole; so most of a copy goes without a
+  look at its passages.
+* Only where different blocks share a fingerprint, their passages are hashed
+  one by one, and each that is not the first of its kind is cut.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesframe.session import cut_lineage
+from salesframe.session import new_run_dir
 
 PASSAGE_WORDS = 50
+#: A key in more than one of so many rows is joined apart from the others; there are fewer of them than this.
+OFTEN = 10_000
 
 SPACE = r"\x20\x09-\x0D"
 _SPACES = " \t\n\x0b\f\r"
@@ -30,12 +31,6 @@ _SPACES = " \t\n\x0b\f\r"
 _END = (1 << 31) - 1
 
 
-def _gram_and_window(passage_words: int) -> tuple[int, int]:
-    """Words of a fingerprint, and of the window that keeps one; a passage is one word shorter than both."""
-    gram = passage_words * 3 // 8 + 1
-    return gram, passage_words - gram + 1
-
-
 def _words(text: str = "text") -> Column:
     return F.split(F.btrim(text, F.lit(_SPACES)), f"[{SPACE}]+")
 
@@ -57,31 +52,77 @@ def _combine(df: DataFrame, name: str, width: int, by: Callable[[Column, Column]
     return df
 
 
-def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
-    """One row per text long enough for a passage: doc_id, doc, same (hash of the text), and its fingerprints (at, gram)."""
-    gram, window = _gram_and_window(passage_words)
-    texts = docs.select("doc_id", _doc().alias("doc"), F.xxhash64("text").alias("same"), _words().alias("words"))
-    hashed = texts.where(F.size("words") >= passage_words).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there."""
+    folder = new_run_dir(df.sparkSession, "repeated-passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _blocks(docs: DataFrame, passage_words: int) -> DataFrame:
+    """One row per text long enough for a passage: doc_id, doc and its blocks.
+
+    The passages of a block begin at the words ``lo`` to ``hi``; ``gram`` is the
+    hash of their fingerprint and ``block`` that of all their words. ``again``
+    tells whether the text has equal blocks.
+    """
+    gram = max(1, passage_words // 5)
+    texts = docs.select("doc_id", _doc().alias("doc"), _words().alias("words")).where(F.size("words") >= passage_words)
+    hashed = texts.withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
+    last = F.size("words") - passage_words
     # The place is in the lower half, so the least entry tells where it is; equal words go by place.
     placed = F.transform("words", lambda x, i: x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
-    least = hashed.withColumn("least", F.slice(placed, 1, F.size("words") - gram + 1))
-    least = _combine(least, "least", window, lambda x, y: F.least(x, y)).withColumn("least", F.array_distinct("least"))
-    found = least.withColumn("at", F.transform("least", lambda x: x.bitwiseAND(F.lit(_END)).cast("int")))
-    grams = F.transform("at", lambda at: F.xxhash64(F.slice("words", at + 1, gram)))
-    return found.select("doc_id", "doc", "same", "at", grams.alias("gram"))
-
-
-def _passages(docs: DataFrame, near: DataFrame, passage_words: int) -> DataFrame:
-    """Hashes of all passages that hold one of the fingerprints at ``near``: doc_id, doc, at and hash."""
-    texts = docs.withColumn("doc", _doc()).join(near, "doc")
-    hashed = texts.select("doc_id", "doc", "near", F.transform(_words(), lambda x: F.xxhash64(x)).alias("hash"))
-    hashed = _combine(hashed, "hash", passage_words, lambda x, y: F.xxhash64(x, y))
-    _, window = _gram_and_window(passage_words)
-    last = F.size("hash") - passage_words
-    begins = F.transform("near", lambda at: F.sequence(F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, last), F.lit(0))))
-    begins = F.array_distinct(F.flatten(F.filter(begins, lambda x: F.element_at(x, 1) <= last)))
-    passages = hashed.withColumn("at", begins)
-    return passages.select("doc_id", "doc", "at", F.transform("at", lambda at: F.get("hash", at)).alias("hash"))
+    least = _combine(hashed.withColumn("least", placed), "least", passage_words - gram + 1, lambda x, y: F.least(x, y))
+    changes = lambda i: (i == 0) | (F.get("least", i) != F.get("least", i - 1))
+    begun = least.withColumn("begin", F.filter(F.sequence(F.lit(0), last), changes))
+
+    def block(lo: Column, following: Column) -> Column:
+        hi = F.coalesce(following - 1, last)
+        at = F.get("least", lo).bitwiseAND(F.lit(_END)).cast("int")
+        return F.struct(
+            lo.alias("lo"),
+            hi.alias("hi"),
+            F.xxhash64(F.slice("words", at + 1, gram)).alias("gram"),
+            F.xxhash64(F.slice("words", lo + 1, hi - lo + passage_words)).alias("block"),
+        )
+
+    found = begun.select("doc_id", "doc", F.zip_with("begin", F.slice("begin", 2, F.size("begin")), block).alias("blocks"))
+    return found.withColumn("again", F.size(F.array_distinct("blocks.block")) < F.size("blocks"))
+
+
+def _with_first(rows: DataFrame, keys: DataFrame, on: str, total: int) -> DataFrame:
+    """``rows`` (with doc and lo) whose key is in ``keys`` (with n, its number of rows), and the key's ``first``.
+
+    Keys in a large share of all ``total`` rows are few. They go to every task,
+    and their rows are spread by place, so that no task gets all rows of a key.
+    """
+    often = F.col("n") * OFTEN > total
+    few = F.broadcast(keys.where(often).select(on, F.col("first").alias("few")))
+    others = keys.where(~often).select(on, "first", F.lit(0).cast("bigint").alias("spread"))
+    spread = F.when(F.col("few").isNull(), F.lit(0)).otherwise(F.xxhash64("doc", "lo"))
+    found = rows.join(few, on, "left").withColumn("spread", spread).join(others, [on, "spread"], "left")
+    return found.withColumn("first", F.coalesce("few", "first")).where("first is not null").drop("few", "spread")
+
+
+def _passages(texts: DataFrame, near: DataFrame, passage_words: int) -> DataFrame:
+    """Each passage of the blocks ``near``: doc_id, doc, lo (its first word) and hash."""
+    hashed = texts.join(near, "doc").select("doc_id", "doc", "near", F.transform(_words(), lambda x: F.xxhash64(x)).alias("words"))
+    # The second use of the words keeps Spark from working them out anew for each passage.
+    last = F.size("words") - passage_words
+    passage = lambda at: F.struct(at.alias("lo"), F.xxhash64(F.slice("words", at + 1, passage_words)).alias("hash"))
+    found = F.transform("near", lambda b: F.transform(F.sequence(b["lo"], F.least(b["hi"], last)), passage))
+    return hashed.select("doc_id", "doc", F.inline(F.flatten(found)))
+
+
+def _later(rows: DataFrame, hi: str, passage_words: int) -> DataFrame:
+    """Words to cut of rows that have a ``first`` elsewhere: doc, start and end.
+
+    Within one text, only what lies behind the first copy goes.
+    """
+    inside = F.col("doc") == F.col("first.doc")
+    start = F.when(inside, F.greatest("lo", F.col("first.lo") + passage_words)).otherwise(F.col("lo"))
+    later = rows.where(~inside | (F.col("lo") > F.col("first.lo")))
+    return later.select("doc", start.alias("start"), (F.col(hi) + passage_words).alias("end"))
 
 
 def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -94,34 +135,34 @@ def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     are; the white space between them does not count. Repeated rows count as
     one document.
     """
-    docs = docs.select("doc_id", "text").where("text is not null")
-    prints = cut_lineage(_fingerprints(docs, passage_words))
-    firsts = prints.groupBy("same").agg(F.min(F.struct("doc_id", "doc")).alias("first"))
-    firsts = cut_lineage(firsts.select("same", F.col("first.doc").alias("first")))
-    copies = prints.select("doc", "same").join(firsts, "same").where("doc <> first").select("doc").distinct()
-    whole = copies.select("doc", F.array(F.struct(F.lit(0).alias("start"), F.lit(_END).alias("end"))).alias("ranges"))
-
-    marks = prints.select("same", F.inline(F.arrays_zip("at", "gram")))
-    place = F.xxhash64("same", "at")
-    shared = marks.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("gram")
-    near = marks.join(shared, "gram").groupBy("same").agg(F.collect_set("at").alias("near"))
-    near = near.join(firsts, "same").select(F.col("first").alias("doc"), "near")
-
-    passages = cut_lineage(_passages(docs, near, passage_words)).select("doc_id", "doc", F.inline(F.arrays_zip("at", "hash")))
-    first = F.min(F.struct("doc_id", "doc", "at")).alias("first")
-    known = passages.groupBy("hash").agg(first, F.count("*").alias("n")).where("n > 1")
-    later = passages.join(known.select("hash", "first.doc", "first.at").toDF("hash", "source", "source_at"), "hash")
-    inside = F.col("doc") == F.col("source")
-    later = later.where(~inside | (F.col("at") > F.col("source_at"))).select(
-        "doc",
-        F.when(inside, F.greatest("at", F.col("source_at") + passage_words)).otherwise(F.col("at")).alias("start"),
-        (F.col("at") + passage_words).alias("end"),
-    )
-    by_end = Window.partitionBy("doc").orderBy("end")
-    apart = F.coalesce(F.col("start") > F.lag("end").over(by_end), F.lit(True)).cast("int")
-    runs = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_end))
+    texts = docs.select("doc_id", "text", _doc().alias("doc"))
+    every = _stored(_blocks(docs.where("text is not null"), passage_words))
+    total = every.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    every = every.select("doc_id", "doc", "again", F.inline("blocks"))
+    place = F.xxhash64("doc", "lo")
+    grams = every.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+    shared = _stored(_with_first(every, grams.where("first <> last"), "gram", total).drop("first"))
+
+    first = F.min(F.struct("doc_id", "doc", "lo", "hi")).alias("first")
+    blocks = _stored(shared.groupBy("gram", "block").agg(first, F.count("*").alias("n")))
+    whole = _later(_with_first(shared, blocks.where("n > 1"), "block", total), "hi", passage_words)
+
+    # A block that an earlier text has holds no first passage; all others may.
+    mixed = blocks.groupBy("gram").agg(F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("n"))
+    may = blocks.select("gram", "first.doc", "first.lo", "first.hi").unionByName(shared.where("again").select("gram", "doc", "lo", "hi"))
+    near = _with_first(may, mixed.where("first <> last"), "gram", total)
+    near = _stored(near.groupBy("doc").agg(F.collect_set(F.struct("lo", "hi")).alias("near")))
+    size = F.aggregate("near", F.lit(0).cast("bigint"), lambda n, b: n + b["hi"] - b["lo"] + 1)
+    passages = _passages(texts, near, passage_words)
+    known = passages.groupBy("hash").agg(F.min(F.struct("doc_id", "doc", "lo")).alias("first"), F.count("*").alias("n"))
+    single = _with_first(passages, known.where("n > 1"), "hash", near.agg(F.sum(size)).first()[0] or 0)
+
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    apart = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    runs = whole.unionByName(_later(single, "lo", passage_words)).withColumn("apart", apart.cast("int"))
+    runs = runs.withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).unionByName(whole)
+    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def _kept_lines(text: str, ranges: str) -> Column:
@@ -146,13 +187,16 @@ def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) ->
     """
     if "lines_dropped" in docs.columns:
         raise ValueError("docs already has a column lines_dropped")
-    found = repeated_words(docs, passage_words).select(F.col("doc").alias("_doc"), F.col("ranges").alias("_ranges"))
-    joined = docs.withColumn("_doc", _doc()).join(found, "_doc", "left")
-    joined = joined.withColumn("_lines", F.when(F.col("_ranges").isNotNull(), _kept_lines("text", "_ranges")))
-    dropped = F.when(F.col("_lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_lines"))
-    kept = F.regexp_replace(F.array_join("_lines", "\n"), f"(?<![^{SPACE}])(?:d[\\x20\\x09\\x0B-\\x0D]*|k)", "")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [F.struct(*others).alias("rest")] if others else []
+    joined = docs.select("doc_id", "text", _doc().alias("doc"), *rest).join(repeated_words(docs, passage_words), "doc", "left")
+    joined = joined.withColumn("lines", F.when(F.col("ranges").isNotNull(), _kept_lines("text", "ranges")))
+    dropped = F.when(F.col("lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("lines"))
+    kept = F.regexp_replace(F.array_join("lines", "\n"), f"(?<![^{SPACE}])(?:d[\\x20\\x09\\x0B-\\x0D]*|k)", "")
     joined = joined.withColumn("lines_dropped", dropped)
-    return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns, "lines_dropped")
+    joined = joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
+    columns = [F.col("rest")[c].alias(c) if c in others else F.col(c) for c in docs.columns]
+    return joined.select(*columns, "lines_dropped")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
