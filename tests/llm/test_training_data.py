@@ -163,6 +163,16 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert [cut[i]["text"] for i in (3, 4, 5, 6)] == [r[1] for r in rows[2:]]
 
 
+def test_repeats_leave_other_columns_alone(spark, empty):
+    passage = " ".join(f"w{k}" for k in range(50))
+    rows = [(k, text, k, f"x{k}", [k], None) for k, text in enumerate((passage, "a " + passage, None))]
+    docs = spark.createDataFrame(rows, "_doc long, text string, doc_id long, doc string, ranges array<long>, lines string")
+    found = repeated_lines.drop_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "lines_dropped"]
+    assert sorted(map(tuple, found.collect())) == [(*rows[0], 0), (1, "a ", *rows[1][2:], 0), (*rows[2], 0)]
+    assert repeated_lines.drop_repeated_lines(empty).count() == 0
+
+
 def test_repeated_passages_go_within_lines(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
