@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm.text import ALPHANUMERIC, Words, text_groups, words_of
+from salesframe.session import new_run_dir
 
-#: Most benchmark text (in characters) that is sent to every task.
-MAX_BENCHMARK_CHARS = 50_000_000
-FOUND = "doc_id {id}, n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start:bigint,end:bigint>>"
+#: Benchmark words whose phrases are sent to every task at once (some 100 bytes each); the documents are read once for each such slice.
+SLICE_WORDS = 2_000_000
+FOUND = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start:bigint,end:bigint>>"
 
 
 class FMIndex:
@@ -98,28 +99,52 @@ class Phrases:
     by_length: dict[int, tuple[np.ndarray, np.ndarray]]  # phrases, and the item of each
 
 
-def benchmark_phrases(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10) -> Phrases:
-    """Read the benchmark and cut it into test phrases.
+@dataclass
+class Benchmark:
+    """A benchmark of any size: runs of hashed words, with the length of the phrases in them."""
 
-    Raises ValueError for over ``MAX_BENCHMARK_CHARS`` characters of text: the
-    phrases go to every task, so their size must be bounded.
-    """
-    size = items.select(F.sum(F.length(text))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters; at most {MAX_BENCHMARK_CHARS} can go to every task")
-    rows = items.select(F.col(item_id).cast("string"), F.col(text)).collect()
+    runs: DataFrame
+
+    def slices(self) -> Iterator[Phrases]:
+        """The phrases in slices of about ``SLICE_WORDS`` words; at least one slice, if need be without phrases."""
+        held, size = [], 0
+        for row in self.runs.toLocalIterator():
+            if held and size + len(row["words"]) // 8 > SLICE_WORDS:
+                yield _phrases(held)
+                held, size = [], 0
+            held.append(row)
+            size += len(row["words"]) // 8
+        yield _phrases(held)
+
+
+def benchmark_phrases(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10) -> Benchmark:
+    """Cut the benchmark into test phrases; long items are spread over several runs of words."""
+    step = max(1, SLICE_WORDS // 4)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_groups(batch.column(1)):
+                words = words_of(data, offsets, ALPHANUMERIC)
+                for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
+                    width = min(window, b - a)
+                    for begin in range(a, b - width + 1 if width else a, step):
+                        run = words.hash[begin : min(b, begin + step + width - 1)].tobytes()
+                        names = batch.column(0).slice(first + i, 1)
+                        yield pa.RecordBatch.from_arrays([names, pa.array([width]), pa.array([run])], ["item_id", "width", "words"])
+
+    rows = items.select(F.col(item_id).cast("string"), F.col(text))
+    return Benchmark(rows.mapInArrow(cut, "item_id string, width bigint, words binary"))
+
+
+def _phrases(runs: list) -> Phrases:
     found: dict[int, tuple[list, list]] = {}
-    for first, data, offsets in text_groups(pa.array([r[1] for r in rows], pa.large_string())):
-        words = words_of(data, offsets, ALPHANUMERIC)
-        for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-            width = min(window, b - a)
-            if width:
-                phrases, owners = found.setdefault(int(width), ([], []))
-                phrases.append(np.lib.stride_tricks.sliding_window_view(words.hash[a:b], width))
-                owners.append(np.full(b - a - width + 1, first + i))
+    for owner, run in enumerate(runs):
+        phrases, owners = found.setdefault(run["width"], ([], []))
+        phrases.append(np.lib.stride_tricks.sliding_window_view(np.frombuffer(run["words"], np.uint64), run["width"]))
+        owners.append(np.full(len(phrases[-1]), owner))
     merged = {k: (np.concatenate(p), np.concatenate(o)) for k, (p, o) in found.items()}
     vocabulary = np.unique(np.concatenate([p.ravel() for p, _ in merged.values()] or [np.zeros(0, np.uint64)]))
-    return Phrases(vocabulary, [r[0] for r in rows], {k: (np.searchsorted(vocabulary, p) + 2, o) for k, (p, o) in merged.items()})
+    return Phrases(vocabulary, [r["item_id"] for r in runs], {k: (np.searchsorted(vocabulary, p) + 2, o) for k, (p, o) in merged.items()})
 
 
 def occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -168,65 +193,97 @@ def _spans(words: Words, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return words.text[first], words.start[first], words.end[last]
 
 
-def find_benchmark_text(docs: DataFrame, phrases: Phrases, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its words, hit words, items met and merged spans.
+def _within(words: Words, offsets: np.ndarray, spans: list[list[dict] | None]) -> np.ndarray:
+    """Which words lie in the spans that were found in each text before."""
+    edges = np.zeros(len(words.hash) + 1, np.int64)
+    found = [(offsets[i] + x["start"], offsets[i] + x["end"]) for i, text in enumerate(spans) for x in text or ()]
+    if found:
+        start, end = np.array(found).T
+        np.add.at(edges, np.searchsorted(words.start, start), 1)
+        np.add.at(edges, np.searchsorted(words.start, end), -1)
+    return np.cumsum(edges[:-1]) > 0
 
-    ``spans`` are byte positions in the UTF-8 text. A NULL or empty text has no
-    words; repeated rows are each reported; an empty benchmark hits nothing.
-    """
-    shared = _share(docs.sparkSession, phrases)
-    schema = FOUND.format(id=docs.schema[doc_id].dataType.simpleString())
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(shared.value.item_ids, object)
-        for batch in batches:
-            for first, data, offsets in text_groups(batch.column(1)):
-                words, n = words_of(data, offsets, ALPHANUMERIC), len(offsets) - 1
-                hit, pairs = occurrences(words, shared.value)
-                owner, start, end = _spans(words, hit)
-                ids = [sorted({x for x in names[pairs[a:b, 1]] if x is not None}) for a, b in _ranges(pairs[:, 0], n)]
-                spans = [
-                    [{"start": s, "end": e} for s, e in zip((start[a:b] - offsets[i]).tolist(), (end[a:b] - offsets[i]).tolist())]
-                    for i, (a, b) in enumerate(_ranges(owner, n))
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, n),
+def _searched(docs: DataFrame, benchmark: Benchmark, text: str, keep_text: bool) -> DataFrame:
+    """The columns of ``FOUND`` for each row of ``docs``; one pass over the rows for each slice.
+
+    The struct ``doc`` holds all columns but the text, which is in ``text``, or NULL there if it need not be kept.
+    """
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (x.split(" ", 1) for x in FOUND.split(", "))]
+    others = [c for c in docs.columns if c != text]
+    rows = docs.select((F.struct(*others) if others else F.lit(0)).alias("doc"), F.col(text).alias("text"), *nothing)
+    schema = rows.schema
+
+    def searching(phrases: Phrases, keep: bool):
+        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = np.array(shared.value.item_ids, object)
+            for batch in batches:
+                for first, data, offsets in text_groups(batch.column(1)):
+                    words, n = words_of(data, offsets, ALPHANUMERIC), len(offsets) - 1
+                    part = batch.slice(first, n)
+                    hit, pairs = occurrences(words, shared.value)
+                    hit |= _within(words, offsets, part.column(5).to_pylist())
+                    owner, start, end = _spans(words, hit)
+                    known = part.column(4).to_pylist()
+                    ids = [
+                        sorted({x for x in names[pairs[a:b, 1]] if x is not None}.union(known[i] or ()))
+                        for i, (a, b) in enumerate(_ranges(pairs[:, 0], n))
+                    ]
+                    spans = [
+                        [{"start": s, "end": e} for s, e in zip((start[a:b] - offsets[i]).tolist(), (end[a:b] - offsets[i]).tolist())]
+                        for i, (a, b) in enumerate(_ranges(owner, n))
+                    ]
+                    columns = [
+                        part.column(0),
+                        part.column(1) if keep else pa.nulls(n, part.column(1).type),
                         pa.array(np.diff(words.bounds)),
                         pa.array(np.bincount(words.text[hit], minlength=n)),
                         pa.array(ids, pa.list_(pa.string())),
                         pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    ],
-                    ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
-                )
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+        return search
+
+    slices = benchmark.slices()
+    phrases = next(slices)
+    while phrases is not None:
+        following = next(slices, None)
+        rows = rows.mapInArrow(searching(phrases, keep_text or following is not None), schema)
+        phrases = following
+        if phrases is not None:
+            # Written, so that no task holds the phrases of two slices.
+            folder = new_run_dir(docs.sparkSession, "benchmark")
+            rows.write.parquet(folder)
+            rows = docs.sparkSession.read.parquet(folder)
+    return rows
+
+
+def find_benchmark_text(docs: DataFrame, benchmark: Benchmark, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: its words, hit words, items met and merged spans.
 
-    return docs.select(doc_id, text).mapInArrow(search, schema)
+    ``spans`` are byte positions in the UTF-8 text. A NULL or empty text has no
+    words; repeated rows are each reported; an empty benchmark hits nothing.
+    """
+    found = _searched(docs.select(doc_id, text), benchmark, text, keep_text=False)
+    return found.select(F.col("doc")[doc_id].alias("doc_id"), "n_words", "n_hit", "item_ids", "spans")
 
 
-def remove_benchmark_text(docs: DataFrame, phrases: Phrases, text: str = "text") -> DataFrame:
+def remove_benchmark_text(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; all else unchanged.
 
     A text that held nothing but benchmark words keeps its row, with what was
     around the words. Texts without a passage are passed on as they are.
     """
-    shared, at = _share(docs.sparkSession, phrases), docs.columns.index(text)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_groups(batch.column(at)):
-                words, n = words_of(data, offsets, ALPHANUMERIC), len(offsets) - 1
-                part = batch.slice(first, n)
-                owner, start, end = _spans(words, occurrences(words, shared.value)[0])
-                if len(owner):
-                    texts = part.column(at).to_pylist()
-                    for i, (a, b) in enumerate(_ranges(owner, n)):
-                        if b > a:
-                            keep = zip([offsets[i], *end[a:b]], [*start[a:b], offsets[i + 1]])
-                            texts[i] = b"".join(data[x:y].tobytes() for x, y in keep).decode()
-                    part = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
-                yield part
-
-    return docs.mapInArrow(cut, docs.schema)
+    whole = F.col("text")
+    begin = F.concat(F.array(F.lit(0).cast("bigint")), F.col("spans.end"))
+    end = F.concat(F.col("spans.start"), F.array(F.octet_length(whole).cast("bigint")))
+    piece = lambda a, b: F.substring(whole.cast("binary"), (a + 1).cast("int"), (b - a).cast("int")).cast("string")
+    clean = F.when(F.size("spans") > 0, F.array_join(F.zip_with(begin, end, piece), "")).otherwise(whole)
+    found = _searched(docs, benchmark, text, keep_text=True)
+    return found.select(*((clean if c == text else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def _ranges(owner: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
@@ -235,10 +292,6 @@ def _ranges(owner: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
     return zip(bounds[:-1].tolist(), bounds[1:].tolist())
 
 
-def _share(spark: SparkSession, phrases: Phrases):
-    return spark.sparkContext.broadcast(phrases)
-
-
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items met."""
     phrases = benchmark_phrases(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -88,6 +88,30 @@ def test_benchmark_text_is_found_and_cut(spark, docs, empty):
     assert decontaminate.find_benchmark_text(docs, nothing).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("slice_words", [2_000_000, 8])
+def test_benchmark_hits_equal_a_plain_search(spark, docs, monkeypatch, slice_words):
+    monkeypatch.setattr(decontaminate, "SLICE_WORDS", slice_words)
+    texts = made_up_texts()
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    # Items that overlap in the text, one of two words, a repeated one and odd ones.
+    pieces = [texts[12].split()[a : a + 14] for a in (0, 6, 12)] + [texts[12].split()[6:20]]
+    items = [*(" ".join(x) for x in pieces), "Жук, 你好!", None, "", "b"]
+    benchmark = decontaminate.benchmark_phrases(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {r["doc_id"]: r for r in decontaminate.find_benchmark_text(docs, benchmark).collect()}
+    clean = {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmark_text(docs, benchmark).collect()}
+    for i, text in enumerate(texts):
+        w, hit, met = split(text), set(), set()
+        for item, phrase in ((k, split(t)) for k, t in enumerate(items)):
+            width = min(10, len(phrase))
+            windows = {tuple(phrase[a : a + width]) for a in range(len(phrase) - width + 1)} if width else set()
+            for at in range(len(w) - width + 1):
+                if tuple(w[at : at + width]) in windows:
+                    hit |= set(range(at, at + width))
+                    met.add(str(item))
+        assert (found[i]["n_words"], found[i]["n_hit"], found[i]["item_ids"]) == (len(w), len(hit), sorted(met))
+        assert split(clean[i]) == [x for k, x in enumerate(w) if k not in hit]
+
+
 def test_token_ids_survive_the_round_trip(spark, docs, empty, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_output.token_blocks(docs, path).write.parquet(str(tmp_path / "ids"))
