@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.session import cut_lineage
+from salesframe.session import cut_lineage, new_run_dir
 
 LABEL = "_label"
 
@@ -56,8 +56,11 @@ def fit_and_score(
         LogisticRegression(featuresCol="_features", labelCol=LABEL, maxIter=100, regParam=reg_param, elasticNetParam=0.0),
     ]
     prepared = train.withColumn(LABEL, F.coalesce(label, F.lit(False)).cast("double"))
-    model = Pipeline(stages=stages).fit(prepared)
-    scored = model.transform(score)
+    # A fitted model keeps its training summary, and with it the session, which cannot be
+    # sent to tasks once a query of it was observed. The stored model has no summary.
+    folder = new_run_dir(train.sparkSession, "classifier")
+    Pipeline(stages=stages).fit(prepared).save(folder)
+    scored = PipelineModel.load(folder).transform(score)
     return scored.select(id_col, vector_to_array("probability")[1].alias("score"))
 
 

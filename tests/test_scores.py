@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesframe.operators.scoring import fit_and_score, kmeans_fixed_point
+from salesframe.plans import scores
 
 
 def auc(pairs):
@@ -33,6 +36,26 @@ def test_classifier_learns_a_held_out_signal(spark):
     assert auc(held_out) > 0.75
 
 
+def observe_a_query(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+
+
+def test_classifier_scores_in_a_session_that_observed_a_query(spark):
+    observe_a_query(spark)
+    df = spark.range(40).selectExpr("id", "if(id % 2 = 0, 'a', 'b') f_kind", "id % 2 = 0 label")
+    got = {r["id"]: r["score"] for r in fit_and_score(df, df, "id", F.col("label"), ["f_kind"]).collect()}
+    assert len(got) == 40 and all((score > 0.5) == (i % 2 == 0) for i, score in got.items())
+
+
+@pytest.mark.parametrize("job", [scores.lead_conversion_scores])
+def test_scores_in_a_session_that_observed_a_query(spark, small_dir, job):
+    observe_a_query(spark)
+    got = [r["score"] for r in job(spark, small_dir).collect()]
+    assert got and all(0.0 <= score <= 1.0 for score in got)
+
+
 def test_kmeans_reaches_a_fixed_point(spark):
     rng = random.Random(5)
     centers = [(0, 0), (5, 0), (0, 5), (5, 5)]
