@@ -49,7 +49,7 @@ def test_classifier_scores_in_a_session_that_observed_a_query(spark):
     assert len(got) == 40 and all((score > 0.5) == (i % 2 == 0) for i, score in got.items())
 
 
-@pytest.mark.parametrize("job", [scores.lead_conversion_scores, scores.opportunity_win_scores])
+@pytest.mark.parametrize("job", [scores.lead_conversion_scores, scores.opportunity_win_scores, scores.case_escalation_scores])
 def test_scores_in_a_session_that_observed_a_query(spark, small_dir, job):
     observe_a_query(spark)
     got = [r["score"] for r in job(spark, small_dir).collect()]
