@@ -166,6 +166,16 @@ def test_search_equals_scoring_everything(docs, empty, monkeypatch, query_terms,
     assert search.top_documents(empty, docs).count() == search.top_documents(docs, empty).count() == 0
 
 
+def test_search_is_the_same_whichever_terms_are_usual(docs, monkeypatch):
+    found = []
+    for share, terms in ((0.04, 512), (0.0, 5), (2.0, 512)):
+        monkeypatch.setattr(search, "USUAL_SHARE", share)
+        monkeypatch.setattr(search, "USUAL_TERMS", terms)
+        rows = search.top_documents(docs, docs.where("doc_id % 9 = 0"), 5).collect()
+        found.append({(r["query_id"], r["place"]): r["score"] for r in rows})
+    assert found[0] == pytest.approx(found[1], rel=1e-9) and found[0] == pytest.approx(found[2], rel=1e-9)
+
+
 def test_piece_counts_equal_greedy_matching():
     rng = random.Random(5)
     pieces = {bytes(rng.choices(b"abc", k=rng.randint(1, 5))) for _ in range(40)}
