@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -176,6 +177,14 @@ def test_search_is_the_same_whichever_terms_are_usual(docs, monkeypatch):
     assert found[0] == pytest.approx(found[1], rel=1e-9) and found[0] == pytest.approx(found[2], rel=1e-9)
 
 
+def test_stored_lists_hold_little_but_their_postings():
+    texts = [" ".join(f"w{doc}x{k}" for k in range(100)) for doc in range(500)]
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": texts})
+    (shard,) = search._indexer(100.0)([rows])
+    # Every term is in one document: 2 bytes for it, 4 for the impact, and 12 for the term and where its list begins.
+    assert shard.num_rows == 1 and len(shard.column(1)[0].as_py()) < 18.5 * 500 * 100
+
+
 def test_piece_counts_equal_greedy_matching():
     rng = random.Random(5)
     pieces = {bytes(rng.choices(b"abc", k=rng.randint(1, 5))) for _ in range(40)}
