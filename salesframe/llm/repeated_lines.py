@@ -28,6 +28,8 @@ SPACE = r"\x20\x09-\x0D"
 _SPACES = " \t\n\x0b\f\r"
 #: Stands for the end of any text.
 _END = (1 << 31) - 1
+#: Bits for each document to look for, and for all of them: more documents only share bits.
+BITS_EACH, MOST_BITS = 16, 1 << 27
 
 
 def _gram_and_window(passage_words: int) -> tuple[int, int]:
@@ -44,6 +46,21 @@ def _doc() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _sift(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose doc may be one of ``wanted``, and those whose doc is none of them.
+
+    A bitmap of the wanted documents goes to where the texts are, so that only
+    texts that are needed move. It takes 16 MB at most.
+    """
+    place = F.pmod("doc", F.lit(min(max(1, wanted.count()) * BITS_EACH, MOST_BITS)))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    maybe = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    found = docs.join(F.broadcast(bits), bucket == F.col("_bucket"), "left").withColumn("_maybe", maybe)
+    return tuple(found.where(x).select(*docs.columns) for x in (F.col("_maybe"), ~F.col("_maybe")))
+
+
 def _combine(df: DataFrame, name: str, width: int, by: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace each entry of an array by the combination of the ``width`` entries from it on, doubling the reach.
 
@@ -61,10 +78,10 @@ def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
     """One row per text long enough for a passage: doc_id, doc, same (hash of the text), and its fingerprints (at, gram)."""
     gram, window = _gram_and_window(passage_words)
     texts = docs.select("doc_id", _doc().alias("doc"), F.xxhash64("text").alias("same"), _words().alias("words"))
-    hashed = texts.where(F.size("words") >= passage_words).withColumn("words", F.transform("words", lambda x: F.xxhash64(x)))
+    texts = texts.where(F.size("words") >= passage_words)
     # The place is in the lower half, so the least entry tells where it is; equal words go by place.
-    placed = F.transform("words", lambda x, i: x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
-    least = hashed.withColumn("least", F.slice(placed, 1, F.size("words") - gram + 1))
+    placed = F.transform("words", lambda x, i: F.xxhash64(x).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
+    least = texts.withColumn("least", F.slice(placed, 1, F.size("words") - gram + 1))
     least = _combine(least, "least", window, lambda x, y: F.least(x, y)).withColumn("least", F.array_distinct("least"))
     found = least.withColumn("at", F.transform("least", lambda x: x.bitwiseAND(F.lit(_END)).cast("int")))
     grams = F.transform("at", lambda at: F.xxhash64(F.slice("words", at + 1, gram)))
@@ -73,7 +90,7 @@ def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
 
 def _passages(docs: DataFrame, near: DataFrame, passage_words: int) -> DataFrame:
     """Hashes of all passages that hold one of the fingerprints at ``near``: doc_id, doc, at and hash."""
-    texts = docs.withColumn("doc", _doc()).join(near, "doc")
+    texts = _sift(docs.withColumn("doc", _doc()), near)[0].join(near, "doc")
     hashed = texts.select("doc_id", "doc", "near", F.transform(_words(), lambda x: F.xxhash64(x)).alias("hash"))
     hashed = _combine(hashed, "hash", passage_words, lambda x, y: F.xxhash64(x, y))
     _, window = _gram_and_window(passage_words)
@@ -102,15 +119,15 @@ def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     whole = copies.select("doc", F.array(F.struct(F.lit(0).alias("start"), F.lit(_END).alias("end"))).alias("ranges"))
 
     marks = prints.select("same", F.inline(F.arrays_zip("at", "gram")))
-    place = F.xxhash64("same", "at")
-    shared = marks.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("gram")
-    near = marks.join(shared, "gram").groupBy("same").agg(F.collect_set("at").alias("near"))
-    near = near.join(firsts, "same").select(F.col("first").alias("doc"), "near")
+    # Windows move each row once, in the order of the texts, where it packs well.
+    place, alike = F.xxhash64("same", "at"), Window.partitionBy("gram")
+    shared = marks.withColumn("a", F.min(place).over(alike)).withColumn("b", F.max(place).over(alike)).where("a <> b")
+    near = shared.groupBy("same").agg(F.collect_set("at").alias("near"))
+    near = cut_lineage(near.join(firsts, "same").select(F.col("first").alias("doc"), "near"))
 
     passages = cut_lineage(_passages(docs, near, passage_words)).select("doc_id", "doc", F.inline(F.arrays_zip("at", "hash")))
-    first = F.min(F.struct("doc_id", "doc", "at")).alias("first")
-    known = passages.groupBy("hash").agg(first, F.count("*").alias("n")).where("n > 1")
-    later = passages.join(known.select("hash", "first.doc", "first.at").toDF("hash", "source", "source_at"), "hash")
+    first = F.min(F.struct("doc_id", "doc", "at")).over(Window.partitionBy("hash"))
+    later = passages.withColumn("first", first).select("doc", "at", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at"))
     inside = F.col("doc") == F.col("source")
     later = later.where(~inside | (F.col("at") > F.col("source_at"))).select(
         "doc",
@@ -148,7 +165,9 @@ def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) ->
         raise ValueError("docs already has a column lines_dropped")
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rest = [F.struct(*others).alias("rest")] if others else []
-    joined = docs.select("doc_id", "text", _doc().alias("doc"), *rest).join(repeated_words(docs, passage_words), "doc", "left")
+    repeats = cut_lineage(repeated_words(docs, passage_words))
+    some, untouched = _sift(docs.select("doc_id", "text", _doc().alias("doc"), *rest), repeats)
+    joined = some.join(repeats, "doc", "left").unionByName(untouched, allowMissingColumns=True)
     joined = joined.withColumn("lines", F.when(F.col("ranges").isNotNull(), _kept_lines("text", "ranges")))
     dropped = F.when(F.col("lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("lines"))
     kept = F.regexp_replace(F.array_join("lines", "\n"), f"(?<![^{SPACE}])(?:d[\\x20\\x09\\x0B-\\x0D]*|k)", "")

@@ -206,6 +206,14 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert [cut[i]["text"] for i in (3, 4, 5, 6)] == [r[1] for r in rows[2:]]
 
 
+def test_only_texts_with_repeats_are_moved(spark):
+    docs = spark.range(2000).select(F.xxhash64("id").alias("doc"), F.col("id").cast("string").alias("text"))
+    some, others = repeated_lines._sift(docs, docs.where("text % 50 = 0"))
+    some, others = ({r["text"] for r in x.collect()} for x in (some, others))
+    assert {str(i) for i in range(0, 2000, 50)} <= some and len(some) < 400
+    assert not some & others and len(some | others) == 2000
+
+
 def test_repeats_leave_other_columns_alone(spark, empty):
     passage = " ".join(f"w{k}" for k in range(50))
     rows = [(k, text, k, f"x{k}", [k], None) for k, text in enumerate((passage, "a " + passage, None))]
