@@ -6,9 +6,11 @@ changes nothing and a restart resumes from the last committed step.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from salesframe.loads.store import SEQ, Commit, CommittedFolder, rows_of_keys, wall_time
 from salesframe.operators.versions import latest_version
@@ -58,11 +60,12 @@ class UpsertTarget:
     keep their row, and a row equal in key and version to the stored one is
     the same record, so a replayed batch changes nothing.
 
-    The state is a base part plus delta parts. A batch reads only the key and
-    version columns of the state to find its changed rows and writes just
-    those as a delta; reading resolves the newest row per key across the base
-    and its deltas. Every ``compact_every`` deltas the resolved state is
-    written as a new base, so reads stay bounded.
+    The state is a base part plus delta parts. A batch whose rows are all newer
+    than everything stored becomes a delta as it is. Any other is compared with
+    the key and version columns of the state, and only its changed rows become
+    a delta. Reading resolves the newest row per key across the base and its
+    deltas. Every ``compact_every`` deltas the resolved state is written as a
+    new base, so reads stay bounded.
     """
 
     def __init__(
@@ -86,30 +89,52 @@ class UpsertTarget:
     def apply(self, batch: DataFrame) -> int:
         """Merge one batch; returns the number of keys added or replaced.
 
-        The batch's latest rows are stored first. Stored rows of other keys are
-        left where they are, so a small batch shuffles nothing of the state. A
-        batch with no change commits nothing.
+        Only the batch's keys and versions are read to see whether it changes
+        anything; whole rows are read when they are stored. Stored rows of other
+        keys are left where they are, so a small batch shuffles nothing of the
+        state. A batch with no change commits nothing.
         """
         last = self.folder.last_commit()
         seq = 1 if last is None else last.seq + 1
-        incoming = latest_version(batch.select(*self.schema.fieldNames()), self.key, self.version)
-        if last is not None:
-            incoming, n, _ = self.folder.stage(incoming)
-            if n:
-                incoming = self._changed(incoming, n, last)
-        n, _ = self.folder.write_counted(incoming, "state", seq)
+        rows = batch.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
+        n, oldest, latest = self._extent(rows)
+        if n and last is not None and not (oldest and last.high_water and oldest > last.high_water):
+            rows = self._changed(rows, n, last, oldest)
+            n = rows.select(self.key).count()
         if n == 0:
             return 0
+        n, _ = self.folder.write_counted(latest_version(rows, self.key, self.version), "state", seq)
+        if last is not None:
+            # Unknown stays unknown: earlier steps may have stored newer rows.
+            latest = last.high_water and max(last.high_water, latest or last.high_water)
         base = seq if last is None else last.base_seq
-        self.folder.commit(seq, n, base_seq=base)
+        self.folder.commit(seq, n, latest, base_seq=base)
         if seq - base >= self.compact_every:
             self._compact()
         return n
 
-    def _changed(self, incoming: DataFrame, n: int, last: Commit) -> DataFrame:
-        """Rows of a batch of which no stored row of the same key is as new or newer."""
-        stored = rows_of_keys(self._parts(last).select(self.key, self.version), incoming, self.key, n)
-        stored = stored.toDF("_key", "_version")
+    def _extent(self, rows: DataFrame) -> tuple[int, dt.datetime | None, dt.datetime | None]:
+        """Number of rows, and their least and greatest version.
+
+        Both are None unless versions are zone-less instants, which the commit
+        log can hold; the least one also when a row has no version.
+        """
+        n, version = F.count(F.lit(1)), F.col(self.version)
+        if not isinstance(self.schema[self.version].dataType, TimestampNTZType):
+            return rows.count(), None, None
+        least = F.when(F.count(version) == n, F.min(version))
+        found = rows.agg(n, least.cast("string"), F.max(version).cast("string")).first()
+        return found[0], *[x and dt.datetime.fromisoformat(x) for x in found[1:]]
+
+    def _changed(self, incoming: DataFrame, n: int, last: Commit, oldest: dt.datetime | None = None) -> DataFrame:
+        """Rows of a batch of which no stored row of the same key is as new or newer.
+
+        Stored rows before the ``oldest`` version of the batch don't matter.
+        """
+        stored = self._parts(last).select(self.key, self.version)
+        if oldest is not None:
+            stored = stored.where(F.col(self.version) >= wall_time(oldest))
+        stored = rows_of_keys(stored, incoming, self.key, n).toDF("_key", "_version")
         covered = (F.col(self.key) == F.col("_key")) & (F.col(self.version).isNull() | (F.col("_version") >= F.col(self.version)))
         return incoming.join(stored, covered, "left_anti")
 
@@ -118,7 +143,7 @@ class UpsertTarget:
         last = self.folder.last_commit()
         seq = last.seq + 1
         self.folder.write_part(latest_with_seq(self._parts(last), self.key, self.version), "state", seq)
-        self.folder.commit(seq, None, base_seq=seq)
+        self.folder.commit(seq, None, last.high_water, base_seq=seq)
 
     def read(self) -> DataFrame:
         self.folder.refresh()

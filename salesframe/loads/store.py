@@ -114,10 +114,15 @@ class CommittedFolder:
     ) -> DataFrame:
         """Committed data of ``part``: sequence numbers ``since``..``upto`` (or just ``only``).
 
-        The bounds are partition filters, so other parts are never listed for reading.
+        Other parts are never read. From ``since`` on, every number must have
+        data; those folders are then the only ones that are listed.
         """
         full = StructType([*schema.fields, StructField(SEQ, LongType())])
-        if upto is None:
+        if upto is not None and since is not None and since <= upto:
+            paths = [self.path(f"{part}/{SEQ}={seq}") for seq in range(since, upto + 1)]
+            df = self.spark.read.schema(full).option("basePath", self.path(part)).parquet(*paths)
+            return df if keep_seq else df.drop(SEQ)
+        if upto is None or since is not None:
             empty = self.spark.createDataFrame([], full)
             return empty if keep_seq else empty.drop(SEQ)
         try:
@@ -125,13 +130,7 @@ class CommittedFolder:
         except AnalysisException:
             empty = self.spark.createDataFrame([], full)
             return empty if keep_seq else empty.drop(SEQ)
-        if only is not None:
-            cond = F.col(SEQ) == only
-        else:
-            cond = F.col(SEQ) <= upto
-            if since is not None:
-                cond = cond & (F.col(SEQ) >= since)
-        df = df.where(cond)
+        df = df.where(F.col(SEQ) <= upto if only is None else F.col(SEQ) == only)
         return df if keep_seq else df.drop(SEQ)
 
 

@@ -125,6 +125,36 @@ def test_a_small_batch_leaves_the_stored_state_where_it_is(spark, monkeypatch):
     assert {r["id"]: r["stage"] for r in target.read().collect() if r["id"] in ("k1", "k2", "new")} == {"k1": "y", "k2": "x", "new": "z"}
 
 
+def test_only_batches_with_old_rows_are_compared_with_the_state(spark, monkeypatch):
+    compared, changed = [], UpsertTarget._changed
+    monkeypatch.setattr(UpsertTarget, "_changed", lambda target, *args: compared.append(args[1]) or changed(target, *args))
+    root = tempfile.mkdtemp(prefix="upsert-newer-")
+
+    def apply(*rows):
+        # A new object each time: what is known of the state comes from its folder.
+        target = UpsertTarget(spark, root, SCHEMA, compact_every=2)
+        return target.apply(spark.createDataFrame([(key, stage, None, at) for key, stage, at in rows], SCHEMA))
+
+    assert [apply(("a", "1", t(1)), ("b", "1", t(1))), apply(("a", "2", t(2)), ("c", "2", t(3))), apply(("b", "3", t(4)))] == [2, 2, 1]
+    assert compared == []
+    assert apply(("b", "3", t(4))) == 0
+    # Late rows, of which one is new; then rows without a version.
+    assert apply(("a", "old", t(1, 5)), ("d", "4", t(2))) == 1
+    assert apply(("a", "none", None), ("e", "5", None)) == 1
+    assert compared == [1, 2, 2]
+    assert apply(("e", "6", t(5))) == 1 and len(compared) == 3
+    found = {r["id"]: r["stage"] for r in UpsertTarget(spark, root, SCHEMA).read().collect()}
+    assert found == {"a": "2", "b": "3", "c": "2", "d": "4", "e": "6"}
+
+
+def test_upsert_by_a_version_number(spark):
+    schema = "id string, n long"
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    target = UpsertTarget(spark, tempfile.mkdtemp(prefix="upsert-number-"), rows(("a", 1)).schema, version="n")
+    assert [target.apply(rows(*x)) for x in ([("a", 9), ("b", 9)], [("a", 10), ("b", 8)], [("a", 10)])] == [2, 1, 0]
+    assert sorted(map(tuple, target.read().collect())) == [("a", 10), ("b", 9)]
+
+
 def test_an_append_reads_its_batch_once(spark):
     read = spark.sparkContext.accumulator(0)
 
