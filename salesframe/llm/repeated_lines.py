@@ -75,13 +75,17 @@ def _combine(df: DataFrame, name: str, width: int, by: Callable[[Column, Column]
 
 
 def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
-    """One row per text long enough for a passage: doc_id, doc, same (hash of the text), and its fingerprints (at, gram)."""
+    """One row per text: doc_id, doc, same (hash of the text), and its fingerprints (at, gram).
+
+    Texts too short for a passage have none. They are not filtered out here, as
+    Spark would then find the words of each text twice.
+    """
     gram, window = _gram_and_window(passage_words)
     texts = docs.select("doc_id", _doc().alias("doc"), F.xxhash64("text").alias("same"), _words().alias("words"))
-    texts = texts.where(F.size("words") >= passage_words)
     # The place is in the lower half, so the least entry tells where it is; equal words go by place.
     placed = F.transform("words", lambda x, i: F.xxhash64(x).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
-    least = texts.withColumn("least", F.slice(placed, 1, F.size("words") - gram + 1))
+    n = F.when(F.size("words") >= passage_words, F.size("words") - gram + 1).otherwise(0)
+    least = texts.withColumn("least", F.slice(placed, 1, n))
     least = _combine(least, "least", window, lambda x, y: F.least(x, y)).withColumn("least", F.array_distinct("least"))
     found = least.withColumn("at", F.transform("least", lambda x: x.bitwiseAND(F.lit(_END)).cast("int")))
     grams = F.transform("at", lambda at: F.xxhash64(F.slice("words", at + 1, gram)))
@@ -112,7 +116,7 @@ def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     one document.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
-    prints = cut_lineage(_fingerprints(docs, passage_words))
+    prints = cut_lineage(_fingerprints(docs, passage_words)).where(F.size("at") > 0)
     firsts = prints.groupBy("same").agg(F.min(F.struct("doc_id", "doc")).alias("first"))
     firsts = cut_lineage(firsts.select("same", F.col("first.doc").alias("first")))
     copies = prints.select("doc", "same").join(firsts, "same").where("doc <> first").select("doc").distinct()

@@ -206,6 +206,23 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert [cut[i]["text"] for i in (3, 4, 5, 6)] == [r[1] for r in rows[2:]]
 
 
+def test_words_of_a_text_are_found_once(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60))), (2, "too short")], "doc_id long, text string")
+    prints = repeated_lines._fingerprints(docs, 50)
+    assert prints._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert {r["doc_id"]: len(r["gram"]) > 0 for r in prints.collect()} == {1: True, 2: False}
+
+
+def test_every_window_keeps_a_fingerprint(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(size)}" for _ in range(400)) for size in (1, 5, 10**6, 10**6, 10**6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in repeated_lines._fingerprints(docs, 50).collect():
+        # 19 words a fingerprint: the last one begins at 381.
+        at = [-1, *sorted(row["at"]), 382]
+        assert len(set(row["at"])) == len(row["at"]) and max(b - a for a, b in zip(at, at[1:])) <= 32
+
+
 def test_only_texts_with_repeats_are_moved(spark):
     docs = spark.range(2000).select(F.xxhash64("id").alias("doc"), F.col("id").cast("string").alias("text"))
     some, others = repeated_lines._sift(docs, docs.where("text % 50 = 0"))
