@@ -26,6 +26,8 @@ PASSAGE_WORDS = 50
 
 SPACE = r"\x20\x09-\x0D"
 _SPACES = " \t\n\x0b\f\r"
+#: Words of the parts whose hashes make up that of a passage.
+PART_WORDS = 8
 #: Stands for the end of any text.
 _END = (1 << 31) - 1
 #: Bits for each document to look for, and for all of them: more documents only share bits.
@@ -86,7 +88,10 @@ def _fingerprints(docs: DataFrame, passage_words: int) -> DataFrame:
     placed = F.transform("words", lambda x, i: F.xxhash64(x).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("bigint")))
     n = F.when(F.size("words") >= passage_words, F.size("words") - gram + 1).otherwise(0)
     least = texts.withColumn("least", F.slice(placed, 1, n))
-    least = _combine(least, "least", window, lambda x, y: F.least(x, y)).withColumn("least", F.array_distinct("least"))
+    least = _combine(least, "least", window, lambda x, y: F.least(x, y))
+    # Only whole windows count: each is that of one passage.
+    whole = F.slice("least", 1, F.greatest(F.size("least") - window + 1, F.lit(0)))
+    least = least.withColumn("least", F.array_distinct(whole))
     found = least.withColumn("at", F.transform("least", lambda x: x.bitwiseAND(F.lit(_END)).cast("int")))
     grams = F.transform("at", lambda at: F.xxhash64(F.slice("words", at + 1, gram)))
     return found.select("doc_id", "doc", "same", "at", grams.alias("gram"))
@@ -96,17 +101,20 @@ def _passages(docs: DataFrame, near: DataFrame, passage_words: int) -> DataFrame
     """Hashes of all passages that hold one of the fingerprints at ``near``: doc_id, doc, at and hash."""
     texts = _sift(docs.withColumn("doc", _doc()), near)[0].join(near, "doc")
     hashed = texts.select("doc_id", "doc", "near", F.transform(_words(), lambda x: F.xxhash64(x)).alias("hash"))
-    hashed = _combine(hashed, "hash", passage_words, lambda x, y: F.xxhash64(x, y))
+    # Few passages hold a fingerprint, so only short parts are hashed everywhere; the last two may overlap.
+    part = min(PART_WORDS, passage_words)
+    parts = [*range(0, passage_words - part, part), passage_words - part]
+    hashed = _combine(hashed, "hash", part, lambda x, y: F.xxhash64(x, y))
     _, window = _gram_and_window(passage_words)
     last = F.size("hash") - passage_words
     begins = F.transform("near", lambda at: F.sequence(F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, last), F.lit(0))))
     begins = F.array_distinct(F.flatten(F.filter(begins, lambda x: F.element_at(x, 1) <= last)))
     passages = hashed.withColumn("at", begins)
-    return passages.select("doc_id", "doc", "at", F.transform("at", lambda at: F.get("hash", at)).alias("hash"))
+    return passages.select("doc_id", "doc", "at", F.transform("at", lambda at: F.xxhash64(*[F.get("hash", at + k) for k in parts])).alias("hash"))
 
 
 def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Words to delete: doc (xxhash64 of doc_id and text) and ranges (start, end) of its words, from 0.
+    """Words to delete: doc (xxhash64 of doc_id and text) and ranges (start, end) of its words, from 0, that lie apart.
 
     Documents go by doc_id, NULL first. A word is listed when it lies in a
     passage of ``passage_words`` words that an earlier document has, or that
@@ -138,24 +146,41 @@ def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
         F.when(inside, F.greatest("at", F.col("source_at") + passage_words)).otherwise(F.col("at")).alias("start"),
         (F.col("at") + passage_words).alias("end"),
     )
-    by_end = Window.partitionBy("doc").orderBy("end")
-    apart = F.coalesce(F.col("start") > F.lag("end").over(by_end), F.lit(True)).cast("int")
-    runs = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_end))
+    by_start = Window.partitionBy("doc").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
+    runs = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_start))
     runs = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).unionByName(whole)
 
 
-def _kept_lines(text: str, ranges: str) -> Column:
-    """Lines of a text that keep a word or never had one; a d stands for each word to delete, a k before each other."""
+def _kept_lines(df: DataFrame) -> DataFrame:
+    """Add ``lines``: those of ``text`` that keep a word or never had one, NULL where there are no ``ranges`` to delete.
 
-    def flag(piece: Column, i: Column) -> Column:
-        cut = F.exists(ranges, lambda r: (r["start"] <= i) & (i < r["end"]))
-        return F.when(cut, F.regexp_replace(piece, f"^[^{SPACE}]+", "d")).otherwise(F.concat(F.lit("k"), piece))
+    A d stands for each word to delete, and a k before each other word that
+    begins with d or k. Texts that go as a whole need no such marks.
+    """
+    whole = F.element_at("ranges", 1)["end"] == _END
+    pieces = F.when(~whole, F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+[{SPACE}]*"), F.lit(0)))
+    df = df.withColumn("pieces", pieces).withColumn("ranges", F.sort_array("ranges"))
+
+    def words(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("pieces", start + 1, end - start), "")
+
+    def keep(start: Column, end: Column) -> Column:
+        return F.regexp_replace(words(start, end), f"[dk](?<![^{SPACE}][dk])", "k$0")
+
+    def keep_and_cut(r: Column, i: Column) -> Column:
+        before = F.coalesce(F.get("ranges", i - 1)["end"], F.lit(0))
+        return F.concat(keep(before, r["start"]), F.regexp_replace(words(r["start"], r["end"]), f"[^{SPACE}]+", "d"))
 
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+[{SPACE}]*"), F.lit(0))
-    flagged = F.concat(F.regexp_extract(text, f"^[{SPACE}]*", 0), F.array_join(F.transform(pieces, flag), ""))
+    marked = F.array_join(F.transform("ranges", keep_and_cut), "")
+    rest = keep(F.element_at("ranges", -1)["end"], F.size("pieces"))
+    marked = F.concat(F.regexp_extract("text", f"^[{SPACE}]*", 0), marked, rest)
     has = lambda line, letter: line.rlike(f"(?:^|[{SPACE}]){letter}")
-    return F.filter(F.split(flagged, "\n"), lambda line: has(line, "k") | ~has(line, "d"))
+    some = F.filter(F.split(marked, "\n"), lambda line: has(line, f"[^d{SPACE}]") | ~has(line, "d"))
+    blank = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACES)) == "")
+    return df.withColumn("lines", F.when(whole, blank).when(~whole, some))
 
 
 def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -171,10 +196,9 @@ def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) ->
     rest = [F.struct(*others).alias("rest")] if others else []
     repeats = cut_lineage(repeated_words(docs, passage_words))
     some, untouched = _sift(docs.select("doc_id", "text", _doc().alias("doc"), *rest), repeats)
-    joined = some.join(repeats, "doc", "left").unionByName(untouched, allowMissingColumns=True)
-    joined = joined.withColumn("lines", F.when(F.col("ranges").isNotNull(), _kept_lines("text", "ranges")))
+    joined = _kept_lines(some.join(repeats, "doc", "left")).unionByName(untouched, allowMissingColumns=True)
     dropped = F.when(F.col("lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("lines"))
-    kept = F.regexp_replace(F.array_join("lines", "\n"), f"(?<![^{SPACE}])(?:d[\\x20\\x09\\x0B-\\x0D]*|k)", "")
+    kept = F.regexp_replace(F.array_join("lines", "\n"), f"[dk](?<![^{SPACE}][dk])[\\x20\\x09\\x0B-\\x0D]*", "")
     joined = joined.withColumn("lines_dropped", dropped)
     joined = joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
     columns = [F.col("rest")[c].alias(c) if c in others else F.col(c) for c in docs.columns]

@@ -223,6 +223,18 @@ def test_every_window_keeps_a_fingerprint(spark):
         assert len(set(row["at"])) == len(row["at"]) and max(b - a for a, b in zip(at, at[1:])) <= 32
 
 
+def test_a_single_passage_has_one_fingerprint(spark):
+    docs = spark.createDataFrame([(n, " ".join(f"w{i}" for i in range(n))) for n in (49, 50)], "doc_id long, text string")
+    assert {r["doc_id"]: len(r["at"]) for r in repeated_lines._fingerprints(docs, 50).collect()} == {49: 0, 50: 1}
+
+
+def test_words_like_marks_stay(spark):
+    passage = " ".join(f"d{i}" for i in range(50))
+    rows = [(1, passage), (2, f" d k\n\ndd {passage}  kd\td\n{passage}\nk d"), (3, f"\n{passage}\n \n"), (4, f"\n{passage}\n \n")]
+    cut = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == {1: passage, 2: " d k\n\ndd kd\td\nk d", 3: "\n \n", 4: "\n \n"}
+
+
 def test_only_texts_with_repeats_are_moved(spark):
     docs = spark.range(2000).select(F.xxhash64("id").alias("doc"), F.col("id").cast("string").alias("text"))
     some, others = repeated_lines._sift(docs, docs.where("text % 50 = 0"))
