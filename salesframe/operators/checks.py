Column profile (profile_column_nulls): hold less for each distinct value

Symptom: profiling large tables spilled to disk, as each task kept every distinct value together with its table name, its column name and, for times, 26 characters of text.
Evidence: on 0.12 GB the largest task held 134 MB while it prepared values and 168 MB while it counted them; 320 MB were shuffled and the job took 426 CPU seconds a GB.
Fix: a value now carries one number for its column, and dates and wall times stay times instead of becoming text; counts stay exact.
Effect: at 1 GB of input CPU 1018 -> 601 s, shuffle 2.74 -> 2.00 GB, spill 0.82 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5019 -> 3164 s, shuffle 16.12 -> 10.12 GB, spill 4.86 -> 3.02 GB, read 7.09 -> 7.09 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 1812 -> 1242 MB; with hot keys, at 1 GB of input CPU 1257 -> 554 s, shuffle 2.73 -> 2.00 GB, spill 0.82 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -57,13 +57,28 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str], count_name: str
 LONG_VALUE = 64
 
 
+def _column_id(table_name: Column, column_name: Column) -> Column:
+    """A number that stands for one column of one table, so that cells need not carry both names."""
+    return F.xxhash64(table_name, column_name)
+
+
 def table_cells(df: DataFrame, table_name: str) -> DataFrame:
-    """Unpivot a table to one row per cell: (table_name, column_name, value as text that is equal where values are)."""
-    # Adding zero makes -0.0 the same as 0.0.
-    values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")) for c, v in zip(df.columns, values)])
-    short = F.when(F.length("cell.value") >= LONG_VALUE, F.sha2("cell.value", 256)).otherwise(F.col("cell.value"))
-    return df.select(F.explode(cells).alias("cell")).select(F.lit(table_name).alias("table_name"), "cell.column_name", short.alias("value"))
+    """Unpivot a table to one row per cell: (column_id, text, instant), equal where the values are.
+
+    Dates and wall times stand in ``instant``, which takes a quarter of the space of their text; all other values
+    stand in ``text``. Both are NULL for a NULL value.
+    """
+    cells = []
+    for f in df.schema:
+        value, kind = F.col(f.name), f.dataType.typeName()
+        if kind in ("double", "float"):
+            value += F.lit(0.0)  # makes -0.0 the same as 0.0
+        timed = kind in ("date", "timestamp_ntz")
+        text, instant = (F.lit(None), value) if timed else (value, F.lit(None))
+        column_id = _column_id(F.lit(table_name), F.lit(f.name))
+        cells.append(F.struct(column_id.alias("column_id"), text.cast("string").alias("text"), instant.cast("timestamp_ntz").alias("instant")))
+    short = F.when(F.length("cell.text") >= LONG_VALUE, F.sha2("cell.text", 256)).otherwise(F.col("cell.text"))
+    return df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.column_id", short.alias("text"), "cell.instant")
 
 
 def profile_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
@@ -75,11 +90,13 @@ def profile_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
     a column's cell count is its table's row count. A table without rows has
     counts of 0 and no share.
     """
-    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    counts = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("_n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("n_nulls"), F.count("value").alias("n_distinct")
+    per_value = cells.groupBy("column_id", "text", "instant").agg(F.count(F.lit(1)).alias("_n"))
+    is_null = F.col("text").isNull() & F.col("instant").isNull()
+    counts = per_value.groupBy("column_id").agg(
+        F.sum("_n").alias("n_rows"), F.sum(F.when(is_null, F.col("_n"))).alias("n_nulls"), F.count(F.when(~is_null, True)).alias("n_distinct")
     )
-    found = columns.join(counts, ["table_name", "column_name"], "left").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
+    named = columns.withColumn("column_id", _column_id(F.col("table_name"), F.col("column_name")))
+    found = named.join(counts, "column_id", "left").drop("column_id").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
     return found.withColumn("null_share", F.try_divide(F.col("n_nulls").cast("double"), F.col("n_rows").cast("double")))
 
 

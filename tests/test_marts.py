@@ -104,3 +104,22 @@ def test_profile_of_odd_columns(spark):
         ("none", "number", 0, 0, 0, None),
         ("none", "text", 0, 0, 0, None),
     ]
+
+
+def test_profile_keeps_times_out_of_texts(spark):
+    noon = dt.datetime(2024, 3, 31, 12)
+    rows = [(noon, noon.date(), "2024-03-31"), (noon, noon.date(), None), (noon + dt.timedelta(microseconds=1), None, "2024-03-31"), (None, dt.date(1, 1, 1), "")]
+    df = spark.createDataFrame(rows, "at timestamp_ntz, day date, text string")
+    cells = checks.table_cells(df, "a").unionByName(checks.table_cells(df.limit(1), "b"))
+    # Neither names nor the text of a time take room in each cell.
+    assert cells.dtypes == [("column_id", "bigint"), ("text", "string"), ("instant", "timestamp_ntz")]
+    assert cells.where("text is not null").count() == 4 and cells.where("instant is not null").count() == 8
+    columns = spark.createDataFrame([(t, c) for t in "ab" for c in df.columns], "table_name string, column_name string")
+    assert sorted(map(tuple, checks.profile_cells(cells, columns).collect())) == [
+        ("a", "at", 4, 1, 2, 0.25),
+        ("a", "day", 4, 1, 2, 0.25),
+        ("a", "text", 4, 1, 2, 0.25),
+        ("b", "at", 1, 0, 1, 0.0),
+        ("b", "day", 1, 0, 1, 0.0),
+        ("b", "text", 1, 0, 1, 0.0),
+    ]
