@@ -11,7 +11,9 @@ and return the resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -177,6 +179,15 @@ def stream_late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUARANTINE_SCHEMA = StructType([*raw_schema("opportunity_history").fields, StructField("reason", StringType())])
 
+REQUIRED = ["opportunityid", "createddate", "stagename"]
+
+
+def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete changes, and those that lack a required value with their ``reason``."""
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in REQUIRED])
+    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"{c}_null")) for c in REQUIRED])
+    return changes.where(complete), changes.where(~complete).withColumn("reason", reason)
+
 
 def history_ingest_job(stream: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write good changes once per id and bad ones, with their reason, to a quarantine table.
@@ -186,17 +197,14 @@ def history_ingest_job(stream: DataFrame, folder: str) -> tuple[DataFrame, DataF
     spark = stream.sparkSession
     good = SeenOnceLog(spark, f"{folder}/good", raw_schema("opportunity_history"), "id", month_of("createddate"))
     bad = BatchParts(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-    reason = F.concat_ws(
-        ",",
-        F.when(F.col("opportunityid").isNull(), F.lit("opportunityid_null")),
-        F.when(F.col("createddate").isNull(), F.lit("createddate_null")),
-        F.when(F.col("stagename").isNull(), F.lit("stagename_null")),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", reason)
-        good.add(checked.where(F.col("reason") == ""), batch_id)
-        bad.write(checked.where(F.col("reason") != ""), batch_id)
+        # Kept until both tables are written, so that the source is read once.
+        batch.persist()
+        complete, incomplete = split_changes(batch)
+        good.add_kept(complete, batch_id)
+        bad.write(incomplete, batch_id)
+        batch.unpersist()
 
     run_to_end(stream, handle, f"{folder}/checkpoint")
     return good.read().drop(PERIOD), bad.read()

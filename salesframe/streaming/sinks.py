@@ -61,14 +61,20 @@ class SeenOnceLog:
 
         The list of periods is bounded by the calendar, not by the data volume.
         """
-        fresh = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self.period).dropDuplicates([self.key]).persist()
-        log, batch = self._log(), fresh
-        periods = [r[PERIOD] for r in fresh.select(PERIOD).distinct().collect()]
+        kept = rows.select(*self.schema.fieldNames()).persist()
+        periods = self.add_kept(kept, batch_id)
+        kept.unpersist()
+        return periods
+
+    def add_kept(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
+        """Like ``add``, for rows that the caller has persisted: they are read once for their periods and once to store them."""
+        dated = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self.period)
+        periods = [r[PERIOD] for r in dated.select(PERIOD).distinct().collect()]
+        fresh, log = dated.dropDuplicates([self.key]), self._log()
         if log is not None and periods:
             earlier = log.where((F.col(BATCH) < batch_id) & F.col(PERIOD).isin(periods)).select(PERIOD, self.key)
             fresh = fresh.join(earlier, [PERIOD, self.key], "left_anti")
         fresh.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(f"{self.root}/{BATCH}={batch_id}")
-        batch.unpersist()
         return periods
 
     def read(self, periods: list[dt.date] | None = None) -> DataFrame:

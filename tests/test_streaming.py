@@ -88,6 +88,24 @@ def test_ingest_quarantines_bad_rows_and_keeps_good_ones_once(spark):
     assert [(r["id"], r["reason"]) for r in bad.collect()] == [("h5", "opportunityid_null")]
 
 
+def test_ingest_reads_each_change_once(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    rows = [*FIRST, *SECOND, ("h6", "", d(1), "", None), ("h7", None, None, None, d(1)), ("h7", None, None, None, d(1)), (None, "o1", d(1), "Prospecting", None)]
+    land(history_rows(spark, rows), landing, "part-1")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    stream = stream_folder(spark, landing, "opportunity_history").withColumn("id", F.udf(counted, "string").asNondeterministic()("id"))
+    good, bad = history_ingest_job(stream, tempfile.mkdtemp(prefix="job-"))
+    assert seen.value == len(rows)
+    assert {r["id"] for r in good.collect()} == {"h1", "h2", "h3", "h4", "h6", None} and good.count() == 6
+    nothing = "opportunityid_null,createddate_null,stagename_null"
+    assert sorted((r["id"], r["reason"]) for r in bad.collect()) == [("h5", "opportunityid_null"), ("h7", nothing), ("h7", nothing)]
+
+
 def test_late_report_counts_changes_loaded_a_day_late(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     work = tempfile.mkdtemp(prefix="job-")
