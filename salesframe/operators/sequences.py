Month-end stage mix (stage_mix_as_of_month_end): deal out the changes once

Symptom: the job moved all opportunity changes between machines several times: into ranges, again for the window over them, and a second time from the source just to find the last month. It also read the result of the window twice.
Evidence: on 804,000 changes it wrote 99 MB of shuffle data and read 154 MB, read 1,608,000 rows, and took 202 CPU seconds a GB; the largest task held 77 MB.
Fix: only opportunities that hold more than an even share of all changes are cut into ranges; all others need one window. Starts and ends of a stage are counted in one pass, and the last month comes from the sums per stage and month. The list of cut opportunities is broadcast; it is always shorter than the number of shuffle partitions.
Effect: at 1 GB of input CPU 324 -> 261 s, shuffle 1.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.16 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 340 -> 235 MB; at 6 GB of input CPU 1034 -> 751 s, shuffle 6.32 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 471 -> 403 MB; with hot keys, at 1 GB of input CPU 374 -> 267 s, shuffle 1.03 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.16 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 340 -> 185 MB.

@@ -2,12 +2,15 @@
 
 A plain window partitioned by the key puts every change of one key into one
 task. Change tables are skewed (one opportunity may hold a tenth of all
-changes), so these operators first range-partition the rows by key and order.
+changes), so large keys are range-partitioned by key and order first.
 Spark takes the ranges from the data, so they are of similar size, and a large
 key spans several of them. Each (key, range) has a window of its own, and a
 small summary per range stitches them together: row offsets, the last row of
 the range before and the first row of the one after. The result equals the
 single-window computation.
+
+``sequence_neighbors`` does so only for keys that hold more than an even share
+of the rows; all others need a single window. ``running_total`` cuts all rows.
 """
 
 from __future__ import annotations
@@ -41,9 +44,36 @@ def sequence_neighbors(
 
     Adds ``seq`` (1 for the first row), ``is_last``, and for each column ``c``
     in ``cols`` the columns ``prev_<c>`` and ``next_<c>`` (NULL at the ends).
+    Rows with a NULL key are dropped.
     ``order`` must be a total order within a key (end it with a unique id).
-    ``parts`` is the number of ranges, by default that of shuffle partitions.
+    ``parts`` is the number of even shares, by default that of shuffle partitions;
+    a key that holds more than one share is cut into ranges.
     """
+    rows = cut_lineage(df.where(F.col(key).isNotNull()))
+    share = rows.count() / (parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Fewer keys than there are shares, whatever the size of the data.
+    large = cut_lineage(rows.groupBy(key).count().where(F.col("count") > share).select(key))
+    if large.isEmpty():
+        return _neighbors_by_key(rows, key, order, cols)
+    others = _neighbors_by_key(rows.join(F.broadcast(large), key, "left_anti"), key, order, cols)
+    return others.unionByName(_neighbors_in_ranges(rows.join(F.broadcast(large), key, "left_semi"), key, order, cols, parts))
+
+
+def _neighbors_by_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """``sequence_neighbors`` with all rows of a key in one task."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    neighbors = [x for c in cols for x in (F.lag(c).over(w).alias(f"prev_{c}"), F.lead(c).over(w).alias(f"next_{c}"))]
+    return df.select(
+        key,
+        *[c for c in df.columns if c != key],
+        *neighbors,
+        F.row_number().over(w).cast("bigint").alias("seq"),
+        F.lead(F.lit(True)).over(w).isNull().alias("is_last"),
+    )
+
+
+def _neighbors_in_ranges(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], parts: int | None) -> DataFrame:
+    """``sequence_neighbors`` with the rows of a key dealt out to several tasks."""
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     b = _in_ranges(df, key, order, parts)
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)

@@ -104,14 +104,10 @@ def stage_mix_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     h = _history(spark, base_dir, ["createddate", "stagename", "amount"])
     seq = sequence_neighbors(h, "opportunityid", ORDER, ["createddate"])
-    # The last month is one scalar, read with a one-column aggregate.
-    last_month = h.agg(F.trunc(F.to_date(F.max("createddate")), "month")).first()[0]
 
     def month(c: str) -> Column:
         return F.trunc(F.to_date(c), "month")
 
-    if last_month is None:
-        return spark.createDataFrame([], "month_end date, stagename string, n_opportunities bigint, total_amount decimal(28,2)")
     spans = (
         seq.select(
             "stagename",
@@ -121,14 +117,16 @@ def stage_mix_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         .where(F.col("stop").isNull() | (F.col("start") < F.col("stop")))
     )
-    amount = F.coalesce(F.col("amount"), F.lit(0))
-    has_amount = F.when(F.col("amount").isNotNull(), 1).otherwise(0)
-    starts = spans.select("stagename", F.col("start").alias("month"), F.lit(1).alias("d_n"), amount.alias("d_amt"), has_amount.alias("d_has"))
-    stops = spans.where(F.col("stop").isNotNull()).select(
-        "stagename", F.col("stop").alias("month"), F.lit(-1).alias("d_n"), (-amount).alias("d_amt"), (-has_amount).alias("d_has")
-    )
-    deltas = starts.unionByName(stops).groupBy("stagename", "month").agg(
-        F.sum("d_n").alias("d_n"), F.sum("d_amt").alias("d_amt"), F.sum("d_has").alias("d_has")
+    # A row for each end of a span, made in one pass over the spans; a span without a stop has one end.
+    ends = spans.unpivot(["stagename", "amount"], ["start", "stop"], "end", "month").where("end = 'start' or month is not null")
+
+    def delta(c: Column) -> Column:
+        return F.sum(F.when(F.col("end") == "start", c).otherwise(-c))
+
+    deltas = ends.groupBy("stagename", "month").agg(
+        delta(F.lit(1)).alias("d_n"),
+        delta(F.coalesce(F.col("amount"), F.lit(0))).alias("d_amt"),
+        delta(F.when(F.col("amount").isNotNull(), 1).otherwise(0)).alias("d_has"),
     )
     w = Window.partitionBy("stagename").orderBy("month")
     running = deltas.select(
@@ -138,6 +136,8 @@ def stage_mix_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("d_amt").over(w).alias("amt"),
         F.sum("d_has").over(w).alias("has"),
         F.lead("month").over(w).alias("next_month"),
+        # The newest change starts a span, so the last month of all is among these few rows.
+        F.max("month").over(Window.partitionBy()).alias("last_month"),
     )
     grid = running.select(
         "stagename",
@@ -147,7 +147,7 @@ def stage_mix_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
         F.explode(
             F.sequence(
                 F.col("month"),
-                F.coalesce(F.add_months(F.col("next_month"), -1), F.lit(last_month)),
+                F.coalesce(F.add_months(F.col("next_month"), -1), F.col("last_month")),
                 F.expr("INTERVAL 1 MONTH"),
             )
         ).alias("month"),

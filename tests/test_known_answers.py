@@ -17,7 +17,8 @@ from salesframe.operators.hierarchy import cycle_members, resolve_chains, subtre
 from salesframe.operators.percentiles import exact_percentiles
 from salesframe.operators.scoring import kmeans_fixed_point
 from salesframe.operators.sequences import running_total, sequence_neighbors
-from salesframe.plans import quality, scores, staging
+from salesframe.plans import history, quality, scores, staging
+from salesframe.sources.schemas import raw_schema
 
 
 def test_account_roll_up(spark):
@@ -119,6 +120,52 @@ def test_sequences_of_a_key_that_spans_ranges(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_sequences_of_keys_of_even_size(spark):
+    # Keys with a NULL in them are keys, a NULL key is none.
+    pair = F.when(F.col("id") % 5 > 0, F.struct((F.col("id") % 5).alias("a"), F.when(F.col("id") % 2 > 0, "x").alias("b")))
+    rows = spark.range(200).select(pair.alias("k"), (F.col("id") % 3).alias("at"), "id", F.when(F.col("id") % 7 > 0, F.col("id")).alias("v"))
+    order = Window.partitionBy("k").orderBy("at", "id")
+    plain = rows.where("k is not null").select("k", "at", "id", "v", F.lag("v").over(order), F.lead("v").over(order), F.row_number().over(order), F.lead("id").over(order).isNull())
+    found = sequence_neighbors(rows, "k", ["at", "id"], ["v"], parts=2)
+    # No key is large enough to be cut, so the rows move once.
+    assert _exchanges_by(found, "k") == 1
+    assert found.columns == ["k", "at", "id", "v", "prev_v", "next_v", "seq", "is_last"]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == sorted(map(tuple, plain.collect()), key=lambda r: r[2])
+    assert sequence_neighbors(rows.limit(0), "k", ["at", "id"], ["v"]).isEmpty()
+
+
+def _exchanges_by(df, key: str) -> int:
+    """How often the plan of ``df``, before it has run, deals out rows by ``key``."""
+    return df._jdf.queryExecution().executedPlan().toString().count(f"Exchange hashpartitioning({key}#")
+
+
+def test_month_end_mix_of_odd_changes(spark, tmp_path):
+    jan, feb, may = dt.datetime(2024, 1, 31, 23, 59), dt.datetime(2024, 2, 1), dt.datetime(2024, 5, 2)
+    rows = [
+        ("h1", "o1", jan, "New", 5), ("h1", "o1", jan, "New", 5), ("h2", "o1", feb, "Won", None), ("h3", "o1", feb, "New", 7),
+        ("h4", "o2", feb, None, None), ("h5", "o2", may, "Won", None), ("h6", None, dt.datetime(2025, 1, 1), "New", 1),
+        ("h7", "o3", None, "New", 100), ("h8", "o4", None, "New", 1000), ("h9", "o4", may, "Won", 2),
+    ]
+    given = spark.createDataFrame(rows, "id string, opportunityid string, createddate timestamp_ntz, stagename string, amount int")
+
+    def mix(changes, folder):
+        columns = [(F.col(f.name) if f.name in changes.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in raw_schema("opportunity_history")]
+        changes.select(columns).write.parquet(f"{tmp_path}/{folder}/opportunity_history.parquet")
+        return history.stage_mix_as_of_month_end(spark, f"{tmp_path}/{folder}")
+
+    # A change without a date counts from the start if no other follows it.
+    ends = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31), dt.date(2024, 4, 30), dt.date(2024, 5, 31)]
+    expected = [(ends[0], "New", 2, 105), *[(day, "New", 2, 107) for day in ends[1:]], *[(day, None, 1, None) for day in ends[1:4]], (ends[4], "Won", 2, 2)]
+    found = mix(given, "odd")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert found.dtypes == [("month_end", "date"), ("stagename", "string"), ("n_opportunities", "bigint"), ("total_amount", "decimal(28,2)")]
+    undated = mix(given.where("createddate is null"), "undated")
+    assert undated.isEmpty() and undated.dtypes == found.dtypes and mix(given.limit(0), "none").isEmpty()
+    # Changes are dealt out by opportunity once; what moves after that are sums per stage and month.
+    even = spark.range(100).select(F.col("id").cast("string"), F.col("id").cast("string").alias("opportunityid"), F.lit(feb).cast("timestamp_ntz").alias("createddate"))
+    assert _exchanges_by(mix(even, "even"), "opportunityid") == 1
+
+
 def test_exact_percentiles(spark):
     rows = [("a", float(x)) for x in (1, 2, 2, 2.5, 2.75, 9)] + [(None, 4.0), ("b", 1.0), ("b", 2.0), ("b", None)]
     found = exact_percentiles(spark.createDataFrame(rows, "k string, v double"), "k", "v", {"mid": 0.5, "high": 0.9})
